@@ -1,0 +1,116 @@
+"""Entry points: one function per job, each taking ``(spark, source_root)``.
+
+``source_root`` is a folder holding the source tables as ``<table>.parquet``. Jobs that
+write layers put them in a fresh folder under the shared root named by
+``spark.checkpoint.dir`` and return what they read back from the written tables, so the
+returned DataFrame is the published result rather than an unwritten plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgeline.plans import audits, cleaning, enrich
+from lodgeline.session import new_run_dir
+from lodgeline.sources.files import read_source
+from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS, SPECS, TABLE_ORDER
+
+
+def _sources(spark: SparkSession, source_root: str) -> dict[str, DataFrame]:
+    return {t: read_source(spark, source_root, t) for t in TABLE_ORDER}
+
+
+def _clean_frames(spark: SparkSession, source_root: str) -> dict[str, DataFrame]:
+    src = _sources(spark, source_root)
+    return {t: cleaning.clean_frame(src[t], SPECS[t]) for t in TABLE_ORDER}
+
+
+def _run_cleaning(spark: SparkSession, source_root: str, table: str) -> cleaning.CleaningResult:
+    spec = SPECS[table]
+    run = new_run_dir(spark, f"clean-{table}")
+    return cleaning.run_cleaning_job(spark, spec, read_source(spark, source_root, table),
+                                     f"{run}/staging/{table}", f"{run}/quarantine/{spec.error_table}")
+
+
+def _clean_output(spark: SparkSession, source_root: str, table: str) -> DataFrame:
+    res = _run_cleaning(spark, source_root, table)
+    return spark.read.schema(SPECS[table].clean_schema).parquet(res.clean_path)
+
+
+def _error_output(spark: SparkSession, source_root: str, table: str) -> DataFrame:
+    res = _run_cleaning(spark, source_root, table)
+    return spark.read.schema(SPECS[table].error_schema).parquet(res.error_path)
+
+
+# Cleaning jobs: each run writes the staging and quarantine output of its table.
+
+def hotels_clean(spark: SparkSession, source_root: str) -> DataFrame:
+    """Clean hotels: city present, rating known and not the 0 sentinel; values unchanged."""
+    return _clean_output(spark, source_root, "hotels")
+
+
+def hotels_errors(spark: SparkSession, source_root: str) -> DataFrame:
+    """Quarantined hotels: one record per broken rule, with reason and rejection time."""
+    return _error_output(spark, source_root, "hotels")
+
+
+def customers_clean(spark: SparkSession, source_root: str) -> DataFrame:
+    """Clean customers: email present, signup date an exact yyyyMMdd date, typed as date."""
+    return _clean_output(spark, source_root, "customers")
+
+
+def customers_errors(spark: SparkSession, source_root: str) -> DataFrame:
+    """Quarantined customers: one record per broken rule, raw text kept."""
+    return _error_output(spark, source_root, "customers")
+
+
+def bookings_clean(spark: SparkSession, source_root: str) -> DataFrame:
+    """Clean typed bookings: labelled status, parsed dates, signed stay length."""
+    return _clean_output(spark, source_root, "bookings")
+
+
+def bookings_errors(spark: SparkSession, source_root: str) -> DataFrame:
+    """Quarantined bookings: first matching rule only, raw values plus status label."""
+    return _error_output(spark, source_root, "bookings")
+
+
+def bookings_enriched(spark: SparkSession, source_root: str) -> DataFrame:
+    """The wide analytics table, published by replacing the previous one."""
+    from lodgeline.sources.layers import publish_table
+
+    clean = _clean_frames(spark, source_root)
+    enriched = enrich.enrich_bookings(clean["bookings"], clean["customers"], clean["hotels"])
+    path = f"{new_run_dir(spark, 'analytics')}/analytics/bookings_enriched"
+    publish_table(spark, enriched, path)
+    return spark.read.parquet(path)
+
+
+# Routing audits: computed from the sources, written nowhere.
+
+def unrouted_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """Source rows that reach neither the clean nor the quarantine output."""
+    src = _sources(spark, source_root)
+    return audits.unrouted_rows(src)
+
+
+def routing_summary(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per table: input, clean, error records, rejected, two-reason and unrouted rows."""
+    return audits.routing_summary(_sources(spark, source_root))
+
+
+def orphan_bookings(spark: SparkSession, source_root: str) -> DataFrame:
+    """Clean bookings the analytics join drops, with the status of customer and hotel."""
+    src = _sources(spark, source_root)
+    return enrich.orphan_bookings(cleaning.clean_frame(src["bookings"], BOOKINGS), src["customers"], src["hotels"])
+
+
+def enriched_fanout(spark: SparkSession, source_root: str) -> DataFrame:
+    """Booking triples the analytics join emits more than once."""
+    clean = _clean_frames(spark, source_root)
+    return enrich.enriched_fanout(clean["bookings"], clean["customers"], clean["hotels"])
+
+
+__all__ = [name for name in dir() if not name.startswith("_") and name not in (
+    "DataFrame", "SparkSession", "F", "annotations", "audits", "cleaning", "enrich", "new_run_dir", "read_source",
+    "BOOKINGS", "CUSTOMERS", "HOTELS", "SPECS", "TABLE_ORDER")]
