@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.plans import audits, cleaning, enrich
+from lodgeline.operators import gates
+from lodgeline.operators.multiset import multiset_difference
+from lodgeline.plans import audits, cleaning, enrich, migration, reconcile
 from lodgeline.session import new_run_dir
-from lodgeline.sources.files import read_source
-from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS, SPECS, TABLE_ORDER
+from lodgeline.sources import layers
+from lodgeline.sources.files import path_exists, read_source, source_path
+from lodgeline.tables import BOOKINGS, SPECS, TABLE_ORDER
 
 
 def _sources(spark: SparkSession, source_root: str) -> dict[str, DataFrame]:
@@ -77,12 +80,10 @@ def bookings_errors(spark: SparkSession, source_root: str) -> DataFrame:
 
 def bookings_enriched(spark: SparkSession, source_root: str) -> DataFrame:
     """The wide analytics table, published by replacing the previous one."""
-    from lodgeline.sources.layers import publish_table
-
     clean = _clean_frames(spark, source_root)
     enriched = enrich.enrich_bookings(clean["bookings"], clean["customers"], clean["hotels"])
-    path = f"{new_run_dir(spark, 'analytics')}/analytics/bookings_enriched"
-    publish_table(spark, enriched, path)
+    path = layers.Layout(new_run_dir(spark, "analytics")).analytics()
+    layers.publish_table(spark, enriched, path)
     return spark.read.parquet(path)
 
 
@@ -111,6 +112,214 @@ def enriched_fanout(spark: SparkSession, source_root: str) -> DataFrame:
     return enrich.enriched_fanout(clean["bookings"], clean["customers"], clean["hotels"])
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "annotations", "audits", "cleaning", "enrich", "new_run_dir", "read_source",
-    "BOOKINGS", "CUSTOMERS", "HOTELS", "SPECS", "TABLE_ORDER")]
+
+def multi_reason_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """Hotels and customers rows rejected for two reasons at once."""
+    return audits.multi_reason_rows(_sources(spark, source_root))
+
+
+def error_reason_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Quarantine records and distinct keys per table and reason."""
+    return audits.error_reason_counts(_sources(spark, source_root))
+
+
+def key_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct keys per table that reach staging, quarantine, both or neither."""
+    return audits.key_reconciliation(_sources(spark, source_root))
+
+
+def duplicate_keys(spark: SparkSession, source_root: str) -> DataFrame:
+    """Key values held by several rows, with their number of distinct versions."""
+    return audits.duplicate_keys(_sources(spark, source_root))
+
+
+def repeated_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """Whole rows that arrive more than once."""
+    return audits.repeated_rows(_sources(spark, source_root))
+
+
+def status_labels(spark: SparkSession, source_root: str) -> DataFrame:
+    """Status codes of the bookings source with their labels and row counts."""
+    return audits.status_labels(read_source(spark, source_root, "bookings"))
+
+
+def date_parse_audit(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct date strings that fail yyyyMMdd parsing, with counts."""
+    return audits.date_parse_audit(_sources(spark, source_root))
+
+
+def bad_stay_dates(spark: SparkSession, source_root: str) -> DataFrame:
+    """Clean bookings whose stay is unknown or not positive."""
+    return audits.bad_stay_dates(read_source(spark, source_root, "bookings"))
+
+
+def distinct_key_estimate(spark: SparkSession, source_root: str) -> DataFrame:
+    """Exact row counts next to sketch estimates of distinct keys, per large table."""
+    frames = {t: (read_source(spark, source_root, t), SPECS[t].key) for t in TABLE_ORDER}
+    frames["booking_landings"] = (read_source(spark, source_root, "booking_landings"), "booking_id")
+    return audits.distinct_key_estimate(frames)
+
+
+def null_profile(spark: SparkSession, source_root: str) -> DataFrame:
+    """NULL count of every source column before cleaning."""
+    return audits.null_profiles(_sources(spark, source_root))
+
+
+# Quality gates over the sources.
+
+def _split_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    return audits.routing_summary(_sources(spark, source_root)).select(
+        "table_name", F.col("input_rows").alias("source_rows"), F.col("clean_rows").alias("staging_rows"),
+        F.col("error_records").alias("error_rows"))
+
+
+def _locations(source_root: str) -> dict[str, str]:
+    return {t: source_path(source_root, t) for t in TABLE_ORDER}
+
+
+def gate_source_exists(spark: SparkSession, source_root: str) -> DataFrame:
+    """Whether each source table exists where the migration expects it."""
+    return gates.gate_source_exists(spark, _locations(source_root), lambda p: path_exists(spark, p))
+
+
+def _observed_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    return audits.row_counts(_sources(spark, source_root)).withColumnRenamed("rows", "observed")
+
+
+def gate_min_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each source is non-empty and holds at least its minimum rows."""
+    return gates.gate_min_rows(_observed_rows(spark, source_root), migration.DEFAULT_MIN_ROWS)
+
+
+def _required(spark: SparkSession, source_root: str) -> DataFrame:
+    src = _sources(spark, source_root)
+    return gates.gate_required_columns(spark, {t: src[t].columns for t in TABLE_ORDER},
+                                       {t: SPECS[t].required for t in TABLE_ORDER})
+
+
+def gate_required_columns(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every required column name is present in each source; reads no rows."""
+    return _required(spark, source_root)
+
+
+def gate_not_null(spark: SparkSession, source_root: str) -> DataFrame:
+    """The NOT NULL columns of the clean outputs hold no NULL."""
+    return gates.gate_not_null(_clean_frames(spark, source_root), {t: SPECS[t].not_null for t in TABLE_ORDER})
+
+
+def gate_row_ratio(spark: SparkSession, source_root: str) -> DataFrame:
+    """Clean rows over source rows reach the minimum ratio."""
+    return gates.gate_row_ratio(_split_counts(spark, source_root))
+
+
+def gate_error_rate(spark: SparkSession, source_root: str) -> DataFrame:
+    """Quarantine records over source rows stay under the maximum rate."""
+    return gates.gate_error_rate(_split_counts(spark, source_root))
+
+
+def slo_verdict(spark: SparkSession, source_root: str) -> DataFrame:
+    """PASSED only when both the retention and the error-rate checks pass."""
+    return gates.slo_verdict(_split_counts(spark, source_root))
+
+
+def gate_log(spark: SparkSession, source_root: str) -> DataFrame:
+    """One record per gate and table, every gate evaluated for every table."""
+    split = _split_counts(spark, source_root)
+    return gates.gate_log(gates.gate_min_rows(_observed_rows(spark, source_root), migration.DEFAULT_MIN_ROWS),
+                          _required(spark, source_root), gates.gate_row_ratio(split), gates.gate_error_rate(split))
+
+
+# Layers and the whole migration.
+
+def _migrated(spark: SparkSession, source_root: str, label: str = "migration") -> layers.Layout:
+    layout = layers.Layout(new_run_dir(spark, label))
+    migration.migrate(spark, _locations(source_root), layout)
+    return layout
+
+
+def ingest_raw(spark: SparkSession, source_root: str) -> DataFrame:
+    """Gate and copy each source into RAW, stopping at the first failing table."""
+    layout = layers.Layout(new_run_dir(spark, "ingest"))
+    out = layers.ingest_raw(spark, _locations(source_root), layout.raw, migration.DEFAULT_MIN_ROWS)
+    path = layout.meta("ingest")
+    layers.write_parquet(out, path)
+    return spark.read.parquet(path)
+
+
+def raw_copy_diff(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows whose copies differ between each source and its RAW copy."""
+    layout = layers.Layout(new_run_dir(spark, "rawdiff"))
+    layers.ingest_raw(spark, _locations(source_root), layout.raw, migration.DEFAULT_MIN_ROWS).collect()
+    parts = []
+    for t in TABLE_ORDER:
+        src = read_source(spark, source_root, t)
+        raw = spark.read.schema(src.schema).parquet(layout.raw(t)) if path_exists(spark, layout.raw(t)) \
+            else spark.createDataFrame([], src.schema)
+        parts.append(multiset_difference(src, raw, SPECS[t].key, t, "missing_in_raw", "extra_in_raw"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def declare_layers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Create the four layers and their ten typed tables; returns the catalog."""
+    return layers.declare_layers(spark, layers.Layout(new_run_dir(spark, "declare")))
+
+
+def load_staging_layer(spark: SparkSession, source_root: str) -> DataFrame:
+    """Run the three cleaning jobs, then load their outputs into staging and quarantine."""
+    layout = layers.Layout(new_run_dir(spark, "staging"))
+    for t in TABLE_ORDER:
+        cleaning.run_cleaning_job(spark, SPECS[t], read_source(spark, source_root, t), layout.job_clean(t),
+                                  layout.job_errors(t))
+    out = layers.load_staging_layer(spark, layout)
+    layers.write_parquet(out, layout.meta("load_staging_layer"))
+    return spark.read.parquet(layout.meta("load_staging_layer"))
+
+
+def split_metrics(spark: SparkSession, source_root: str) -> DataFrame:
+    """Input, clean and quarantine counts and wall time of each cleaning job."""
+    rows = []
+    for t in TABLE_ORDER:
+        r = _run_cleaning(spark, source_root, t)
+        rows.append((t, r.input_rows, r.clean_rows, r.error_rows, float(r.elapsed_seconds)))
+    return spark.createDataFrame(rows, migration.SPLIT_METRICS_SCHEMA)
+
+
+def migrate_end_to_end(spark: SparkSession, source_root: str) -> DataFrame:
+    """The whole migration; returns the reconciliation report read from the written layers."""
+    return migration.report_of(spark, _migrated(spark, source_root))
+
+
+def reconciliation_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per-table counts, ratio, error rate and verdict, plus the analytics total."""
+    return migration.report_of(spark, _migrated(spark, source_root, "reconcile"))
+
+
+def dashboard_series(spark: SparkSession, source_root: str) -> DataFrame:
+    """Row counts per table and series with each table's verdict, for the dashboard."""
+    return reconcile.dashboard_series(migration.report_of(spark, _migrated(spark, source_root, "dashboard")))
+
+
+def layer_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rows of every layer per table after a migration, plus the analytics total."""
+    layout = _migrated(spark, source_root, "layers")
+    return migration.layer_counts_by_table(spark.read.parquet(layout.meta("layer_counts")))
+
+
+def union_table_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """(layer, tbl, rows) for the ten layer tables after a migration."""
+    layout = _migrated(spark, source_root, "tablecounts")
+    return spark.read.parquet(layout.meta("layer_counts"))
+
+
+def step_durations(spark: SparkSession, source_root: str) -> DataFrame:
+    """Measured wall time of each step of one migration run."""
+    layout = _migrated(spark, source_root, "steps")
+    return spark.read.parquet(layout.meta("step_durations"))
+
+
+def migrate_rerun(spark: SparkSession, source_root: str) -> DataFrame:
+    """Interrupted run restarted, then a full rerun in a new session: counts per layer table."""
+    return migration.rerun_counts(spark, _locations(source_root), layers.Layout(new_run_dir(spark, "rerun")))

@@ -7,6 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.functions.dates import is_unparseable_date, parse_date, stay_days
+from lodgeline.functions.labels import status_label
+from lodgeline.operators import multiset
+from lodgeline.operators.profile import null_profile
+from lodgeline.operators.rules import keep_valid_condition, route_flags
 from lodgeline.plans.cleaning import routing_counts, unrouted_frame
 from lodgeline.tables import SPECS, TABLE_ORDER
 
@@ -26,3 +31,120 @@ def unrouted_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
 def routing_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table; input = clean + rejected + unrouted, records = rejected + two-reason."""
     return _union([routing_counts(sources[t], SPECS[t]) for t in TABLE_ORDER])
+
+
+def multi_reason_rows(sources: Mapping[str, DataFrame], tables=("hotels", "customers")) -> DataFrame:
+    """Rows rejected for two reasons at once, with both reasons in alphabetical order."""
+    parts = []
+    for t in tables:
+        spec = SPECS[t]
+        _, reasons = route_flags(spec.rules, spec.mode)
+        parts.append(sources[t].select(F.col(spec.key).cast("bigint").alias("source_key"), reasons.alias("_r"))
+                     .filter(F.size("_r") >= 2)
+                     .select(F.lit(t).alias("table_name"), "source_key", F.array_sort("_r").alias("reasons")))
+    return _union(parts)
+
+
+def error_records(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, source_key, error_reason) for every quarantine record of the three jobs."""
+    parts = []
+    for t in TABLE_ORDER:
+        spec = SPECS[t]
+        _, reasons = route_flags(spec.rules, spec.mode)
+        parts.append(sources[t].select(F.lit(t).alias("table_name"), F.col(spec.key).cast("bigint").alias("source_key"),
+                                       F.explode(reasons).alias("error_reason")))
+    return _union(parts)
+
+
+def error_reason_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and reason: records (repeats included) and distinct source keys."""
+    return (error_records(sources).groupBy("table_name", "error_reason")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("source_key").alias("distinct_keys"))
+            .select("table_name", "error_reason", F.col("records").cast("bigint"),
+                    F.col("distinct_keys").cast("bigint")))
+
+
+def key_reconciliation(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: distinct keys that reach staging, quarantine, both, or neither."""
+    parts = []
+    for t in TABLE_ORDER:
+        spec = SPECS[t]
+        is_clean, reasons = route_flags(spec.rules, spec.mode)
+        per_key = (sources[t].select(F.col(spec.key).alias("k"), is_clean.alias("c"), (F.size(reasons) > 0).alias("r"))
+                   .groupBy("k").agg(F.max("c").alias("c"), F.max("r").alias("r")))
+        parts.append(per_key.agg(
+            F.count(F.lit(1)).alias("source_keys"), F.count_if("c").alias("clean_keys"),
+            F.count_if("r").alias("rejected_keys"), F.count_if(F.col("c") & F.col("r")).alias("both_keys"),
+            F.count_if(~F.col("c") & ~F.col("r")).alias("lost_keys"),
+        ).select(F.lit(t).alias("table_name"), *[F.col(c).cast("bigint") for c in (
+            "source_keys", "clean_keys", "rejected_keys", "both_keys", "lost_keys")]))
+    return _union(parts)
+
+
+def duplicate_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
+    return _union([multiset.duplicate_keys(sources[t], SPECS[t].key, t) for t in TABLE_ORDER])
+
+
+def repeated_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
+    return _union([multiset.repeated_rows(sources[t], SPECS[t].key, t) for t in TABLE_ORDER])
+
+
+def status_labels(bookings: DataFrame) -> DataFrame:
+    """Per distinct status code (NULL included): its label and how many rows carry it."""
+    return (bookings.groupBy(F.col("booking_status").cast("int").alias("booking_status"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select("booking_status", status_label("booking_status").alias("status_label"),
+                    F.col("n_rows").cast("bigint")))
+
+
+# Date columns whose source strings must be exact yyyyMMdd dates.
+AUDITED_DATE_COLUMNS = (("customers", "signup_date"), ("bookings", "check_in"), ("bookings", "check_out"))
+
+
+def date_parse_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Every distinct non-NULL string that fails date parsing, per table and column, with its count."""
+    parts = []
+    for table in dict.fromkeys(t for t, _ in AUDITED_DATE_COLUMNS):
+        cols = [c for t, c in AUDITED_DATE_COLUMNS if t == table]
+        stacked = sources[table].select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw_value")) for c in cols])))
+        parts.append(stacked.filter(is_unparseable_date("raw_value"))
+                     .groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "raw_value",
+                             F.col("n_rows").cast("bigint")))
+    return _union(parts)
+
+
+def bad_stay_dates(bookings: DataFrame) -> DataFrame:
+    """Clean bookings whose stay is unknown (a date did not parse) or not positive."""
+    spec = SPECS["bookings"]
+    clean = bookings.filter(keep_valid_condition(spec.rules)).select(
+        F.col("booking_id").cast("bigint").alias("booking_id"), F.col("check_in").alias("check_in_raw"),
+        F.col("check_out").alias("check_out_raw"),
+        stay_days(parse_date("check_in"), parse_date("check_out")).alias("stay_duration"))
+    problem = (F.when(F.col("stay_duration").isNull(), F.lit("unparsed"))
+               .when(F.col("stay_duration") <= 0, F.lit("not_positive")))
+    return clean.select("*", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+# Relative standard deviation asked of the HyperLogLog++ sketch: well inside a 5% error budget.
+DISTINCT_ESTIMATE_RSD = 0.01
+
+
+def distinct_key_estimate(frames: Mapping[str, tuple[DataFrame, str]], rsd: float = DISTINCT_ESTIMATE_RSD) -> DataFrame:
+    """Per table: exact row count and a sketch estimate of distinct keys, in one scan each."""
+    return _union([df.agg(F.count(F.lit(1)).alias("n_rows"),
+                          F.approx_count_distinct(key, rsd).alias("approx")).select(
+        F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"), F.col("approx").cast("double").alias(
+            "approx_distinct_keys")) for name, (df, key) in frames.items()])
+
+
+def null_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """NULL count of every column of each source table, before cleaning."""
+    return _union([null_profile(sources[t], t) for t in TABLE_ORDER])
+
+
+def row_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, rows) for each source, repeats included."""
+    return _union([sources[t].agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        F.lit(t).alias("table_name"), "rows") for t in TABLE_ORDER])

@@ -1,10 +1,103 @@
-"""Layer tables: publishing, declaring and loading RAW, STAGING, QUARANTINE and ANALYTICS."""
+"""Layer tables: RAW, STAGING, QUARANTINE and ANALYTICS under one target root.
+
+A :class:`Layout` names every location of a migration, so jobs never hard-code paths.
+Declared tables are external Parquet tables bound to those locations, which survive
+new sessions and are replaced by writing their location.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lodgeline.sources.files import load_by_name, path_exists, write_parquet
+from lodgeline.tables import ENRICHED_SCHEMA, SPECS, TABLE_ORDER
+
+LAYERS = ("raw", "staging", "quarantine", "analytics")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Locations of one migration target."""
+
+    root: str
+
+    def landing(self, table: str) -> str:
+        return f"{self.root}/landing/{table}"
+
+    def raw(self, table: str) -> str:
+        return f"{self.root}/raw/{table}"
+
+    def job_clean(self, table: str) -> str:
+        return f"{self.root}/jobs/{table}/clean"
+
+    def job_errors(self, table: str) -> str:
+        return f"{self.root}/jobs/{table}/errors"
+
+    def staging(self, table: str) -> str:
+        return f"{self.root}/staging/{table}"
+
+    def quarantine(self, table: str) -> str:
+        return f"{self.root}/quarantine/{SPECS[table].error_table}"
+
+    def analytics(self) -> str:
+        return f"{self.root}/analytics/bookings_enriched"
+
+    def meta(self, name: str) -> str:
+        return f"{self.root}/meta/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/_checkpoints/{name}"
+
+
+@dataclass(frozen=True)
+class DeclaredTable:
+    layer: str
+    table_name: str
+    schema: T.StructType
+    location: str
+    not_null: tuple[str, ...] = ()
+
+
+def declared_tables(layout: Layout) -> list[DeclaredTable]:
+    """The ten tables of the four layers, in catalog order."""
+    out = [DeclaredTable("raw", t, SPECS[t].raw_schema, layout.raw(t)) for t in TABLE_ORDER]
+    out += [DeclaredTable("staging", t, SPECS[t].clean_schema, layout.staging(t), SPECS[t].not_null)
+            for t in TABLE_ORDER]
+    out += [DeclaredTable("quarantine", SPECS[t].error_table, SPECS[t].error_schema, layout.quarantine(t))
+            for t in TABLE_ORDER]
+    out.append(DeclaredTable("analytics", "bookings_enriched", ENRICHED_SCHEMA, layout.analytics()))
+    return out
+
 
-from lodgeline.sources.files import write_parquet
+def _ddl(schema: T.StructType, not_null: tuple[str, ...]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}{' NOT NULL' if f.name in not_null else ''}"
+                     for f in schema.fields)
+
+
+def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "") -> DataFrame:
+    """Create the layer databases if absent and (re)create their ten tables empty.
+
+    Returns the resulting catalog: (layer, table_name, position, column_name, data_type,
+    nullable). Column names and types come from the catalog; nullability is the declared
+    constraint, because Parquet tables do not keep NOT NULL (the not-null gate enforces it).
+    """
+    rows = []
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}`")
+    for dt_ in declared_tables(layout):
+        name = f"`{database_prefix}{dt_.layer}`.`{dt_.table_name}`"
+        write_parquet(spark.createDataFrame([], dt_.schema), dt_.location)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({_ddl(dt_.schema, dt_.not_null)}) USING parquet LOCATION '{dt_.location}'")
+        for pos, col in enumerate(spark.catalog.listColumns(f"{database_prefix}{dt_.layer}.{dt_.table_name}"), 1):
+            rows.append((dt_.layer, dt_.table_name, pos, col.name, col.dataType, col.name not in dt_.not_null))
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, position int, column_name string, data_type string, nullable boolean")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, path: str, table_name: str | None = None) -> None:
@@ -17,3 +110,71 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str, table_name: str
     if table_name:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {table_name}")
+
+
+INGEST_SCHEMA = "table_name string, rows_ingested bigint, min_rows bigint, passed boolean, reason string"
+
+
+def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable[[str], str],
+               min_rows: Mapping[str, int], order=TABLE_ORDER) -> DataFrame:
+    """Gate each source (exists, non-empty, at least its minimum rows) and copy it unchanged.
+
+    Tables are processed in ``order``; the first failing table stops the rest, which get
+    no row. A passing table is copied with the same columns, types and every row into
+    ``target(table)``, replacing what was there, so a rerun leaves RAW as one run does.
+    The row count reads only Parquet footers.
+    """
+    rows = []
+    for t in order:
+        path, minimum = sources[t], int(min_rows[t])
+        if not path_exists(spark, path):
+            rows.append((t, None, minimum, False, "missing"))
+            break
+        df = spark.read.parquet(path)
+        n = df.count()
+        reason = "empty" if n == 0 else "too_few" if n < minimum else "ok"
+        rows.append((t, n, minimum, reason == "ok", reason))
+        if reason != "ok":
+            break
+        write_parquet(df, target(t))
+    return spark.createDataFrame(rows, INGEST_SCHEMA)
+
+
+def load_tolerant(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Load every readable Parquet file of a folder by name into ``schema``.
+
+    Hidden files (``_SUCCESS``, ``.crc``) and zero-byte files are never data; files that
+    cannot be decoded are skipped instead of failing the load.
+    """
+    return load_by_name(spark, folder, schema, tolerant=True)
+
+
+def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[[str], str] | None = None,
+                       job_errors: Callable[[str], str] | None = None) -> DataFrame:
+    """Load the cleaning jobs' outputs into the six staging and quarantine tables.
+
+    Each target is replaced. Returns (layer, table_name, rows_loaded, files_skipped), with
+    rows counted while writing and unreadable data files counted by a distributed footer probe.
+    """
+    from lodgeline.sources.audit import probe_files
+
+    job_clean = job_clean or layout.job_clean
+    job_errors = job_errors or layout.job_errors
+    rows = []
+    for layer, target, source, schema_of in (
+            ("staging", layout.staging, job_clean, lambda t: SPECS[t].clean_schema),
+            ("quarantine", layout.quarantine, job_errors, lambda t: SPECS[t].error_schema)):
+        for t in TABLE_ORDER:
+            obs = Observation(f"load_{layer}_{t}")
+            df = load_tolerant(spark, source(t), schema_of(t)).observe(obs, F.count(F.lit(1)).alias("n"))
+            write_parquet(df, target(t))
+            skipped = probe_files(spark, source(t)).filter(F.col("status") != "ok").count()
+            name = t if layer == "staging" else SPECS[t].error_table
+            rows.append((layer, name, int(obs.get.get("n", 0)), int(skipped)))
+    return spark.createDataFrame(rows, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
+
+
+def layer_frames(spark: SparkSession, layout: Layout) -> dict[tuple[str, str], DataFrame]:
+    """Every written layer table, read with its declared schema, keyed by (layer, table)."""
+    return {(d.layer, d.table_name): spark.read.schema(d.schema).parquet(d.location)
+            for d in declared_tables(layout) if path_exists(spark, d.location)}
