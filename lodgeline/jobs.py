@@ -323,3 +323,62 @@ def step_durations(spark: SparkSession, source_root: str) -> DataFrame:
 def migrate_rerun(spark: SparkSession, source_root: str) -> DataFrame:
     """Interrupted run restarted, then a full rerun in a new session: counts per layer table."""
     return migration.rerun_counts(spark, _locations(source_root), layers.Layout(new_run_dir(spark, "rerun")))
+
+
+# Synthetic data and defect planting, sized by the given tables.
+
+def synth_hotels(spark: SparkSession, source_root: str) -> DataFrame:
+    """Seeded synthetic hotels as many as the hotels source, with planted defects."""
+    from lodgeline.operators import synth
+
+    src = read_source(spark, source_root, "hotels")
+    return synth.synth_hotels(spark, src.count(), seed=42).select(*[F.col(c).cast(src.schema[c].dataType)
+                                                                    for c in src.columns])
+
+
+def synth_customers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Seeded synthetic customers as many as the customers source, with planted defects."""
+    from lodgeline.operators import synth
+
+    src = read_source(spark, source_root, "customers")
+    return synth.synth_customers(spark, src.count(), seed=42).select(*[F.col(c).cast(src.schema[c].dataType)
+                                                                       for c in src.columns])
+
+
+def synth_bookings(spark: SparkSession, source_root: str) -> DataFrame:
+    """Seeded synthetic bookings as many as the bookings source, over synthetic dimensions."""
+    from lodgeline.operators import synth
+
+    src = _sources(spark, source_root)
+    b = src["bookings"]
+    out = synth.synth_bookings(spark, b.count(), src["hotels"].count(), src["customers"].count(), seed=42)
+    return out.select(*[F.col(c).cast(b.schema[c].dataType) for c in b.columns])
+
+
+# Fraction of rows that receive a planted value in the planting jobs.
+PLANT_FRACTION = 0.01
+
+
+def inject_values(spark: SparkSession, source_root: str) -> DataFrame:
+    """Bookings with price set to NULL in exactly 1% of row occurrences (seed 42)."""
+    from lodgeline.operators import inject
+
+    b = read_source(spark, source_root, "bookings")
+    return inject.inject_values(b, "price", None, int(b.count() * PLANT_FRACTION), seed=42)
+
+
+def inject_malformed(spark: SparkSession, source_root: str) -> DataFrame:
+    """Customers with signup_date overwritten in 1% of occurrences by malformed strings in turn."""
+    from lodgeline.operators import inject, synth
+
+    c = read_source(spark, source_root, "customers")
+    return inject.inject_malformed(c, "signup_date", synth.BAD_DATES, int(c.count() * PLANT_FRACTION), seed=42)
+
+
+def load_raw_layer(spark: SparkSession, source_root: str) -> DataFrame:
+    """Ingest the sources to landing files, then load them by name into the raw tables."""
+    layout = layers.Layout(new_run_dir(spark, "rawload"))
+    layers.ingest_raw(spark, _locations(source_root), layout.landing, migration.DEFAULT_MIN_ROWS).collect()
+    out = layers.load_raw_layer(spark, layout)
+    layers.write_parquet(out, layout.meta("load_raw_layer"))
+    return spark.read.parquet(layout.meta("load_raw_layer"))

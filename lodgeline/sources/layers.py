@@ -178,3 +178,26 @@ def layer_frames(spark: SparkSession, layout: Layout) -> dict[tuple[str, str], D
     """Every written layer table, read with its declared schema, keyed by (layer, table)."""
     return {(d.layer, d.table_name): spark.read.schema(d.schema).parquet(d.location)
             for d in declared_tables(layout) if path_exists(spark, d.location)}
+
+
+def load_raw_layer(spark: SparkSession, layout: Layout, tables=TABLE_ORDER) -> DataFrame:
+    """Load the landed files of each table into its raw table, each file exactly once.
+
+    A file-source stream per table (``availableNow``) reads the landing folder with the
+    declared schema, which matches columns by name ignoring case, and appends through the
+    Parquet file sink, whose commit log makes every file count once. Its checkpoint
+    remembers the files taken, so a rerun adds nothing. An unreadable file fails the load.
+    Returns (table_name, rows_loaded, rows_total).
+    """
+    rows = []
+    for t in tables:
+        target = layout.raw(t)
+        before = spark.read.parquet(target).count() if path_exists(spark, target) else 0
+        query = (spark.readStream.schema(SPECS[t].raw_schema).parquet(layout.landing(t))
+                 .writeStream.format("parquet").option("path", target)
+                 .option("checkpointLocation", layout.checkpoint(f"raw-{t}"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        total = spark.read.parquet(target).count()
+        rows.append((t, total - before, total))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_total bigint")
