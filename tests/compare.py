@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -22,6 +23,8 @@ def duckdb_for(source_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return ("\0null",)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("\0nan",)
