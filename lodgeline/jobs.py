@@ -168,9 +168,15 @@ def null_profile(spark: SparkSession, source_root: str) -> DataFrame:
 # Quality gates over the sources.
 
 def _split_counts(spark: SparkSession, source_root: str) -> DataFrame:
-    return audits.routing_summary(_sources(spark, source_root)).select(
+    """(table_name, source_rows, staging_rows, error_rows): one scan per table.
+
+    The result is three rows of counts; it is computed once and held as a small local
+    frame so that several gates can read it without rescanning the sources.
+    """
+    counts = audits.routing_summary(_sources(spark, source_root)).select(
         "table_name", F.col("input_rows").alias("source_rows"), F.col("clean_rows").alias("staging_rows"),
         F.col("error_records").alias("error_rows"))
+    return spark.createDataFrame(counts.collect(), counts.schema)
 
 
 def _locations(source_root: str) -> dict[str, str]:
@@ -225,7 +231,8 @@ def slo_verdict(spark: SparkSession, source_root: str) -> DataFrame:
 def gate_log(spark: SparkSession, source_root: str) -> DataFrame:
     """One record per gate and table, every gate evaluated for every table."""
     split = _split_counts(spark, source_root)
-    return gates.gate_log(gates.gate_min_rows(_observed_rows(spark, source_root), migration.DEFAULT_MIN_ROWS),
+    observed = split.select("table_name", F.col("source_rows").alias("observed"))
+    return gates.gate_log(gates.gate_min_rows(observed, migration.DEFAULT_MIN_ROWS),
                           _required(spark, source_root), gates.gate_row_ratio(split), gates.gate_error_rate(split))
 
 
@@ -382,3 +389,8 @@ def load_raw_layer(spark: SparkSession, source_root: str) -> DataFrame:
     out = layers.load_raw_layer(spark, layout)
     layers.write_parquet(out, layout.meta("load_raw_layer"))
     return spark.read.parquet(layout.meta("load_raw_layer"))
+
+
+def repeated_landing_files(spark: SparkSession, source_root: str) -> DataFrame:
+    """Landing files that are second uploads of an earlier file under another name."""
+    return audits.repeated_landing_files(read_source(spark, source_root, "booking_landings"))

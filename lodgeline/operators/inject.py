@@ -78,3 +78,46 @@ def inject_malformed(df: DataFrame, column: str, values: Sequence[str], n: int,
     arr = F.array(*[F.lit(v) for v in values])
     return _assign(df, n, seed, f"malformed:{column}",
                    lambda rank: {column: F.element_at(arr, (F.pmod(rank, F.lit(len(values))) + 1).cast("int"))})
+
+
+class KeyChoice:
+    """The k keys of 1..n with the smallest (hash, key): a membership test and a rank."""
+
+    def __init__(self, seed: int, salt: str, bound: tuple[int, int] | None, ranks: DataFrame | None):
+        self.seed, self.salt, self.bound, self.ranks = seed, salt, bound, ranks
+
+    def _h(self, key: Column) -> Column:
+        return F.xxhash64(F.lit(int(self.seed)), F.lit(self.salt), key).bitwiseAND(F.lit(_MASK))
+
+    def __call__(self, key: Column) -> Column:
+        if self.bound is None:
+            return F.lit(False)
+        t_h, t_k = self.bound
+        h = self._h(key)
+        return (h < F.lit(t_h)) | ((h == F.lit(t_h)) & (key <= F.lit(t_k)))
+
+    def rank(self, key: Column) -> Column:
+        """Rank (from 0, in hash order) of a chosen key, NULL for other keys."""
+        if self.bound is None:
+            return F.lit(None).cast("int")
+        rank_map = F.map_from_entries(F.array(*[F.struct(F.lit(k), F.lit(r)) for k, r in self.ranks]))
+        return F.when(self(key), F.try_element_at(rank_map, key))
+
+
+def chosen_keys(spark: SparkSession, n: int, seed: int, salt: str, k: int, ranked: bool = False) -> KeyChoice:
+    """Choose exactly min(k, n) of the keys 1..n by seeded hash, using only the key range.
+
+    ``ranked`` also fetches the chosen keys' order, which is k (key, rank) pairs; it is
+    meant for the small defect counts of load-test data.
+    """
+    if k <= 0 or n <= 0:
+        return KeyChoice(seed, salt, None, None)
+    choice = KeyChoice(seed, salt, None, None)
+    keys = spark.range(1, n + 1).select(F.col("id").alias("k"))
+    keys = keys.select("k", choice._h(F.col("k")).alias("h"))
+    top = keys.orderBy("h", "k").limit(k)
+    last = top.orderBy(F.col("h").desc(), F.col("k").desc()).first()
+    ranks = None
+    if ranked:
+        ranks = [(int(r["k"]), i) for i, r in enumerate(top.orderBy("h", "k").collect())]
+    return KeyChoice(seed, salt, (int(last["h"]), int(last["k"])), ranks)

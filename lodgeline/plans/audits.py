@@ -148,3 +148,41 @@ def row_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for each source, repeats included."""
     return _union([sources[t].agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(t).alias("table_name"), "rows") for t in TABLE_ORDER])
+
+
+# The booking columns that make up a landing file's content.
+LANDING_CONTENT_COLUMNS = ("booking_id", "customer_id", "hotel_id", "check_in", "check_out", "price", "currency",
+                           "booking_status")
+
+
+def repeated_landing_files(landings: DataFrame) -> DataFrame:
+    """Landing files whose content equals an earlier file's: (file_name, copy_of, n_rows, delay_seconds).
+
+    A file's content is the multiset of its rows over the booking columns. Files are first
+    grouped by an order-independent fingerprint (row count and two 64-bit hash sums), so
+    no pair of files is ever compared blindly; each candidate is then proven equal to its
+    original by an exact multiset difference of their rows. The original of a group is the
+    earliest arrival, ties broken by the smaller name.
+    """
+    cols = [F.col(c) for c in LANDING_CONTENT_COLUMNS]
+    h1 = F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit(2), *cols).cast("decimal(38,0)")
+    files = landings.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_rows"),
+        F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
+    first = F.min_by(F.struct("landed_at", "file_name"), F.struct("landed_at", "file_name"))
+    originals = files.groupBy("n_rows", "s1", "s2").agg(first.alias("orig"), F.count(F.lit(1)).alias("members"))
+    candidates = (files.join(originals.filter(F.col("members") > 1), ["n_rows", "s1", "s2"])
+                  .filter(F.col("file_name") != F.col("orig.file_name"))
+                  .select("file_name", F.col("orig.file_name").alias("copy_of"), "n_rows",
+                          (F.floor((F.unix_micros("landed_at") - F.unix_micros(F.col("orig.landed_at"))) / 1_000_000))
+                          .cast("bigint").alias("delay_seconds")))
+    # Exact check: rows of each copy count +1 and rows of its original -1 per candidate pair.
+    pairs = candidates.select("file_name", "copy_of")
+    as_copy = landings.join(pairs, "file_name").select("file_name", "copy_of", *cols, F.lit(1).alias("_s"))
+    as_orig = (landings.withColumnRenamed("file_name", "copy_of").join(pairs, "copy_of")
+               .select("file_name", "copy_of", *cols, F.lit(-1).alias("_s")))
+    differing = (as_copy.unionByName(as_orig)
+                 .groupBy("file_name", "copy_of", *LANDING_CONTENT_COLUMNS).agg(F.sum("_s").alias("_net"))
+                 .filter(F.col("_net") != 0).select("file_name").distinct())
+    return candidates.join(differing, "file_name", "left_anti")

@@ -23,7 +23,8 @@ from lodgeline.operators.profile import union_table_counts
 from lodgeline.plans import cleaning, reconcile
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.sources.files import write_parquet
-from lodgeline.sources.layers import Layout, declared_tables, ingest_raw, load_staging_layer, publish_table
+from lodgeline.sources.layers import (Layout, declared_tables, ingest_raw, load_staging_layer, publish_table,
+                                      run_concurrently)
 from lodgeline.tables import SPECS, TABLE_ORDER
 
 STEPS = ("ingest_raw", "hotels_clean", "customers_clean", "bookings_clean", "load_staging_layer",
@@ -90,10 +91,13 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
     if stop_after == "ingest_raw":
         return run
 
-    for t in TABLE_ORDER:
-        raw = spark.read.parquet(layout.raw(t))
-        run.cleaning[t] = _timed(run, f"{t}_clean", lambda t=t, raw=raw: cleaning.run_cleaning_job(
-            spark, SPECS[t], raw, layout.job_clean(t), layout.job_errors(t), run_ts))
+    # The three tables are independent: their cleaning jobs run side by side.
+    results = run_concurrently([lambda t=t: cleaning.run_cleaning_job(
+        spark, SPECS[t], spark.read.parquet(layout.raw(t)), layout.job_clean(t), layout.job_errors(t), run_ts)
+        for t in TABLE_ORDER])
+    for t, res in zip(TABLE_ORDER, results):
+        run.cleaning[t] = res
+        run.steps.append((f"{t}_clean", len(run.steps) + 1, res.elapsed_seconds))
     if stop_after == "cleaning":
         return run
 

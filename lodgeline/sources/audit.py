@@ -43,9 +43,14 @@ def is_hidden(path: str) -> bool:
     return posixpath.basename(path).startswith(("_", "."))
 
 
-def probe_files(spark: SparkSession, folder: str, include_hidden: bool = False) -> DataFrame:
-    """(file_path, size, status, rows) per file: status ok, empty, corrupt (or hidden)."""
-    files = [(p, int(s), is_hidden(p)) for p, s in list_files(folder) if include_hidden or not is_hidden(p)]
+def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bool = False) -> DataFrame:
+    """(file_path, size, status, rows) per file of one or more folders: ok, empty, corrupt (or hidden).
+
+    Several folders are probed in one job; ``folder_of`` maps a file back to its folder.
+    """
+    folders = [folder] if isinstance(folder, str) else list(folder)
+    files = [(p, int(s), is_hidden(p)) for f in folders for p, s in list_files(f)
+             if include_hidden or not is_hidden(p)]
     listing = spark.createDataFrame(files, "file_path string, size bigint, hidden boolean")
     n = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
 
@@ -82,3 +87,15 @@ def probe_files(spark: SparkSession, folder: str, include_hidden: bool = False)
                                 "rows": counts})
 
     return listing.repartition(n).mapInPandas(probe, PROBE_SCHEMA)
+
+
+def folder_of(file_path: str, folders: list[str]) -> str | None:
+    """The folder of ``folders`` that holds ``file_path`` (paths compared without scheme)."""
+    def bare(p: str) -> str:
+        return (urlparse(p).path if "://" in p or p.startswith("file:") else p).rstrip("/")
+
+    path = bare(file_path)
+    for f in sorted(folders, key=len, reverse=True):
+        if path.startswith(bare(f) + "/"):
+            return f
+    return None

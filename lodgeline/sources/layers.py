@@ -122,21 +122,21 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
     Tables are processed in ``order``; the first failing table stops the rest, which get
     no row. A passing table is copied with the same columns, types and every row into
     ``target(table)``, replacing what was there, so a rerun leaves RAW as one run does.
-    The row count reads only Parquet footers.
+    The row counts read only Parquet footers; the copies of passing tables run concurrently.
     """
-    rows = []
+    rows, passing = [], []
     for t in order:
         path, minimum = sources[t], int(min_rows[t])
         if not path_exists(spark, path):
             rows.append((t, None, minimum, False, "missing"))
             break
-        df = spark.read.parquet(path)
-        n = df.count()
+        n = spark.read.parquet(path).count()
         reason = "empty" if n == 0 else "too_few" if n < minimum else "ok"
         rows.append((t, n, minimum, reason == "ok", reason))
         if reason != "ok":
             break
-        write_parquet(df, target(t))
+        passing.append(t)
+    run_concurrently([lambda t=t: write_parquet(spark.read.parquet(sources[t]), target(t)) for t in passing])
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
@@ -156,24 +156,48 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
     Each target is replaced. Returns (layer, table_name, rows_loaded, files_skipped), with
     rows counted while writing and unreadable data files counted by a distributed footer probe.
     """
-    from lodgeline.sources.audit import probe_files
+    from lodgeline.sources.audit import folder_of, probe_files
 
     job_clean = job_clean or layout.job_clean
     job_errors = job_errors or layout.job_errors
-    rows = []
+    targets = []
     for layer, target, source, schema_of in (
             ("staging", layout.staging, job_clean, lambda t: SPECS[t].clean_schema),
             ("quarantine", layout.quarantine, job_errors, lambda t: SPECS[t].error_schema)):
         for t in TABLE_ORDER:
-            obs = Observation(f"load_{layer}_{t}")
-            df = load_tolerant(spark, source(t), schema_of(t)).observe(obs, F.count(F.lit(1)).alias("n"))
-            write_parquet(df, target(t))
-            skipped = probe_files(spark, source(t)).filter(F.col("status") != "ok").count()
             name = t if layer == "staging" else SPECS[t].error_table
-            rows.append((layer, name, int(obs.get.get("n", 0)), int(skipped)))
+            targets.append((layer, name, source(t), target(t), schema_of(t)))
+
+    def load(item):
+        layer, name, source, target, schema = item
+        obs = Observation(f"load_{layer}_{name}")
+        write_parquet(load_tolerant(spark, source, schema).observe(obs, F.count(F.lit(1)).alias("n")), target)
+        return int(obs.get.get("n", 0))
+
+    loaded = run_concurrently([lambda item=item: load(item) for item in targets])
+    sources = [item[2] for item in targets]
+    skipped = {}
+    for r in probe_files(spark, sources).filter(F.col("status") != "ok").select("file_path").collect():
+        src = folder_of(r["file_path"], sources)
+        skipped[src] = skipped.get(src, 0) + 1
+    rows = [(layer, name, n, skipped.get(source, 0)) for (layer, name, source, _, _), n in zip(targets, loaded)]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
 
 
+def run_concurrently(tasks, max_workers: int = 6) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Results come back in task order; the first exception is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def layer_frames(spark: SparkSession, layout: Layout) -> dict[tuple[str, str], DataFrame]:
     """Every written layer table, read with its declared schema, keyed by (layer, table)."""
     return {(d.layer, d.table_name): spark.read.schema(d.schema).parquet(d.location)
