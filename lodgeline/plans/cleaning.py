@@ -14,7 +14,9 @@ data is written instead of by extra counting jobs.
 
 from __future__ import annotations
 
+
 import datetime as dt
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -22,10 +24,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline.functions.numbers import now_utc
+from lodgeline.session import unique_suffix
 from lodgeline.operators.rules import keep_valid_condition, reject_rows, route_flags
 from lodgeline.sources.files import write_quarantine, write_staging
 from lodgeline.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 class MissingColumnsError(Exception):
     """A source lacks required columns; the job stops before reading any row."""
@@ -116,22 +121,25 @@ def run_cleaning_job(spark: SparkSession, spec: TableSpec, raw: DataFrame, clean
     check_required_columns(raw, spec)
     run_ts = run_ts or now_utc()
 
-    obs_in = Observation(f"{spec.name}_input")
+    obs_in = Observation(f"{spec.name}_input" + unique_suffix())
     profiled = raw.observe(obs_in, F.count(F.lit(1)).alias("__rows"),
                            *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null_{i}")
                              for i, c in enumerate(raw.columns)])
-    obs_err = Observation(f"{spec.name}_errors")
+    obs_err = Observation(f"{spec.name}_errors" + unique_suffix())
     errors = error_frame(profiled, spec, run_ts).observe(obs_err, F.count(F.lit(1)).alias("n"))
     write_quarantine(errors, error_path)
 
-    obs_clean = Observation(f"{spec.name}_clean")
+    obs_clean = Observation(f"{spec.name}_clean" + unique_suffix())
     clean = clean_frame(raw, spec).observe(obs_clean, F.count(F.lit(1)).alias("n"))
     write_staging(clean, clean_path)
 
     metrics_in = obs_in.get
     nulls = {c: int(metrics_in.get(f"__null_{i}", 0) or 0) for i, c in enumerate(raw.columns)}
-    return CleaningResult(
+    result = CleaningResult(
         table=spec.name, clean_path=clean_path, error_path=error_path,
         input_rows=int(metrics_in.get("__rows", 0) or 0), clean_rows=int(obs_clean.get.get("n", 0) or 0),
         error_rows=int(obs_err.get.get("n", 0) or 0), null_counts=nulls,
         elapsed_seconds=time.perf_counter() - start, run_ts=run_ts)
+    log.info("%s: input=%d clean=%d errors=%d in %.2fs; NULLs before cleaning %s", spec.name, result.input_rows,
+             result.clean_rows, result.error_rows, result.elapsed_seconds, nulls)
+    return result

@@ -49,3 +49,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/lodgeline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def unique_suffix() -> str:
+    """A short random suffix, e.g. to keep observation names unique across concurrent runs."""
+    return "_" + uuid.uuid4().hex[:8]

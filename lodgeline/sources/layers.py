@@ -7,6 +7,7 @@ new sessions and are replaced by writing their location.
 
 from __future__ import annotations
 
+
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeline.session import unique_suffix
 from lodgeline.sources.files import load_by_name, path_exists, write_parquet
 from lodgeline.tables import ENRICHED_SCHEMA, SPECS, TABLE_ORDER
 
@@ -100,16 +102,19 @@ def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "
         rows, "layer string, table_name string, position int, column_name string, data_type string, nullable boolean")
 
 
-def publish_table(spark: SparkSession, df: DataFrame, path: str, table_name: str | None = None) -> None:
-    """Replace a published table with a query result, so reruns leave one copy.
+def publish_table(spark: SparkSession, df: DataFrame, path: str, table_name: str | None = None) -> int:
+    """Replace a published table with a query result, so reruns leave one copy; returns its rows.
 
     Data is written to an explicit location; when ``table_name`` is given an external
     table is (re)bound to it, which works across sessions unlike managed replacement.
+    The row count is observed during the write, not by a second scan.
     """
-    write_parquet(df, path)
+    obs = Observation("publish" + unique_suffix())
+    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
     if table_name:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {table_name}")
+    return int(obs.get.get("n", 0))
 
 
 INGEST_SCHEMA = "table_name string, rows_ingested bigint, min_rows bigint, passed boolean, reason string"
@@ -170,7 +175,7 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
 
     def load(item):
         layer, name, source, target, schema = item
-        obs = Observation(f"load_{layer}_{name}")
+        obs = Observation(f"load_{layer}_{name}" + unique_suffix())
         write_parquet(load_tolerant(spark, source, schema).observe(obs, F.count(F.lit(1)).alias("n")), target)
         return int(obs.get.get("n", 0))
 
