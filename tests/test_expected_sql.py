@@ -3,7 +3,8 @@
 import pytest
 
 from lodgeline import jobs
-from lodgeline.plans import expected_sql_all
+from lodgeline.jobs import operators
+from lodgeline.jobs.expected import expected_sql_all
 from tests.compare import assert_same, duckdb_for
 
 CASES = sorted(expected_sql_all())
@@ -13,5 +14,6 @@ CASES = sorted(expected_sql_all())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, job, folder):
     source = f"{data_dir}/{folder}"
-    df = getattr(jobs, job)(spark, source)
+    df = getattr(jobs, job, None) or getattr(operators, job)
+    df = df(spark, source)
     assert_same(df, duckdb_for(source), expected_sql_all()[job])
