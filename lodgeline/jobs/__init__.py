@@ -277,9 +277,9 @@ def declare_layers(spark: SparkSession, source_root: str) -> DataFrame:
 def load_staging_layer(spark: SparkSession, source_root: str) -> DataFrame:
     """Run the three cleaning jobs, then load their outputs into staging and quarantine."""
     layout = layers.Layout(new_run_dir(spark, "staging"))
-    for t in TABLE_ORDER:
-        cleaning.run_cleaning_job(spark, SPECS[t], read_source(spark, source_root, t), layout.job_clean(t),
-                                  layout.job_errors(t))
+    layers.run_concurrently([lambda t=t: cleaning.run_cleaning_job(
+        spark, SPECS[t], read_source(spark, source_root, t), layout.job_clean(t), layout.job_errors(t))
+        for t in TABLE_ORDER])
     out = layers.load_staging_layer(spark, layout)
     layers.write_parquet(out, layout.meta("load_staging_layer"))
     return spark.read.parquet(layout.meta("load_staging_layer"))
@@ -287,10 +287,8 @@ def load_staging_layer(spark: SparkSession, source_root: str) -> DataFrame:
 
 def split_metrics(spark: SparkSession, source_root: str) -> DataFrame:
     """Input, clean and quarantine counts and wall time of each cleaning job."""
-    rows = []
-    for t in TABLE_ORDER:
-        r = _run_cleaning(spark, source_root, t)
-        rows.append((t, r.input_rows, r.clean_rows, r.error_rows, float(r.elapsed_seconds)))
+    results = layers.run_concurrently([lambda t=t: _run_cleaning(spark, source_root, t) for t in TABLE_ORDER])
+    rows = [(r.table, r.input_rows, r.clean_rows, r.error_rows, float(r.elapsed_seconds)) for r in results]
     return spark.createDataFrame(rows, migration.SPLIT_METRICS_SCHEMA)
 
 
