@@ -392,3 +392,23 @@ def load_raw_layer(spark: SparkSession, source_root: str) -> DataFrame:
 def repeated_landing_files(spark: SparkSession, source_root: str) -> DataFrame:
     """Landing files that are second uploads of an earlier file under another name."""
     return audits.repeated_landing_files(read_source(spark, source_root, "booking_landings"))
+
+
+def booking_key_skew(spark: SparkSession, source_root: str) -> DataFrame:
+    """The 20 busiest hotels and customers with their share of all bookings."""
+    return audits.booking_key_skew(read_source(spark, source_root, "bookings"))
+
+
+def landing_lateness(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per landing file: delay between its folder day and its arrival, late and re-upload flags."""
+    return audits.landing_lateness(read_source(spark, source_root, "booking_landings"))
+
+
+def currency_variants(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw currency spellings of the bookings source with their canonical form and counts."""
+    return audits.currency_variants(read_source(spark, source_root, "bookings"))
+
+
+def email_anomalies(spark: SparkSession, source_root: str) -> DataFrame:
+    """Customer emails that pass the rules but are empty, padded, upper-cased or lack an @."""
+    return audits.email_anomalies(read_source(spark, source_root, "customers"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.functions.dates import is_unparseable_date, parse_date, stay_days
 from lodgeline.functions.labels import status_label
+from lodgeline.functions.numbers import ratio_or_null
 from lodgeline.operators import multiset
 from lodgeline.operators.profile import null_profile
 from lodgeline.operators.rules import keep_valid_condition, route_flags
@@ -186,3 +187,64 @@ def repeated_landing_files(landings: DataFrame) -> DataFrame:
                  .groupBy("file_name", "copy_of", *LANDING_CONTENT_COLUMNS).agg(F.sum("_s").alias("_net"))
                  .filter(F.col("_net") != 0).select("file_name").distinct())
     return candidates.join(differing, "file_name", "left_anti")
+
+
+def booking_key_skew(bookings: DataFrame, top: int = 20) -> DataFrame:
+    """The busiest hotels and customers: (dimension, key, n_bookings, share), top ``top`` each.
+
+    Sizes broadcast bounds and skew handling before a migration: a key holding a large
+    share of the fact table is what makes one shuffle partition outgrow the others.
+    Counts are partial-aggregated per task; only the top rows per dimension are kept.
+    """
+    total = bookings.count()
+    parts = []
+    for dim, key in (("hotel", "hotel_id"), ("customer", "customer_id")):
+        counts = bookings.groupBy(key).agg(F.count(F.lit(1)).alias("n_bookings"))
+        top_keys = counts.orderBy(F.col("n_bookings").desc(), F.col(key)).limit(top)
+        parts.append(top_keys.select(
+            F.lit(dim).alias("dimension"), F.col(key).cast("bigint").alias("key"),
+            F.col("n_bookings").cast("bigint"), ratio_or_null("n_bookings", F.lit(total)).alias("share")))
+    return _union(parts)
+
+
+# Landing files arriving more than this long after the day in their folder name are late.
+LATE_AFTER_HOURS = 48
+
+
+def landing_lateness(landings: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per landing file: its folder day, first arrival, delay in hours, and late / re-upload flags."""
+    files = landings.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
+                                              F.count(F.lit(1)).alias("n_rows"))
+    folder_day = F.try_to_date(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    delay = (F.unix_micros("landed_at") - F.unix_micros(folder_day.cast("timestamp"))) / F.lit(3_600_000_000)
+    return files.select(
+        "file_name", folder_day.alias("folder_day"), "landed_at", F.col("n_rows").cast("bigint"),
+        delay.alias("delay_hours"), F.coalesce(delay > F.lit(float(late_after_hours)), F.lit(False)).alias("late"),
+        F.regexp_extract("file_name", r"([^/]*)$", 1).startswith("upload-").alias("re_upload"))
+
+
+def currency_variants(bookings: DataFrame) -> DataFrame:
+    """Per distinct raw currency value: its canonical form, whether it is canonical, and its rows.
+
+    Currencies are never converted; this shows the spellings (case, spaces) a load keeps.
+    """
+    canonical = F.upper(F.trim("currency"))
+    return (bookings.groupBy("currency").agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.col("currency").alias("raw_value"), canonical.alias("canonical"),
+                    F.coalesce(F.col("currency") == canonical, F.lit(False)).alias("is_canonical"),
+                    F.col("n_rows").cast("bigint")))
+
+
+def email_anomalies(customers: DataFrame) -> DataFrame:
+    """Counts of customer emails the rules accept but a consumer may not: empty, padded, upper-case, no @."""
+    e = F.col("email")
+    checks = {
+        "empty": e == "",
+        "padded": (e != F.trim(e)),
+        "upper_case": (e != F.lower(e)),
+        "no_at_sign": (e != "") & ~e.contains("@"),
+    }
+    agg = customers.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(k) for k, c in checks.items()])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("anomaly"), F.col(k).cast("bigint").alias("n_rows")) for k in checks])),
+        F.col("_rows").cast("bigint").alias("row_count"))
