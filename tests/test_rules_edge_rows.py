@@ -1,4 +1,7 @@
-"""Edge rows of the three rule sets under three-valued logic, built by hand."""
+"""Edge rows of the three rule sets under three-valued logic, built by hand.
+
+All rows, names and addresses here are made up for the test.
+"""
 
 import datetime as dt
 
