@@ -1,11 +1,17 @@
 """Seeded defect planting: set a column in exactly N seed-chosen row occurrences.
 
 Rows are ranked by a 64-bit hash of the seed and the whole row, so the choice depends
-only on the input multiset and the seed, never on partitioning. The N smallest hashes
-are found without a global sort: a top-N by hash (each task keeps at most N hash
-values) gives the boundary value, and a single counting pass tells how many rows lie
-below it. Rows tied on the boundary hash are identical copies; they are regenerated
-with ``spark.range``, so even a huge group of copies is split over many tasks.
+only on the input multiset and the seed, never on partitioning. Everything is
+distributed, whatever N is:
+
+* the boundary hash (the N-th smallest) is found by histogram refinement: one grouped
+  count over 65,536 hash buckets narrows the search to one bucket, whose rows are then
+  few enough for a top-k; no task ever holds more than a bounded number of candidates;
+* chosen rows are ranked, when a rank is needed, by range-partitioning them on the hash,
+  numbering rows inside each sorted partition and adding per-partition offsets; the
+  numbered rows are written to the shared folder first, so the numbering is fixed;
+* rows tied on the boundary hash are identical copies; they are regenerated with
+  ``spark.range``, so even a huge group of copies is split over many tasks.
 """
 
 from __future__ import annotations
@@ -14,9 +20,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from lodgeline.session import new_run_dir
 
 _MASK = 0x7FFFFFFFFFFFFFFF
+_BUCKET_BITS = 16
+# Candidate rows a single top-k may keep per task; above it the histogram narrows first.
+TOP_K_LIMIT = 1_000_000
+# Chosen rows per range partition when ranking.
+RANK_ROWS_PER_PARTITION = 1_000_000
 
 
 def row_hash(df: DataFrame, seed: int, salt: str = "") -> Column:
@@ -25,45 +37,100 @@ def row_hash(df: DataFrame, seed: int, salt: str = "") -> Column:
         F.lit(_MASK))
 
 
-def _boundary(hashed: DataFrame, n: int) -> tuple[int | None, int, int]:
-    """(boundary hash T, rows below T, rows equal to T) for the n smallest hashes."""
-    if n <= 0:
-        return None, 0, 0
-    top = hashed.select("_h").orderBy("_h").limit(n).agg(F.max("_h").alias("t"), F.count(F.lit(1)).alias("c")).first()
-    if top["t"] is None:
-        return None, 0, 0
-    t = int(top["t"])
-    stats = hashed.agg(F.count_if(F.col("_h") < t).alias("below"), F.count_if(F.col("_h") == t).alias("at")).first()
-    return t, int(stats["below"]), int(stats["at"])
-
-
-def _assign(df: DataFrame, n: int, seed: int, salt: str, changed) -> DataFrame:
+def nth_smallest(hashed: DataFrame, n: int, col: str = "_h") -> int | None:
+    """The n-th smallest value of ``col`` counting repeats (n >= 1), or the largest if fewer rows."""
+    lo, hi, need = 0, 1 << 63, n
+    in_scope: int | None = None
+    while True:
+        cond = F.col(col) >= F.lit(lo)
+        if hi < (1 << 63):
+            cond = cond & (F.col(col) < F.lit(hi))
+        scope = hashed.filter(cond)
+        if in_scope is not None and (in_scope <= TOP_K_LIMIT or hi - lo <= 1):
+            row = scope.select(col).orderBy(col).limit(need).agg(F.max(col).alias("t")).first()
+            return None if row["t"] is None else int(row["t"])
+        shift = max(0, (hi - lo - 1).bit_length() - _BUCKET_BITS)
+        hist = (scope.groupBy(F.shiftright(F.col(col) - F.lit(lo), shift).alias("b"))
+                .agg(F.count(F.lit(1)).alias("c")).collect())
+        if not hist:
+            return None
+        cum = 0
+        chosen_b, chosen_c = None, None
+        for r in sorted(hist, key=lambda r: r["b"]):
+            if cum + r["c"] >= need:
+                chosen_b, chosen_c = int(r["b"]), int(r["c"])
+                break
+            cum += r["c"]
+        if chosen_b is None:
+            # Fewer rows than n: the boundary is the largest value.
+            row = hashed.agg(F.max(col).alias("t")).first()
+            return int(row["t"])
+        need -= cum
+        lo, hi = lo + (chosen_b << shift), min(hi, lo + ((chosen_b + 1) << shift))
+        in_scope = chosen_c
+
+
+def ranked(rows: DataFrame, order: Sequence[str], n_rows: int, spark: SparkSession) -> DataFrame:
+    """``rows`` with ``_rank``: 0-based position in ``order``, computed without a global window."""
+    parts = max(1, -(-n_rows // RANK_ROWS_PER_PARTITION))
+    numbered = (rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    path = f"{new_run_dir(spark, 'rank')}/numbered"
+    numbered.write.mode("overwrite").parquet(path)
+    fixed = spark.read.parquet(path)
+    sizes = sorted((int(r["_pid"]), int(r["c"])) for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("c"))
+                   .collect())
+    offsets, running = [], 0
+    for pid, c in sizes:
+        offsets.append((pid, running))
+        running += c
+    offset_map = F.create_map(*[x for pid, off in offsets for x in (F.lit(pid), F.lit(off))]) if offsets else None
+    if offset_map is None:
+        return fixed.withColumn("_rank", F.lit(None).cast("bigint")).drop("_pid", "_local")
+    return (fixed.withColumn("_rank", F.try_element_at(offset_map, F.col("_pid")) + F.col("_local"))
+            .drop("_pid", "_local"))
+
+
+def _assign(df: DataFrame, n: int, seed: int, salt: str, changed, needs_rank: bool = False) -> DataFrame:
     """Apply ``changed(rank_col) -> {column: Column}`` to exactly min(n, rows) occurrences.
 
     ``rank_col`` numbers the chosen occurrences from 0 in hash order.
     """
     cols = df.columns
+    if n <= 0:
+        return df
+    spark: SparkSession = df.sparkSession
     hashed = df.withColumn("_h", row_hash(df, seed, salt))
-    t, below, at = _boundary(hashed, n)
+    t = nth_smallest(hashed, n)
     if t is None:
         return df
+    stats = hashed.agg(F.count_if(F.col("_h") < t).alias("below"), F.count_if(F.col("_h") == t).alias("at")).first()
+    below, at = int(stats["below"]), int(stats["at"])
     take_at = min(n - below, at)
-    spark: SparkSession = df.sparkSession
 
-    # Chosen rows strictly below the boundary: exactly `below` of them (at most n), ranked by hash.
+    def apply(frame: DataFrame, upd: dict, when: Column | None = None) -> DataFrame:
+        out = []
+        for c in cols:
+            if c in upd:
+                out.append((F.when(when, upd[c]).otherwise(F.col(f"`{c}`")) if when is not None else upd[c]).alias(c))
+            else:
+                out.append(F.col(f"`{c}`"))
+        return frame.select(*out)
+
     chosen = hashed.filter(F.col("_h") < t)
-    ranked = chosen.withColumn("_rank", F.row_number().over(Window.orderBy("_h", *cols)) - 1)
-    upd = changed(F.col("_rank"))
-    below_out = ranked.select(*[upd[c].alias(c) if c in upd else F.col(f"`{c}`") for c in cols])
+    if needs_rank:
+        chosen = ranked(chosen, ["_h", *cols], below, spark)
+    else:
+        chosen = chosen.withColumn("_rank", F.lit(None).cast("bigint"))
+    below_out = apply(chosen, changed(F.col("_rank")))
     rest = hashed.filter(F.col("_h") > t).select(*[F.col(f"`{c}`") for c in cols])
 
     # Boundary copies: identical rows, regenerated in parallel from one representative.
     rep = hashed.filter(F.col("_h") == t).limit(1).first()
     gen = spark.range(at).select(*[F.lit(rep[c]).cast(df.schema[c].dataType).alias(c) for c in cols],
                                  (F.col("id") + F.lit(below)).alias("_rank"), F.col("id").alias("_i"))
-    upd_at = changed(F.col("_rank"))
-    at_out = gen.select(*[F.when(F.col("_i") < take_at, upd_at[c]).otherwise(F.col(f"`{c}`")).alias(c)
-                          if c in upd_at else F.col(f"`{c}`") for c in cols])
+    at_out = apply(gen, changed(F.col("_rank")), F.col("_i") < F.lit(take_at))
     return rest.unionByName(below_out).unionByName(at_out)
 
 
@@ -77,47 +144,42 @@ def inject_malformed(df: DataFrame, column: str, values: Sequence[str], n: int,
     """Overwrite ``column`` in min(n, rows) occurrences with ``values`` taken in turn (i mod len)."""
     arr = F.array(*[F.lit(v) for v in values])
     return _assign(df, n, seed, f"malformed:{column}",
-                   lambda rank: {column: F.element_at(arr, (F.pmod(rank, F.lit(len(values))) + 1).cast("int"))})
+                   lambda rank: {column: F.element_at(arr, (F.pmod(rank, F.lit(len(values))) + 1).cast("int"))},
+                   needs_rank=True)
 
 
 class KeyChoice:
-    """The k keys of 1..n with the smallest (hash, key): a membership test and a rank."""
+    """The k keys of 1..n with the smallest (hash, key): a membership test and ranks."""
 
-    def __init__(self, seed: int, salt: str, bound: tuple[int, int] | None, ranks: DataFrame | None):
+    def __init__(self, seed: int, salt: str, bound: tuple[int, int] | None, ranks: DataFrame | None = None):
         self.seed, self.salt, self.bound, self.ranks = seed, salt, bound, ranks
 
-    def _h(self, key: Column) -> Column:
+    def hash_of(self, key: Column) -> Column:
         return F.xxhash64(F.lit(int(self.seed)), F.lit(self.salt), key).bitwiseAND(F.lit(_MASK))
 
     def __call__(self, key: Column) -> Column:
         if self.bound is None:
             return F.lit(False)
         t_h, t_k = self.bound
-        h = self._h(key)
+        h = self.hash_of(key)
         return (h < F.lit(t_h)) | ((h == F.lit(t_h)) & (key <= F.lit(t_k)))
 
-    def rank(self, key: Column) -> Column:
-        """Rank (from 0, in hash order) of a chosen key, NULL for other keys."""
-        if self.bound is None:
-            return F.lit(None).cast("int")
-        rank_map = F.map_from_entries(F.array(*[F.struct(F.lit(k), F.lit(r)) for k, r in self.ranks]))
-        return F.when(self(key), F.try_element_at(rank_map, key))
-
 
-def chosen_keys(spark: SparkSession, n: int, seed: int, salt: str, k: int, ranked: bool = False) -> KeyChoice:
-    """Choose exactly min(k, n) of the keys 1..n by seeded hash, using only the key range.
+def chosen_keys(spark: SparkSession, n: int, seed: int, salt: str, k: int, ranked_keys: bool = False) -> KeyChoice:
+    """Choose exactly min(k, n) of the keys 1..n by seeded hash, working on the key range only.
 
-    ``ranked`` also fetches the chosen keys' order, which is k (key, rank) pairs; it is
-    meant for the small defect counts of load-test data.
+    With ``ranked_keys`` the choice also carries ``ranks``, a frame of (key, _rank) in hash order.
     """
+    choice = KeyChoice(seed, salt, None)
     if k <= 0 or n <= 0:
-        return KeyChoice(seed, salt, None, None)
-    choice = KeyChoice(seed, salt, None, None)
-    keys = spark.range(1, n + 1).select(F.col("id").alias("k"))
-    keys = keys.select("k", choice._h(F.col("k")).alias("h"))
-    top = keys.orderBy("h", "k").limit(k)
-    last = top.orderBy(F.col("h").desc(), F.col("k").desc()).first()
-    ranks = None
-    if ranked:
-        ranks = [(int(r["k"]), i) for i, r in enumerate(top.orderBy("h", "k").collect())]
-    return KeyChoice(seed, salt, (int(last["h"]), int(last["k"])), ranks)
+        return choice
+    keys = spark.range(1, n + 1).select(F.col("id").alias("k"), choice.hash_of(F.col("id")).alias("_h"))
+    t = nth_smallest(keys, min(k, n))
+    below = keys.filter(F.col("_h") < t).count()
+    last_key = (keys.filter(F.col("_h") == t).select("k").orderBy("k").limit(min(k, n) - below)
+                .agg(F.max("k").alias("k")).first()["k"])
+    choice = KeyChoice(seed, salt, (t, int(last_key)))
+    if ranked_keys:
+        members = keys.filter(choice(F.col("k")))
+        choice.ranks = ranked(members, ["_h", "k"], min(k, n), spark).select("k", "_rank")
+    return choice

@@ -106,3 +106,19 @@ def test_distinct_estimate_within_five_percent(spark, sf001):
         exact = df.select(k).distinct().count()
         assert abs(r["approx_distinct_keys"] - exact) <= 0.05 * exact
         assert r["n_rows"] == df.count()
+
+
+def test_planting_paths_for_large_counts(spark, sf0001, monkeypatch):
+    """Small limits force the histogram search and multi-partition ranking paths."""
+    monkeypatch.setattr(inject, "TOP_K_LIMIT", 50)
+    monkeypatch.setattr(inject, "RANK_ROWS_PER_PARTITION", 40)
+    b = spark.read.parquet(f"{sf0001}/bookings.parquet")
+    hashed = b.withColumn("_h", inject.row_hash(b, 5, "x"))
+    values = sorted(r["_h"] for r in hashed.select("_h").collect())
+    for n in (1, 77, 300, len(values) + 10):
+        assert inject.nth_smallest(hashed, n) == values[min(n, len(values)) - 1]
+    bad = ["#a#", "#b#", "#c#", "#d#"]
+    out = inject.inject_malformed(b, "check_in", bad, 301, seed=9)
+    counts = Counter(r[0] for r in out.filter(F.col("check_in").isin(bad)).select("check_in").collect())
+    assert counts == Counter({"#a#": 76, "#b#": 75, "#c#": 75, "#d#": 75})
+    assert _multiset(out, "check_in") == _multiset(b, "check_in")
