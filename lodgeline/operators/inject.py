@@ -5,7 +5,7 @@ only on the input multiset and the seed, never on partitioning. Everything is
 distributed, whatever N is:
 
 * the boundary hash (the N-th smallest) is found by histogram refinement: one grouped
-  count over 65,536 hash buckets narrows the search to one bucket, whose rows are then
+  count over 4,096 hash buckets at a time narrows the search to one bucket, whose rows are then
   few enough for a top-k; no task ever holds more than a bounded number of candidates;
 * chosen rows are ranked, when a rank is needed, by range-partitioning them on the hash,
   numbering rows inside each sorted partition and adding per-partition offsets; the
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lodgeline.session import new_run_dir
 
 _MASK = 0x7FFFFFFFFFFFFFFF
-_BUCKET_BITS = 16
+_BUCKET_BITS = 12
 # Candidate rows a single top-k may keep per task; above it the histogram narrows first.
 TOP_K_LIMIT = 1_000_000
 # Chosen rows per range partition when ranking.
@@ -105,8 +105,12 @@ def _assign(df: DataFrame, n: int, seed: int, salt: str, changed, needs_rank: bo
     t = nth_smallest(hashed, n)
     if t is None:
         return df
-    stats = hashed.agg(F.count_if(F.col("_h") < t).alias("below"), F.count_if(F.col("_h") == t).alias("at")).first()
-    below, at = int(stats["below"]), int(stats["at"])
+    # One scan: rows below the boundary, copies on it, and one of those copies.
+    on_t = F.col("_h") == t
+    stats = hashed.agg(F.count_if(F.col("_h") < t).alias("below"), F.count_if(on_t).alias("at"),
+                       F.first(F.when(on_t, F.struct(*[F.col(f"`{c}`") for c in cols])), ignorenulls=True)
+                       .alias("rep")).first()
+    below, at, rep = int(stats["below"]), int(stats["at"]), stats["rep"]
     take_at = min(n - below, at)
 
     def apply(frame: DataFrame, upd: dict, when: Column | None = None) -> DataFrame:
@@ -127,7 +131,6 @@ def _assign(df: DataFrame, n: int, seed: int, salt: str, changed, needs_rank: bo
     rest = hashed.filter(F.col("_h") > t).select(*[F.col(f"`{c}`") for c in cols])
 
     # Boundary copies: identical rows, regenerated in parallel from one representative.
-    rep = hashed.filter(F.col("_h") == t).limit(1).first()
     gen = spark.range(at).select(*[F.lit(rep[c]).cast(df.schema[c].dataType).alias(c) for c in cols],
                                  (F.col("id") + F.lit(below)).alias("_rank"), F.col("id").alias("_i"))
     at_out = apply(gen, changed(F.col("_rank")), F.col("_i") < F.lit(take_at))
@@ -175,9 +178,14 @@ def chosen_keys(spark: SparkSession, n: int, seed: int, salt: str, k: int, ranke
         return choice
     keys = spark.range(1, n + 1).select(F.col("id").alias("k"), choice.hash_of(F.col("id")).alias("_h"))
     t = nth_smallest(keys, min(k, n))
-    below = keys.filter(F.col("_h") < t).count()
-    last_key = (keys.filter(F.col("_h") == t).select("k").orderBy("k").limit(min(k, n) - below)
-                .agg(F.max("k").alias("k")).first()["k"])
+    on_t = F.col("_h") == t
+    stats = keys.agg(F.count_if(F.col("_h") < t).alias("below"), F.count_if(on_t).alias("at"),
+                     F.min(F.when(on_t, F.col("k"))).alias("first")).first()
+    take = min(k, n) - int(stats["below"])
+    last_key = stats["first"]
+    if take > 1:
+        last_key = (keys.filter(on_t).select("k").orderBy("k").limit(take)
+                    .agg(F.max("k").alias("k")).first()["k"])
     choice = KeyChoice(seed, salt, (t, int(last_key)))
     if ranked_keys:
         members = keys.filter(choice(F.col("k")))
