@@ -1,7 +1,7 @@
 """The analytics star join and the reports that explain what it drops or multiplies.
 
 Join order is fixed: the fact (clean bookings) first, then the hotels dimension, then
-customers. Hotels are a bounded dimension and are broadcast after a row-count proof, so
+customers. Hotels are a bounded dimension and are broadcast after a proof of their size, so
 the fact is never shuffled for that join and the busiest hotel causes no skew. Customers
 grow with bookings and are joined by a sort-merge join; adaptive execution splits the
 partitions of very busy customers (``spark.sql.adaptive.skewJoin.enabled``).
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
+from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, bounded_broadcast
 from lodgeline.operators.rules import route_flags
 from lodgeline.tables import CUSTOMERS, HOTELS
 
@@ -35,14 +35,20 @@ def customer_dimension(customers_clean: DataFrame) -> DataFrame:
 
 
 def enrich_bookings(bookings_clean: DataFrame, customers_clean: DataFrame, hotels_clean: DataFrame,
-                    hotel_broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                    hotel_broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+                    extra_columns: tuple[str, ...] = (), broadcast_hotels: bool | None = None) -> DataFrame:
     """Inner equi-joins of clean bookings to clean hotels and clean customers, 16 columns.
 
     Repeated or versioned dimension rows multiply a booking; bookings whose customer or
     hotel has no clean row are dropped. ``extra_columns`` of the fact are kept in front.
+    ``broadcast_hotels`` passes a size decision already made (as a stream does once per
+    run); by default the hotels' size is measured here.
     """
-    hotels = bounded_broadcast(hotel_dimension(hotels_clean), hotel_broadcast_max_rows)
+    hotels = hotel_dimension(hotels_clean)
+    if broadcast_hotels is None:
+        hotels = bounded_broadcast(hotels, hotel_broadcast_max_bytes)
+    elif broadcast_hotels:
+        hotels = F.broadcast(hotels)
     joined = (bookings_clean
               .join(hotels, "hotel_id", "inner")
               .join(customer_dimension(customers_clean), "customer_id", "inner"))
@@ -59,10 +65,10 @@ def key_status(raw: DataFrame, spec) -> DataFrame:
 
 
 def orphan_bookings(bookings_clean: DataFrame, customers_raw: DataFrame, hotels_raw: DataFrame,
-                    hotel_broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                    hotel_broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Clean bookings whose customer or hotel has no clean row, with the reason for each side."""
     hotel_keys = bounded_broadcast(
-        key_status(hotels_raw, HOTELS).withColumnRenamed("status", "hotel_status"), hotel_broadcast_max_rows)
+        key_status(hotels_raw, HOTELS).withColumnRenamed("status", "hotel_status"), hotel_broadcast_max_bytes)
     customer_keys = key_status(customers_raw, CUSTOMERS).withColumnRenamed("status", "customer_status")
     joined = (bookings_clean.select("booking_id", "customer_id", "hotel_id")
               .join(hotel_keys, "hotel_id", "left")
@@ -75,7 +81,7 @@ def orphan_bookings(bookings_clean: DataFrame, customers_raw: DataFrame, hotels_
 
 
 def enriched_fanout(bookings_clean: DataFrame, customers_clean: DataFrame, hotels_clean: DataFrame,
-                    hotel_broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                    hotel_broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Booking triples that the star join emits more than once, with the three factors.
 
     Counts are pre-aggregated on each side before joining, so no row is multiplied out.
@@ -84,7 +90,7 @@ def enriched_fanout(bookings_clean: DataFrame, customers_clean: DataFrame, hotel
         F.count(F.lit(1)).alias("booking_rows"))
     customers = customers_clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_rows"))
     hotels = bounded_broadcast(
-        hotels_clean.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("hotel_rows")), hotel_broadcast_max_rows)
+        hotels_clean.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("hotel_rows")), hotel_broadcast_max_bytes)
     joined = triples.join(hotels, "hotel_id", "inner").join(customers, "customer_id", "inner")
     enriched = F.col("booking_rows") * F.col("customer_rows") * F.col("hotel_rows")
     return (joined.select("booking_id", "customer_id", "hotel_id", "booking_rows", "customer_rows", "hotel_rows",

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeline.functions.numbers import now_utc
-from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, has_at_most
+from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, fits_broadcast
 from lodgeline.operators.rules import route_flags
 from lodgeline.plans.cleaning import clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
@@ -63,7 +63,7 @@ class LandingTargets:
     enriched: str | None = None
     customers_clean: str | None = None
     hotels_clean: str | None = None
-    hotel_broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+    hotel_broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -133,9 +133,8 @@ def process_landing_batch(batch: DataFrame, batch_id: int, targets: LandingTarge
             customers = spark.read.schema(CUSTOMERS.clean_schema).parquet(targets.customers_clean)
             hotels = spark.read.schema(HOTELS.clean_schema).parquet(targets.hotels_clean)
             clean = clean_frame(rows, _with_file(BOOKINGS))
-            enriched = enrich_bookings(clean, customers, hotels,
-                                       hotel_broadcast_max_rows=targets.hotel_broadcast_max_rows if broadcast_hotels
-                                       else -1, extra_columns=("file_name",))
+            enriched = enrich_bookings(clean, customers, hotels, extra_columns=("file_name",),
+                                       broadcast_hotels=broadcast_hotels)
             write_parquet(enriched, batch_folder(targets.enriched, batch_id))
         ledger_rows = rows.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
                                                     F.count(F.lit(1)).alias("rows_loaded")).select(
@@ -165,7 +164,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, t
     broadcast_hotels = True
     if targets.enriched:
         hotels = spark.read.schema(HOTELS.clean_schema).parquet(targets.hotels_clean)
-        broadcast_hotels = has_at_most(hotels, targets.hotel_broadcast_max_rows)
+        broadcast_hotels = fits_broadcast(hotels, targets.hotel_broadcast_max_bytes)
     query = (landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, bid: process_landing_batch(df, bid, targets, broadcast_hotels))
              .option("checkpointLocation", checkpoint)
