@@ -271,7 +271,8 @@ def raw_copy_diff(spark: SparkSession, source_root: str) -> DataFrame:
 
 def declare_layers(spark: SparkSession, source_root: str) -> DataFrame:
     """Create the four layers and their ten typed tables; returns the catalog."""
-    return layers.declare_layers(spark, layers.Layout(new_run_dir(spark, "declare")))
+    schemas = {t: read_source(spark, source_root, t).schema for t in TABLE_ORDER}
+    return layers.declare_layers(spark, layers.Layout(new_run_dir(spark, "declare")), raw_schemas=schemas)
 
 
 def load_staging_layer(spark: SparkSession, source_root: str) -> DataFrame:

@@ -65,9 +65,13 @@ class DeclaredTable:
     not_null: tuple[str, ...] = ()
 
 
-def declared_tables(layout: Layout) -> list[DeclaredTable]:
-    """The ten tables of the four layers, in catalog order."""
-    out = [DeclaredTable("raw", t, SPECS[t].raw_schema, layout.raw(t)) for t in TABLE_ORDER]
+def declared_tables(layout: Layout, raw_schemas: Mapping[str, T.StructType] | None = None) -> list[DeclaredTable]:
+    """The ten tables of the four layers, in catalog order.
+
+    RAW tables take the sources' own columns and types when ``raw_schemas`` gives them.
+    """
+    raw_schemas = raw_schemas or {}
+    out = [DeclaredTable("raw", t, raw_schemas.get(t, SPECS[t].raw_schema), layout.raw(t)) for t in TABLE_ORDER]
     out += [DeclaredTable("staging", t, SPECS[t].clean_schema, layout.staging(t), SPECS[t].not_null)
             for t in TABLE_ORDER]
     out += [DeclaredTable("quarantine", SPECS[t].error_table, SPECS[t].error_schema, layout.quarantine(t))
@@ -81,7 +85,8 @@ def _ddl(schema: T.StructType, not_null: tuple[str, ...]) -> str:
                      for f in schema.fields)
 
 
-def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "") -> DataFrame:
+def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "",
+                   raw_schemas: Mapping[str, T.StructType] | None = None) -> DataFrame:
     """Create the layer databases if absent and (re)create their ten tables empty.
 
     Returns the resulting catalog: (layer, table_name, position, column_name, data_type,
@@ -91,9 +96,12 @@ def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "
     rows = []
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}`")
-    for dt_ in declared_tables(layout):
+    tables = declared_tables(layout, raw_schemas)
+    # Empty each location first (the ten writes run side by side), then bind the tables.
+    run_concurrently([lambda d=d: write_parquet(spark.createDataFrame([], d.schema), d.location) for d in tables],
+                     max_workers=10)
+    for dt_ in tables:
         name = f"`{database_prefix}{dt_.layer}`.`{dt_.table_name}`"
-        write_parquet(spark.createDataFrame([], dt_.schema), dt_.location)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({_ddl(dt_.schema, dt_.not_null)}) USING parquet LOCATION '{dt_.location}'")
         for pos, col in enumerate(spark.catalog.listColumns(f"{database_prefix}{dt_.layer}.{dt_.table_name}"), 1):
