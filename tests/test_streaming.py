@@ -70,3 +70,27 @@ def test_stream_outputs_do_not_depend_on_batching(spark, scratch, sf0001):
     metrics, clean, reasons = results[0]
     assert clean == 4 and reasons == ["invalid_status"] * 4 + ["null_price"] * 4
     assert all(m[2:] == (4, 1, 1, 1, 1) for m in metrics)
+
+
+def test_crash_after_writes_before_commit_loads_each_file_once(spark, scratch, monkeypatch):
+    land, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    for i in range(3):
+        write_landing_file(spark, land, f"f{i}.parquet", T0 + dt.timedelta(hours=i), [booking(10 * i), booking(10 * i)])
+    real = landing.process_landing_batch
+    crashed = []
+
+    def crash_once(batch, batch_id, targets, broadcast_hotels=True):
+        real(batch, batch_id, targets, broadcast_hotels)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated loss of the application after the batch was written")
+
+    monkeypatch.setattr(landing, "process_landing_batch", crash_once)
+    args = (land, f"{run}/raw", f"{run}/ckpt", f"{run}/ledger")
+    try:
+        landing.load_incremental(spark, None, *args, max_files_per_trigger=1)
+    except Exception:
+        pass
+    assert crashed == [1]
+    out = landing.load_incremental(spark.newSession(), None, *args, max_files_per_trigger=1)
+    assert counts_by_file(out) == {"f0.parquet": 2, "f1.parquet": 2, "f2.parquet": 2}
