@@ -1,8 +1,9 @@
 """The whole migration in one Spark application, and the run bookkeeping around it.
 
-Order: gate and ingest RAW, clean the three tables into job outputs, load staging and
-quarantine, publish the analytics star join, reconcile counts read back from the written
-layers. Every sink is replaced, never appended, so a rerun or a restart after an
+Order: gate and ingest RAW, clean the three tables straight into the staging and
+quarantine locations, load (verify and count) those tables, publish the analytics star
+join, reconcile counts read back from the written layers. Writing in place avoids a
+second copy of the clean data; a corrupt file found by the load step is still skipped. Every sink is replaced, never appended, so a rerun or a restart after an
 interruption ends with exactly the contents of a single run. Blocking gates run before
 any write of the layers they protect.
 """
@@ -23,8 +24,8 @@ from lodgeline.operators.profile import union_table_counts
 from lodgeline.plans import cleaning, reconcile
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.sources.files import write_parquet
-from lodgeline.sources.layers import (Layout, declared_tables, ingest_raw, load_staging_layer, publish_table,
-                                      run_concurrently)
+from lodgeline.sources.layers import (Layout, declared_tables, ingest_raw, publish_table, run_concurrently,
+                                      settle_written_tables)
 from lodgeline.tables import SPECS, TABLE_ORDER
 
 STEPS = ("ingest_raw", "hotels_clean", "customers_clean", "bookings_clean", "load_staging_layer",
@@ -93,7 +94,7 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
 
     # The three tables are independent: their cleaning jobs run side by side.
     results = run_concurrently([lambda t=t: cleaning.run_cleaning_job(
-        spark, SPECS[t], spark.read.parquet(layout.raw(t)), layout.job_clean(t), layout.job_errors(t), run_ts)
+        spark, SPECS[t], spark.read.parquet(layout.raw(t)), layout.staging(t), layout.quarantine(t), run_ts)
         for t in TABLE_ORDER])
     for t, res in zip(TABLE_ORDER, results):
         run.cleaning[t] = res
@@ -101,7 +102,8 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
     if stop_after == "cleaning":
         return run
 
-    loaded = _timed(run, "load_staging_layer", lambda: load_staging_layer(spark, layout))
+    # The cleaning jobs wrote into the table locations; loading verifies and counts them.
+    loaded = _timed(run, "load_staging_layer", lambda: settle_written_tables(spark, layout))
     write_parquet(loaded, layout.meta("load_staging_layer"))
 
     def _publish():

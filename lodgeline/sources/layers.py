@@ -197,6 +197,47 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
     return spark.createDataFrame(rows, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
 
 
+def settle_written_tables(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Load step for cleaning outputs written in place into the staging and quarantine tables.
+
+    When the cleaning jobs write straight into the table locations, loading needs no copy:
+    one distributed footer probe over the six locations counts the rows of every readable
+    file and finds unreadable ones. Only a location that holds a corrupt file is rebuilt
+    from its readable files (through a sibling folder, never reading and writing one path
+    at once). Returns (layer, table_name, rows_loaded, files_skipped).
+    """
+    from lodgeline.sources.audit import folder_of, probe_files
+
+    targets = []
+    for t in TABLE_ORDER:
+        targets.append(("staging", t, layout.staging(t), SPECS[t].clean_schema))
+        targets.append(("quarantine", SPECS[t].error_table, layout.quarantine(t), SPECS[t].error_schema))
+    locations = [loc for _, _, loc, _ in targets]
+    rows_by, bad_by, corrupt_by = {}, {}, {}
+    probe = probe_files(spark, locations).groupBy("file_path", "status").agg(F.sum("rows").alias("rows"))
+    for r in probe.collect():
+        loc = folder_of(r["file_path"], locations)
+        if r["status"] == "ok":
+            rows_by[loc] = rows_by.get(loc, 0) + int(r["rows"])
+        else:
+            bad_by[loc] = bad_by.get(loc, 0) + 1
+            if r["status"] == "corrupt":
+                corrupt_by[loc] = True
+
+    def repair(loc: str, schema) -> int:
+        side = f"{loc}.readable-{unique_suffix()[1:]}"
+        write_parquet(load_tolerant(spark, loc, schema), side)
+        obs = Observation("repair" + unique_suffix())
+        write_parquet(spark.read.schema(schema).parquet(side).observe(obs, F.count(F.lit(1)).alias("n")), loc)
+        return int(obs.get.get("n", 0))
+
+    out = []
+    for layer, name, loc, schema in targets:
+        n = repair(loc, schema) if corrupt_by.get(loc) else rows_by.get(loc, 0)
+        out.append((layer, name, n, bad_by.get(loc, 0)))
+    return spark.createDataFrame(out, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
+
+
 def run_concurrently(tasks, max_workers: int = 6) -> list:
     """Run independent Spark actions from driver threads so their jobs share the cluster.
 
