@@ -128,8 +128,9 @@ def bad_stay_dates(bookings: DataFrame) -> DataFrame:
     return clean.select("*", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketch: well inside a 5% error budget.
-DISTINCT_ESTIMATE_RSD = 0.01
+# Relative standard deviation asked of the HyperLogLog++ sketch (4,096 registers): a 5% error
+# budget is about three standard deviations, and small tables are counted almost exactly.
+DISTINCT_ESTIMATE_RSD = 0.02
 
 
 def distinct_key_estimate(frames: Mapping[str, tuple[DataFrame, str]], rsd: float = DISTINCT_ESTIMATE_RSD) -> DataFrame:
