@@ -95,7 +95,8 @@ def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "
     """
     rows = []
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}` "
+                  f"LOCATION '{layout.root}/_catalog/{database_prefix}{layer}.db'")
     tables = declared_tables(layout, raw_schemas)
     # Empty each location first (the ten writes run side by side), then bind the tables.
     run_concurrently([lambda d=d: write_parquet(spark.createDataFrame([], d.schema), d.location) for d in tables],
