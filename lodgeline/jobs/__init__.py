@@ -413,3 +413,9 @@ def currency_variants(spark: SparkSession, source_root: str) -> DataFrame:
 def email_anomalies(spark: SparkSession, source_root: str) -> DataFrame:
     """Customer emails that pass the rules but are empty, padded, upper-cased or lack an @."""
     return audits.email_anomalies(read_source(spark, source_root, "customers"))
+
+
+def booking_revisions(spark: SparkSession, source_root: str) -> DataFrame:
+    """Bookings sent in several versions across the source and the landed files, with what changed."""
+    return audits.booking_revisions(read_source(spark, source_root, "bookings"),
+                                    read_source(spark, source_root, "booking_landings"))

@@ -249,3 +249,32 @@ def email_anomalies(customers: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("anomaly"), F.col(k).cast("bigint").alias("n_rows")) for k in checks])),
         F.col("_rows").cast("bigint").alias("row_count"))
+
+
+# Booking columns whose revisions are tracked; the key is booking_id.
+REVISED_COLUMNS = ("customer_id", "hotel_id", "check_in", "check_out", "price", "currency", "booking_status")
+
+
+def booking_revisions(bookings: DataFrame, landings: DataFrame) -> DataFrame:
+    """Bookings sent in more than one version across the source and the landed files.
+
+    One row per booking_id whose rows (source rows and landed rows together) differ in some
+    column: n_rows, n_versions (distinct whole rows) and changed_columns, the columns that
+    hold more than one value (NULL counts as a value; NaN is a value). A column changes
+    exactly when its min and max differ or it is NULL in some rows only, so per key the
+    state is constant-size and a very frequent key never gathers its values in one place.
+    """
+    cols = ["booking_id", *REVISED_COLUMNS]
+    rows = bookings.select(*cols).unionByName(landings.select(*cols))
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
+    for c in REVISED_COLUMNS:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_cnt_{c}")]
+    per_key = versions.groupBy("booking_id").agg(*aggs)
+    changed = F.filter(F.array(*[
+        F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}"))
+               | ((F.col(f"_cnt_{c}") > 0) & (F.col(f"_cnt_{c}") < F.col("n_versions"))), F.lit(c))
+        for c in REVISED_COLUMNS]), lambda x: x.isNotNull())
+    return (per_key.filter(F.col("n_versions") > 1)
+            .select(F.col("booking_id").cast("bigint"), F.col("n_rows").cast("bigint"),
+                    F.col("n_versions").cast("bigint"), changed.alias("changed_columns")))
