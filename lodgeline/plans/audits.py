@@ -11,6 +11,7 @@ from lodgeline.functions.dates import is_unparseable_date, parse_date, stay_days
 from lodgeline.functions.labels import status_label
 from lodgeline.functions.numbers import ratio_or_null
 from lodgeline.operators import multiset
+from lodgeline.operators.joins import bounded_broadcast
 from lodgeline.operators.profile import null_profile
 from lodgeline.operators.rules import keep_valid_condition, route_flags
 from lodgeline.plans.cleaning import routing_counts, unrouted_frame
@@ -180,7 +181,8 @@ def repeated_landing_files(landings: DataFrame) -> DataFrame:
                           (F.floor((F.unix_micros("landed_at") - F.unix_micros(F.col("orig.landed_at"))) / 1_000_000))
                           .cast("bigint").alias("delay_seconds")))
     # Exact check: rows of each copy count +1 and rows of its original -1 per candidate pair.
-    pairs = candidates.select("file_name", "copy_of")
+    # One row per candidate copy: broadcast when measured small, so landing rows are not shuffled.
+    pairs = bounded_broadcast(candidates.select("file_name", "copy_of"))
     as_copy = landings.join(pairs, "file_name").select("file_name", "copy_of", *cols, F.lit(1).alias("_s"))
     as_orig = (landings.withColumnRenamed("file_name", "copy_of").join(pairs, "copy_of")
                .select("file_name", "copy_of", *cols, F.lit(-1).alias("_s")))
