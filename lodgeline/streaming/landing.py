@@ -33,6 +33,7 @@ from lodgeline.operators.rules import route_flags
 from lodgeline.plans.cleaning import clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.sources.files import path_exists, write_parquet
+from lodgeline.sources.layers import run_concurrently
 from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS
 
 LANDING_SCHEMA = T.StructType(
@@ -120,26 +121,30 @@ def process_landing_batch(batch: DataFrame, batch_id: int, targets: LandingTarge
     rows = first_arrivals(batch, ledger).persist()
     try:
         raw_cols = [F.col("file_name")] + [F.col(f.name) for f in BOOKINGS.raw_schema.fields]
+        outputs = []
         if targets.raw:
-            write_parquet(rows.select(*raw_cols), batch_folder(targets.raw, batch_id))
+            outputs.append((rows.select(*raw_cols), targets.raw))
         if targets.clean:
-            write_parquet(clean_frame(rows, _with_file(BOOKINGS)), batch_folder(targets.clean, batch_id))
+            outputs.append((clean_frame(rows, _with_file(BOOKINGS)), targets.clean))
         if targets.errors:
-            write_parquet(error_frame(rows.select(*raw_cols), _with_file(BOOKINGS, errors=True), run_ts),
-                          batch_folder(targets.errors, batch_id))
+            outputs.append((error_frame(rows.select(*raw_cols), _with_file(BOOKINGS, errors=True), run_ts),
+                            targets.errors))
         if targets.metrics:
-            write_parquet(split_counts_per_file(rows), batch_folder(targets.metrics, batch_id))
+            outputs.append((split_counts_per_file(rows), targets.metrics))
         if targets.enriched:
             customers = spark.read.schema(CUSTOMERS.clean_schema).parquet(targets.customers_clean)
             hotels = spark.read.schema(HOTELS.clean_schema).parquet(targets.hotels_clean)
-            clean = clean_frame(rows, _with_file(BOOKINGS))
-            enriched = enrich_bookings(clean, customers, hotels, extra_columns=("file_name",),
-                                       broadcast_hotels=broadcast_hotels)
-            write_parquet(enriched, batch_folder(targets.enriched, batch_id))
+            outputs.append((enrich_bookings(clean_frame(rows, _with_file(BOOKINGS)), customers, hotels,
+                                            extra_columns=("file_name",), broadcast_hotels=broadcast_hotels),
+                            targets.enriched))
+        # The targets are independent and read the same cached rows: write them side by side.
+        run_concurrently([lambda df=df, root=root: write_parquet(df, batch_folder(root, batch_id))
+                          for df, root in outputs])
         ledger_rows = rows.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
                                                     F.count(F.lit(1)).alias("rows_loaded")).select(
             "file_name", "landed_at", F.col("rows_loaded").cast("bigint"), F.lit("LOADED").alias("status"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
+        # The ledger entry goes last: a batch is only recorded once all its outputs exist.
         write_parquet(ledger_rows, batch_folder(targets.ledger, batch_id))
     finally:
         rows.unpersist()
@@ -165,13 +170,19 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, t
     if targets.enriched:
         hotels = spark.read.schema(HOTELS.clean_schema).parquet(targets.hotels_clean)
         broadcast_hotels = fits_broadcast(hotels, targets.hotel_broadcast_max_bytes)
+    batches = []
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        process_landing_batch(df, batch_id, targets, broadcast_hotels)
+        batches.append(batch_id)
+
     query = (landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, bid: process_landing_batch(df, bid, targets, broadcast_hotels))
+             .foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return len(query.recentProgress)
+    return len(batches)
 
 
 def load_incremental(spark: SparkSession, base: DataFrame | None, landing_dir: str, raw_root: str, checkpoint: str,
