@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, bounded_broadcast
+from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, bounded_broadcast, spread_if_narrow
 from lodgeline.operators.rules import route_flags
 from lodgeline.tables import CUSTOMERS, HOTELS
 
@@ -49,7 +49,7 @@ def enrich_bookings(bookings_clean: DataFrame, customers_clean: DataFrame, hotel
         hotels = bounded_broadcast(hotels, hotel_broadcast_max_bytes)
     elif broadcast_hotels:
         hotels = F.broadcast(hotels)
-    joined = (bookings_clean
+    joined = (spread_if_narrow(bookings_clean)
               .join(hotels, "hotel_id", "inner")
               .join(customer_dimension(customers_clean), "customer_id", "inner"))
     return joined.select(*extra_columns, *ENRICHED_COLUMNS)
