@@ -29,17 +29,22 @@ def read_source(spark: SparkSession, source_root: str, table: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when data can be opened at ``path`` (a file or folder, even with zero rows)."""
+    """True when something exists at ``path`` (a file or folder, even one with zero rows).
+
+    Only a missing path is False; a folder without data files exists, and a location whose
+    files cannot be decoded exists too (reading it then fails loudly).
+    """
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return False
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            # An existing but empty folder: the location exists, it just holds no files.
-            return True
-        raise
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        return True
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -136,3 +136,10 @@ def test_missing_required_column_stops_the_cleaning_job(spark, sf0001, scratch):
         run_cleaning_job(spark, HOTELS, hotels, os.path.join(scratch, "c"), os.path.join(scratch, "e"))
     assert err.value.missing == ["city"]
     assert not path_exists(spark, os.path.join(scratch, "c")) and not path_exists(spark, os.path.join(scratch, "e"))
+
+
+def test_path_exists_for_undecodable_file(spark, scratch):
+    path = os.path.join(scratch, "junk.parquet")
+    with open(path, "wb") as fh:
+        fh.write(b"not a table")  # made-up damaged file for the test
+    assert path_exists(spark, path)
