@@ -19,14 +19,6 @@ from lodgeline.functions.numbers import cast_int
 from lodgeline.operators.rules import MODE_ALL, MODE_FIRST, Rule, reject_null, reject_sentinel, reject_unparseable
 
 
-def _schema(ddl: str) -> T.StructType:
-    fields = []
-    for part in ddl.split(","):
-        name, typ = part.split()
-        fields.append(T.StructField(name, _TYPES[typ], True))
-    return T.StructType(fields)
-
-
 _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
@@ -36,6 +28,13 @@ _TYPES = {
     "timestamp": T.TimestampType(),
 }
 
+
+def _schema(ddl: str) -> T.StructType:
+    """A nullable StructType from ``"name type, name type, ..."``."""
+    return T.StructType([T.StructField(name, _TYPES[typ], True)
+                         for name, typ in (part.split() for part in ddl.split(","))])
+
+
 ERROR_COLUMNS = "error_reason string, error_timestamp timestamp"
 
 
