@@ -73,6 +73,11 @@ def nth_smallest(hashed: DataFrame, n: int, col: str = "_h") -> int | None:
 def ranked(rows: DataFrame, order: Sequence[str], n_rows: int, spark: SparkSession) -> DataFrame:
     """``rows`` with ``_rank``: 0-based position in ``order``, computed without a global window."""
     parts = max(1, -(-n_rows // RANK_ROWS_PER_PARTITION))
+    # Identical rows share every ordering value; a per-row tiebreaker spreads a large group of
+    # copies over several range partitions. Which copy gets which rank cannot change the
+    # result, and the numbering is frozen by writing it before use.
+    order = [*order, "_tie"]
+    rows = rows.withColumn("_tie", F.monotonically_increasing_id())
     numbered = (rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
@@ -87,9 +92,9 @@ def ranked(rows: DataFrame, order: Sequence[str], n_rows: int, spark: SparkSessi
         running += c
     offset_map = F.create_map(*[x for pid, off in offsets for x in (F.lit(pid), F.lit(off))]) if offsets else None
     if offset_map is None:
-        return fixed.withColumn("_rank", F.lit(None).cast("bigint")).drop("_pid", "_local")
+        return fixed.withColumn("_rank", F.lit(None).cast("bigint")).drop("_pid", "_local", "_tie")
     return (fixed.withColumn("_rank", F.try_element_at(offset_map, F.col("_pid")) + F.col("_local"))
-            .drop("_pid", "_local"))
+            .drop("_pid", "_local", "_tie"))
 
 
 def _assign(df: DataFrame, n: int, seed: int, salt: str, changed, needs_rank: bool = False) -> DataFrame:

@@ -122,3 +122,13 @@ def test_planting_paths_for_large_counts(spark, sf0001, monkeypatch):
     counts = Counter(r[0] for r in out.filter(F.col("check_in").isin(bad)).select("check_in").collect())
     assert counts == Counter({"#a#": 76, "#b#": 75, "#c#": 75, "#d#": 75})
     assert _multiset(out, "check_in") == _multiset(b, "check_in")
+
+
+def test_ranking_spreads_a_large_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(inject, "RANK_ROWS_PER_PARTITION", 100)
+    df = spark.createDataFrame([(1, "same")] * 600 + [(i, "other") for i in range(2, 50)], "k bigint, s string")
+    ranked = inject.ranked(df, ["k", "s"], df.count(), spark)
+    ranks = sorted(r["_rank"] for r in ranked.collect())
+    assert ranks == list(range(df.count()))
+    out = inject.inject_malformed(df, "s", ["#x#", "#y#"], 500, seed=4)
+    assert out.filter(F.col("s").isin("#x#", "#y#")).count() == 500 and out.count() == df.count()
