@@ -50,5 +50,10 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     write in a few tasks. Inputs already split into many partitions, as any large table is,
     are left untouched, so this never adds a shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(target) if current < target else df
