@@ -419,3 +419,20 @@ def booking_revisions(spark: SparkSession, source_root: str) -> DataFrame:
     """Bookings sent in several versions across the source and the landed files, with what changed."""
     return audits.booking_revisions(read_source(spark, source_root, "bookings"),
                                     read_source(spark, source_root, "booking_landings"))
+
+
+def synth_dimensions(spark: SparkSession, source_root: str) -> DataFrame:
+    """Both synthetic dimensions in one frame: hotels and customers by name, tagged by table.
+
+    Columns of the other table are NULL on each row; sizes follow the two source tables.
+    """
+    hotels = synth_hotels(spark, source_root).withColumn("table_name", F.lit("hotels"))
+    customers = synth_customers(spark, source_root).withColumn("table_name", F.lit("customers"))
+    return hotels.unionByName(customers, allowMissingColumns=True).select(
+        "table_name", "hotel_id", "customer_id", "name", "city", "country_code", "star_rating", "email",
+        "signup_date")
+
+
+def synth_facts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Synthetic bookings over synthetic dimensions, as many as the bookings source."""
+    return synth_bookings(spark, source_root)

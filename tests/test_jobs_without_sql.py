@@ -57,3 +57,16 @@ def test_gate_source_exists_and_gate_log(spark, sf001, scratch):
     ratio = {r["table_name"]: r["passed"] for r in jobs.gate_row_ratio(spark, sf001).collect()}
     assert {r["table_name"]: r["passed"] for r in log if r["gate"] == "QG3-ratio"} == ratio
     assert all(r["status"] == ("PASSED" if r["passed"] else "FAILED") and r["message"] for r in log)
+
+
+def test_synthetic_dimension_and_fact_jobs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    dims = jobs.synth_dimensions(spark, sf001)
+    counts = {r["table_name"]: r["count"] for r in dims.groupBy("table_name").count().collect()}
+    src = {t: spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).count() for t in ("hotels", "customers")}
+    assert counts == src
+    assert dims.filter((F.col("table_name") == "hotels") & F.col("hotel_id").isNull()).count() == 0
+    facts = jobs.synth_facts(spark, sf001)
+    assert facts.count() == spark.read.parquet(os.path.join(sf001, "bookings.parquet")).count()
+    assert facts.filter(F.col("booking_status") == 4).count() == 20
