@@ -5,7 +5,7 @@ WITH f AS (
   FROM booking_landings GROUP BY file_name
 )
 SELECT file_name, CAST(day_ts AS DATE) AS folder_day, landed_at, CAST(n_rows AS BIGINT) AS n_rows,
-       (epoch_us(landed_at) - epoch_us(day_ts)) / 3600000000.0 AS delay_hours,
-       coalesce((epoch_us(landed_at) - epoch_us(day_ts)) / 3600000000.0 > 48.0, false) AS late,
+       CAST(epoch_us(landed_at) - epoch_us(day_ts) AS DOUBLE) / CAST(3600000000 AS DOUBLE) AS delay_hours,
+       coalesce(CAST(epoch_us(landed_at) - epoch_us(day_ts) AS DOUBLE) / CAST(3600000000 AS DOUBLE) > 48.0, false) AS late,
        starts_with(regexp_extract(file_name, '([^/]*)$', 1), 'upload-') AS re_upload
 FROM f
