@@ -1,6 +1,6 @@
 -- Per landing file: folder day, first arrival, delay in hours, late and re-upload flags.
 WITH f AS (
-  SELECT file_name, min(landed_at) AS landed_at, count(*) AS n_rows,
+  SELECT file_name, timezone('UTC', min(landed_at)) AS landed_at, count(*) AS n_rows,
          try_strptime(regexp_extract(file_name, 'dt=(\d{4}-\d{2}-\d{2})', 1), '%Y-%m-%d') AS day_ts
   FROM booking_landings GROUP BY file_name
 )
