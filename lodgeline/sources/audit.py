@@ -21,6 +21,9 @@ def _fs_and_path(path: str):
     parsed = urlparse(path)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
+    if parsed.scheme in ("s3a", "s3n"):
+        # Hadoop's S3 connectors name the same object store that Arrow calls s3.
+        path = "s3" + path[len(parsed.scheme):]
     return pafs.FileSystem.from_uri(path)
 
 
@@ -76,7 +79,8 @@ def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bo
                         if parsed.scheme in ("", "file"):
                             fs, local = pafs.LocalFileSystem(), (parsed.path if parsed.scheme else p)
                         else:
-                            fs, local = pafs.FileSystem.from_uri(p)
+                            uri = "s3" + p[len(parsed.scheme):] if parsed.scheme in ("s3a", "s3n") else p
+                            fs, local = pafs.FileSystem.from_uri(uri)
                         with fs.open_input_file(local) as fh:
                             rows = int(pq.ParquetFile(fh).metadata.num_rows)
                     except Exception:
