@@ -28,16 +28,18 @@ def _fs_and_path(path: str):
 
 
 def list_files(path: str) -> list[tuple[str, int]]:
-    """(path, size) of every file under ``path``, hidden ones included."""
+    """(path, size) of every file under ``path``, hidden ones included, in ``path``'s own scheme."""
     import pyarrow.fs as pafs
 
     fs, root = _fs_and_path(path)
+    scheme = urlparse(path).scheme
+    prefix = f"{scheme}://" if scheme not in ("", "file") else ""
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.NotFound:
         return []
     if info.type == pafs.FileType.File:
-        return [(root, info.size)]
-    return [(i.path, i.size) for i in fs.get_file_info(pafs.FileSelector(root, recursive=True))
+        return [(prefix + root, info.size)]
+    return [(prefix + i.path, i.size) for i in fs.get_file_info(pafs.FileSelector(root, recursive=True))
             if i.type == pafs.FileType.File]
 
 
