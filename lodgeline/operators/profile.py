@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,7 +35,7 @@ def row_count(df: DataFrame) -> int:
     return df.count()
 
 
-def union_table_counts(counts: Mapping[tuple[str, str], DataFrame], spark: SparkSession) -> DataFrame:
+def union_table_counts(counts: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """Stack ``(layer, tbl, rows)`` for many tables as one plan; empty tables give 0.
 
     Each input contributes a one-row global count, so the whole result is a union of

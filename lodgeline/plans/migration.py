@@ -58,7 +58,7 @@ def layer_counts_frame(spark: SparkSession, layout: Layout) -> DataFrame:
     """(layer, tbl, rows) for the ten layer tables, from the written files in one job."""
     frames = {(d.layer, d.table_name): spark.read.schema(d.schema).parquet(d.location)
               for d in declared_tables(layout)}
-    return union_table_counts(frames, spark)
+    return union_table_counts(frames)
 
 
 def split_counts_from_layers(counts: DataFrame) -> DataFrame:
