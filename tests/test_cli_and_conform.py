@@ -1,0 +1,28 @@
+"""The command line and by-name conforming of frames."""
+
+from pyspark.sql import functions as F
+
+from lodgeline.__main__ import available, main
+from lodgeline.sources.files import conform
+from lodgeline.tables import HOTELS
+
+
+def test_cli_lists_and_runs(spark, sf0001, capsys):
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "bookings_enriched" in listed and "reject_null" in listed
+    assert {"migrate_end_to_end", "parse_date", "routing_summary"} <= set(available())
+    assert main(["routing_summary", sf0001, "--rows", "3"]) == 0
+    assert "input_rows" in capsys.readouterr().out
+
+
+def test_conform_matches_names_ignoring_case(spark):
+    # Made-up rows with shuffled, re-cased, extra and missing columns.
+    df = spark.createDataFrame([("4", "Oslo", "x", 7)], "STAR_RATING string, City string, note string, hotel_id int")
+    out = conform(df, HOTELS.raw_schema)
+    assert out.columns == ["hotel_id", "name", "city", "country_code", "star_rating"]
+    row = out.first()
+    assert (row["hotel_id"], row["name"], row["city"], row["country_code"], row["star_rating"]) == (7, None, "Oslo",
+                                                                                                    None, 4)
+    bad = conform(spark.createDataFrame([("four",)], "star_rating string"), HOTELS.raw_schema)
+    assert bad.select(F.col("star_rating")).first()[0] is None
