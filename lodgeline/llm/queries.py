@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import exact_dedup, html_text, mixing, quality, sharding, tokens, toxicity
+from lodgeline.llm import exact_dedup, html_text, mixing, passage_dedup, quality, sharding, tokens, toxicity
 from lodgeline.llm.storage import read_table, stored
 from lodgeline.operators.joins import bounded_broadcast
 
@@ -63,3 +63,9 @@ def toxicity_scores(spark: SparkSession, source_root: str) -> DataFrame:
 def quality_selection(spark: SparkSession, source_root: str) -> DataFrame:
     """Which documents importance resampling keeps, with their weights."""
     return quality.select_quality(read_table(spark, source_root, "documents"), read_table(spark, source_root, "labels"))
+
+
+def passage_removal(spark: SparkSession, source_root: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that come earlier too, as a digest."""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, source_root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -116,3 +116,25 @@ def chunks(batch: pa.RecordBatch, text: str = "text", most: int = CHUNK_BYTES) -
         stop = max(at + 1, int(np.searchsorted(size, done + most, "right")))
         yield batch.slice(at, stop - at)
         at = stop
+
+
+def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A number for every n words in a row, from the numbers of the words."""
+    if n == 1 or len(hashes) < n:
+        return hashes if n == 1 else hashes[:0]
+    half = n // 2
+    left = sequence_hashes(hashes, half)
+    right = left if n == 2 * half else sequence_hashes(hashes, n - half)
+    count = len(hashes) - n + 1
+    return join_hashes(left[:count], right[half:half + count])
+
+
+def sliding(values: np.ndarray, n: int, choose: np.ufunc) -> np.ndarray:
+    """The minimum or maximum of every n values in a row."""
+    if n == 1 or len(values) < n:
+        return values if n == 1 else values[:0]
+    half = n // 2
+    left = sliding(values, half, choose)
+    right = left if n == 2 * half else sliding(values, n - half, choose)
+    count = len(values) - n + 1
+    return choose(left[:count], right[half:half + count])
