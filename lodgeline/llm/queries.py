@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import exact_dedup, html_text, mixing, passage_dedup, quality, sharding, tokens, toxicity
+from lodgeline.llm import exact_dedup, html_text, mixing, near_dedup, passage_dedup, quality, sharding, tokens, toxicity
 from lodgeline.llm.storage import read_table, stored
 from lodgeline.operators.joins import bounded_broadcast
 
@@ -69,3 +69,8 @@ def passage_removal(spark: SparkSession, source_root: str) -> DataFrame:
     """What is left of every document without passages of 20 words that come earlier too, as a digest."""
     cleaned = passage_dedup.remove_repeated_passages(read_table(spark, source_root, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_root: str) -> DataFrame:
+    """The group of near copies of every document, by distinct pairs of neighbouring words."""
+    return near_dedup.near_duplicates(read_table(spark, source_root, "documents"), near_dedup.Similarity(words=2))
