@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.words import chunks
 
 # Comments, declarations, elements whose content isn't markup, and tags.
@@ -178,4 +179,4 @@ def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url
                 yield pa.record_batch([*part.columns[:-1], pa.array(texts, pa.string())], names=[*keep, "text"])
 
     columns = pages.select(*(F.col(f"`{c}`") for c in keep), F.col(f"`{html_col}`").cast("string").alias("text"))
-    return columns.mapInArrow(extract, columns.schema)
+    return columns.transform(map_arrow, extract, columns.schema)

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.components import connected_components
 from lodgeline.llm.storage import stored
 from lodgeline.llm.words import chunks, join_hashes, mix, sequence_hashes, split_words
@@ -106,7 +107,7 @@ def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
                                        pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
                                       names=["doc_id", "size", "digest", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, size long, digest binary, bands array<long>, sketch binary")
+    return docs.select("doc_id", "text").transform(map_arrow, sign, "doc_id long, size long, digest binary, bands array<long>, sketch binary")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -159,7 +160,7 @@ def closest_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
                     left, near, link = (np.delete(x, at) for x in (left, near, link))
             yield _pairs(found)
 
-    return entries.mapInArrow(span, "a long, b long").distinct()
+    return entries.transform(map_arrow, span, "a long, b long").distinct()
 
 
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -194,7 +195,7 @@ def open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
                     found += [(ids[one], other) for other in ids[near]]
             yield _pairs(found)
 
-    return _by_block(meeting).mapInArrow(compare, "a long, b long").distinct()
+    return _by_block(meeting).transform(map_arrow, compare, "a long, b long").distinct()
 
 
 def _by_block(entries: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(first, "a").join(second, "b").mapInArrow(check, "a long, b long, linked boolean"), "confirmed-pairs")
+    return stored(pairs.join(first, "a").join(second, "b").transform(map_arrow, check, "a long, b long, linked boolean"), "confirmed-pairs")
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

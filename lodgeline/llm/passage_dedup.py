@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.words import Words, chunks, mix, sequence_hashes, sliding, split_words
 
 WINDOW = 20
@@ -100,8 +101,8 @@ def repeated_cells(docs: DataFrame, window: int) -> tuple[np.ndarray, int]:
             yield pa.record_batch([pa.array([block], pa.int32()), pa.array([np.packbits(count > 1).tobytes()]),
                                    pa.array([int(np.count_nonzero(count))])], names=["block", "bits", "used"])
 
-    merged = docs.select("text").mapInArrow(sketch, "block int, cells binary").repartition("block").mapInArrow(
-        merge, "block int, bits binary, used long")
+    merged = docs.select("text").transform(map_arrow, sketch, "block int, cells binary").repartition("block").transform(
+        map_arrow, merge, "block int, bits binary, used long")
     bits, used = np.zeros(SKETCH_ROWS << ROW_BITS >> 3, np.uint8), 0
     size = 1 << BLOCK_BITS >> 3
     for row in merged.toLocalIterator():  # 32 MB in all, whatever the corpus
@@ -177,7 +178,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
         found += [_unpack(x.as_py(), _RUNS) for x in group.column("runs")]
         return pa.table([np.concatenate(c).astype(np.int64) for c in zip(*found)], names=["doc_id", "first", "windows"])
 
-    return docs.mapInArrow(candidates, "group int, windows binary, runs binary").groupBy("group").applyInArrow(
+    return docs.transform(map_arrow, candidates, "group int, windows binary, runs binary").groupBy("group").applyInArrow(
         compare, "doc_id long, first long, windows long")
 
 
@@ -217,4 +218,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 yield pa.record_batch([part.column("doc_id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
                                        pa.array(removed, pa.int64())], names=["doc_id", "text", "n_words", "n_removed"])
 
-    return docs.join(per_document, "doc_id", "left").mapInArrow(clean, "doc_id long, text string, n_words long, n_removed long")
+    return docs.join(per_document, "doc_id", "left").transform(map_arrow, clean, "doc_id long, text string, n_words long, n_removed long")

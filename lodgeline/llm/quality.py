@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.labelled import labelled_sample, look_up
 from lodgeline.llm.storage import stored
 from lodgeline.llm.words import chunks, join_hashes, split_words
@@ -56,8 +57,8 @@ def fit_model(docs: DataFrame, good: DataFrame, most: int = LABELLED_ROWS) -> Qu
                 totals[1] += np.bincount(found[is_good[document]], minlength=BINS)
         yield pa.record_batch([pa.array(np.arange(BINS)), *map(pa.array, totals)], names=["bin", "raw", "target"])
 
-    summed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        counts, "bin long, raw long, target long").groupBy("bin").agg(
+    summed = docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_arrow, counts, "bin long, raw long, target long").groupBy("bin").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()  # BINS rows
     raw, target = np.zeros(BINS), np.zeros(BINS)
     raw[summed["bin"]], target[summed["bin"]] = summed["raw"], summed["target"]
@@ -78,7 +79,7 @@ def log_weights(docs: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.record_batch([part.column("doc_id"), pa.array(weight, pa.float64())], names=["doc_id", "log_weight"])
 
     columns = docs.select("doc_id", "text")
-    return columns.mapInArrow(weigh, columns.select("doc_id", F.lit(0.0).alias("log_weight")).schema)
+    return columns.transform(map_arrow, weigh, columns.select("doc_id", F.lit(0.0).alias("log_weight")).schema)
 
 
 def kth_highest(rows: DataFrame, key: str, k: int, fetch: int = 10_000) -> float | None:

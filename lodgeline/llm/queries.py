@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import exact_dedup, html_text, mixing, near_dedup, passage_dedup, quality, sharding, tokens, toxicity
+from lodgeline.llm import (decontamination, exact_dedup, html_text, mixing, near_dedup, passage_dedup, quality, sharding,
+                            tokens, toxicity)
 from lodgeline.llm.storage import read_table, stored
 from lodgeline.operators.joins import bounded_broadcast
 
@@ -74,3 +75,8 @@ def passage_removal(spark: SparkSession, source_root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_root: str) -> DataFrame:
     """The group of near copies of every document, by distinct pairs of neighbouring words."""
     return near_dedup.near_duplicates(read_table(spark, source_root, "documents"), near_dedup.Similarity(words=2))
+
+
+def benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontamination.find_leaks(read_table(spark, source_root, "documents"), read_table(spark, source_root, "benchmark"))

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.words import chunks
 
 TEXT_BYTES = 1 << 25  # texts handled together
@@ -123,4 +124,4 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     text = F.col(f"`{text_col}`")
     columns = docs.select(F.col(f"`{id_col}`").alias(id_col), text.alias("text"),
                           F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
-    return columns.mapInArrow(count, columns.select(id_col, "n_bytes", F.col("n_bytes").alias("n_tokens")).schema)
+    return columns.transform(map_arrow, count, columns.select(id_col, "n_bytes", F.col("n_bytes").alias("n_tokens")).schema)

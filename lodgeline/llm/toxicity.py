@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.labelled import labelled_sample, look_up
 from lodgeline.llm.storage import stored
 from lodgeline.llm.words import Words, chunks, split_words
@@ -126,8 +127,8 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) ->
             yield pa.record_batch([batch.column(0).filter(mask), batch.column(1).filter(mask), pa.array(label[found])],
                                   names=["doc_id", "text", "toxic"])
 
-    chosen = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        labelled, "doc_id long, text string, toxic long"), "labelled-texts")
+    chosen = stored(docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_arrow, labelled, "doc_id long, text string, toxic long"), "labelled-texts")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     fit, held = chosen.filter(half == 0), chosen.filter(half == 1)
 
@@ -145,7 +146,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) ->
         yield pa.record_batch([pa.array(kind), pa.array(at), pa.array(totals[kind, 0, at]), pa.array(totals[kind, 1, at])],
                               names=["kind", "bin", "clean", "toxic"])
 
-    summed = fit.mapInArrow(counts, "kind long, bin long, clean long, toxic long").groupBy("kind", "bin").agg(
+    summed = fit.transform(map_arrow, counts, "kind long, bin long, clean long, toxic long").groupBy("kind", "bin").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()  # 2 * BINS rows at most
     tables = np.zeros((2, 2, BINS))
     for label, name in enumerate(("clean", "toxic")):
@@ -158,8 +159,8 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) ->
                 yield pa.record_batch([pa.array(x) for x in model.clean_passages(part.column("text"))],
                                       names=["tokens", "passages", "total"])
 
-    tokens, number, total = held.filter("toxic = 0").mapInArrow(
-        chance, "tokens long, passages long, total double").agg(F.sum("tokens"), F.sum("passages"), F.sum("total")).first()
+    tokens, number, total = held.filter("toxic = 0").transform(
+        map_arrow, chance, "tokens long, passages long, total double").agg(F.sum("tokens"), F.sum("passages"), F.sum("total")).first()
     if number:
         model.decay, model.rate = number / max(total, 0.1 * number), number / tokens
 
@@ -169,7 +170,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) ->
                 yield pa.record_batch([pa.array(np.log1p(model.evidence(part.column("text"))[0])), part.column("toxic")],
                                       names=["evidence", "toxic"])
 
-    pairs = held.mapInArrow(evidence, "evidence double, toxic long").toPandas()  # LABELLED_ROWS at most
+    pairs = held.transform(map_arrow, evidence, "evidence double, toxic long").toPandas()  # LABELLED_ROWS at most
     model.slope, model.offset = fit_curve(pairs["evidence"].to_numpy(), pairs["toxic"].to_numpy())
     return model
 
@@ -193,5 +194,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     columns = docs.select(F.col(f"`{id_col}`").alias(id_col), F.col(f"`{text_col}`").alias("text"))
     kind = "array<struct<begin: long, end: long, total: double>>"
-    return columns.mapInArrow(score, columns.select(
+    return columns.transform(map_arrow, score, columns.select(
         id_col, F.lit(0.0).alias("score"), F.lit(None).cast(kind).alias("passages")).schema)
