@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.components import connected_components
+from lodgeline.llm.prefilter import likely_among
 from lodgeline.llm.storage import stored
 from lodgeline.llm.words import chunks, join_hashes, mix, sequence_hashes, split_words
 
@@ -168,34 +169,62 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
 
-def open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of different components, in buckets that hold several, that may be linked.
+def _meetings(rows: pa.Table, bounds: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """Visitors with those documents of their block, from other components, that they may be linked to.
 
-    Every document stands in its own block; those outside the bucket's largest component also
-    visit all other blocks, so that each pair of components meets.
+    Two documents that share several buckets meet only in the first of these.
+    """
+    size, sketch = rows.column("size").to_numpy(), _sketches(rows.column("sketch"))
+    bands = np.frombuffer(b"".join(rows.column("bands").to_pylist()), np.uint32).reshape(len(rows), BANDS)
+    component, visits, band = (rows.column(c).to_numpy() for c in ("component", "visits", "band"))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        here = a + np.flatnonzero(~visits[a:b])
+        for one in (a + np.flatnonzero(visits[a:b])).tolist():
+            others = here[component[here] != component[one]]
+            others = others[_distance(sketch, size, one, others, similarity) <= SKETCH_BITS]
+            others = others[(bands[others] == bands[one]).argmax(axis=1) == band[one]]
+            if len(others):
+                yield one, others
+
+
+def remaining_links(entries: DataFrame, firsts: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """All links (a, b) between different components that share a bucket.
+
+    Every document stands in its own block; those outside the bucket's largest component also visit
+    all other blocks, so that each pair of components meets. Documents that meet one they may be
+    linked to are brought together again with their texts, and only true links leave the block.
     """
     parts = entries.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
     rows = entries.join(parts.filter("components > 1"), "key")
     visitors = rows.filter("component != largest").withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["key", "id", "size", "sketch", "component"]
+    columns = ["key", "id", "component"]
     meeting = rows.select(*columns, "block", F.lit(False).alias("visits")).union(
         visitors.select(*columns, F.col("visited").cast("int"), F.lit(True)))
+    signed = firsts.select("id", "size", "sketch", F.col("bands").alias("keys"))
+    meeting = meeting.join(signed, "id").withColumns({
+        "band": (F.array_position("keys", F.col("key")) - 1).cast("int"),
+        "bands": F.unhex(F.array_join(F.transform("keys", lambda k: F.substring(F.lpad(F.hex(k), 16, "0"), 9, 8)), ""))}).drop("keys")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _groups(batches):
-            ids, size, sketch = rows.column("id").to_numpy(), rows.column("size").to_numpy(), _sketches(rows.column("sketch"))
-            component, visits = rows.column("component").to_numpy(), rows.column("visits").to_numpy()
-            found = []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                here = a + np.flatnonzero(~visits[a:b])
-                for one in (a + np.flatnonzero(visits[a:b])).tolist():
-                    others = here[component[here] != component[one]]
-                    near = others[_distance(sketch, size, one, others, similarity) <= SKETCH_BITS]
-                    found += [(ids[one], other) for other in ids[near]]
+            met = np.zeros(len(rows), bool)
+            for one, others in _meetings(rows, bounds, similarity):
+                met[one] = met[others] = True
+            yield from rows.filter(pa.array(met)).combine_chunks().to_batches()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in _groups(batches):
+            ids, found = rows.column("id").to_numpy(), []
+            sets: dict[int, np.ndarray] = {}
+            for one, others in _meetings(rows, bounds, similarity):
+                for i in [x for x in (one, *others.tolist()) if ids[x] not in sets]:
+                    sets[ids[i]] = shingle_sets(pa.array([rows.column("text")[i].as_py()]), similarity.words)[0]
+                found += [(ids[one], ids[i]) for i in others.tolist() if similarity.linked(sets[ids[one]], sets[ids[i]])]
             yield _pairs(found)
 
-    return _by_block(meeting).transform(map_arrow, compare, "a long, b long").distinct()
+    met = stored(_by_block(meeting).transform(map_arrow, meet, meeting.schema), "open-buckets")
+    return _by_block(met.join(texts, "id")).transform(map_arrow, link, "a long, b long").distinct()
 
 
 def _by_block(entries: DataFrame) -> DataFrame:
@@ -203,17 +232,17 @@ def _by_block(entries: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b), with linked: whether their full shingle sets are similar enough."""
+    """Those pairs (a, b) whose full shingle sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, text="text_a"):
                 sets = zip(*(shingle_sets(part.column(c), similarity.words) for c in ("text_a", "text_b")))
-                yield pa.record_batch([part.column("a"), part.column("b"), pa.array([similarity.linked(*x) for x in sets], pa.bool_())],
-                                      names=["a", "b", "linked"])
+                linked = pa.array([similarity.linked(*x) for x in sets], pa.bool_())
+                yield part.select(["a", "b"]).filter(linked)
 
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(first, "a").join(second, "b").transform(map_arrow, check, "a long, b long, linked boolean"), "confirmed-pairs")
+    return stored(pairs.join(first, "a").join(second, "b").transform(map_arrow, check, "a long, b long"), "confirmed-pairs")
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -237,16 +266,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         "key", "block", "blocks", "id", "size", "sketch"), "buckets")
 
     first_pairs = stored(closest_pairs(_by_block(entries), similarity), "closest-pairs")
-    texts = docs.join(entries.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    wanted = entries.select(F.col("id").alias("doc_id")).distinct()
+    texts = likely_among(docs, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"])
     texts = stored(texts.select(F.col("doc_id").alias("id"), "text"), "texts-to-compare")
-    tried = confirmed(first_pairs, texts, similarity)
-    links = tried.filter("linked").select("a", "b")
+    links = confirmed(first_pairs, texts, similarity)
     components = connected_components(links)
 
     labelled = entries.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    more = open_pairs(labelled, similarity).join(tried, ["a", "b"], "left_anti")
-    links = links.union(confirmed(more, texts, similarity).filter("linked").select("a", "b"))
+    links = links.union(stored(remaining_links(labelled, firsts, texts, similarity), "remaining-links"))
     components = connected_components(links)
 
     member = firsts.join(components, F.col("id") == F.col("node"), "left").select(
