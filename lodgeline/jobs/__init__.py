@@ -256,7 +256,7 @@ def ingest_raw(spark: SparkSession, source_root: str) -> DataFrame:
 def raw_copy_diff(spark: SparkSession, source_root: str) -> DataFrame:
     """Rows whose copies differ between each source and its RAW copy."""
     layout = layers.Layout(new_run_dir(spark, "rawdiff"))
-    layers.ingest_raw(spark, _locations(source_root), layout.raw, migration.DEFAULT_MIN_ROWS).collect()
+    gates.enforce(layers.ingest_raw(spark, _locations(source_root), layout.raw, migration.DEFAULT_MIN_ROWS), "ingestion")
     parts = []
     for t in TABLE_ORDER:
         src = read_source(spark, source_root, t)
@@ -384,7 +384,7 @@ def inject_malformed(spark: SparkSession, source_root: str) -> DataFrame:
 def load_raw_layer(spark: SparkSession, source_root: str) -> DataFrame:
     """Ingest the sources to landing files, then load them by name into the raw tables."""
     layout = layers.Layout(new_run_dir(spark, "rawload"))
-    layers.ingest_raw(spark, _locations(source_root), layout.landing, migration.DEFAULT_MIN_ROWS).collect()
+    gates.enforce(layers.ingest_raw(spark, _locations(source_root), layout.landing, migration.DEFAULT_MIN_ROWS), "ingestion")
     out = layers.load_raw_layer(spark, layout)
     layers.write_parquet(out, layout.meta("load_raw_layer"))
     return spark.read.parquet(layout.meta("load_raw_layer"))

@@ -44,7 +44,7 @@ def gate_min_rows(observed: DataFrame, thresholds: Mapping[str, int]) -> DataFra
     """(table_name, observed, threshold, passed, reason) from a frame of (table_name, observed)."""
     thr = _lookup(thresholds, F.col("table_name"), "bigint")
     obs = F.col("observed").cast("bigint")
-    reason = F.when(obs == 0, F.lit("empty")).when(obs < F.col("threshold"), F.lit("too_few")).otherwise(F.lit("ok"))
+    reason = F.when(obs.isNull(), F.lit("missing")).when(obs == 0, F.lit("empty")).when(obs < F.col("threshold"), F.lit("too_few")).otherwise(F.lit("ok"))
     return (observed.select("table_name", obs.alias("observed"), thr.alias("threshold"))
             .select("table_name", "observed", "threshold",
                     F.coalesce((obs > 0) & (obs >= F.col("threshold")), F.lit(False)).alias("passed"),
@@ -126,18 +126,28 @@ def _log_rows(gate: str, df: DataFrame, message: Column) -> DataFrame:
                      F.when(F.col("passed"), "PASSED").otherwise("FAILED").alias("status"), message.alias("message"))
 
 
+def min_rows_log(min_rows: DataFrame) -> DataFrame:
+    """The log records of the minimum-row gate, all there is when ingestion stops a run."""
+    return _log_rows("QG1", min_rows, F.format_string("rows=%d (min=%d), %s", "observed", "threshold", "reason"))
+
+
+def required_log(required: DataFrame) -> DataFrame:
+    """The log records of the required-columns gate."""
+    return _log_rows("QG2", required, F.when(F.col("passed"), F.lit("all required columns present")).otherwise(
+        F.concat(F.lit("missing columns: "), F.array_join("missing_columns", ", "))))
+
+
 def gate_log(min_rows: DataFrame, required: DataFrame, ratio: DataFrame, error_rate: DataFrame) -> DataFrame:
     """One record per gate and table with status and a readable message."""
     parts = [
-        _log_rows("QG1", min_rows, F.format_string("rows=%d (min=%d), %s", "observed", "threshold", "reason")),
-        _log_rows("QG2", required, F.when(F.col("passed"), F.lit("all required columns present")).otherwise(
-            F.concat(F.lit("missing columns: "), F.array_join("missing_columns", ", ")))),
+        min_rows_log(min_rows),
+        required_log(required),
         _log_rows("QG3-ratio", ratio, F.format_string(
-            "ratio=%s (min=%s), source=%d, target=%d", F.coalesce(F.col("observed").cast("string"), F.lit("n/a")),
-            F.col("threshold").cast("string"), "source_rows", "target_rows")),
+            "%2$d of %1$d source rows reached staging, a share of %3$s; at least %4$s is wanted", "source_rows", "target_rows",
+            F.coalesce(F.col("observed").cast("string"), F.lit("unknown")), F.col("threshold").cast("string"))),
         _log_rows("QG3-error", error_rate, F.format_string(
-            "error_rate=%s (max=%s), errors=%d, total=%d", F.coalesce(F.col("observed").cast("string"), F.lit("n/a")),
-            F.col("threshold").cast("string"), "error_rows", "source_rows")),
+            "%2$d quarantine records for %1$d source rows, a rate of %3$s; up to %4$s is allowed", "source_rows", "error_rows",
+            F.coalesce(F.col("observed").cast("string"), F.lit("unknown")), F.col("threshold").cast("string"))),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeline.operators.multiset import null_safe
 from lodgeline.session import new_run_dir
 
 _MASK = 0x7FFFFFFFFFFFFFFF
@@ -33,7 +34,7 @@ RANK_ROWS_PER_PARTITION = 1_000_000
 
 def row_hash(df: DataFrame, seed: int, salt: str = "") -> Column:
     """Non-negative 64-bit hash of the seed, a salt and every column of the row."""
-    return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(f"`{c}`") for c in df.columns]).bitwiseAND(
+    return F.xxhash64(F.lit(int(seed)), F.lit(salt), *null_safe(df.columns)).bitwiseAND(
         F.lit(_MASK))
 
 

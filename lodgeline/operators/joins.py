@@ -41,19 +41,3 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTE
     shuffle sizes, splitting skewed partitions of a sort-merge join.
     """
     return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
-
-
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
-
-    A fact read from a handful of large row groups would otherwise run a whole join and its
-    write in a few tasks. Inputs already split into many partitions, as any large table is,
-    are left untouched, so this never adds a shuffle at scale.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(target) if current < target else df

@@ -7,7 +7,7 @@ the map side, one shuffle on the grouping key) and never self-joins or pair emis
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def _cols(df: DataFrame) -> list[str]:
     return [f"`{c}`" for c in df.columns]
 
 
+def null_safe(columns) -> list[Column]:
+    """Columns to hash a row by: hashing skips NULLs, so each column's NULL flag goes with it."""
+    return [x for c in columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+
+
 def row_copies(df: DataFrame) -> DataFrame:
     """Every distinct whole row with its number of occurrences as ``n_copies``."""
     return df.groupBy(*_cols(df)).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -60,5 +65,5 @@ def multiset_difference(left: DataFrame, right: DataFrame, key: str, table_name:
 
 def content_fingerprint(df: DataFrame) -> DataFrame:
     """(rows, fingerprint): an order-independent checksum of a frame's multiset of rows."""
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    h = F.xxhash64(*null_safe(df.columns))
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).alias("fingerprint"))

@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_count_columns(df: DataFrame) -> list[Column]:
-    """One ``count_if(c IS NULL)`` aggregate per column, named after the column."""
-    return [F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns]
-
-
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, position, column_name, null_count, row_count) for every column.
 

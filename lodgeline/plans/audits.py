@@ -11,6 +11,7 @@ from lodgeline.functions.dates import is_unparseable_date, parse_date, stay_days
 from lodgeline.functions.labels import status_label
 from lodgeline.functions.numbers import ratio_or_null
 from lodgeline.operators import multiset
+from lodgeline.operators.multiset import null_safe
 from lodgeline.operators.joins import bounded_broadcast
 from lodgeline.operators.profile import null_profile
 from lodgeline.operators.rules import keep_valid_condition, route_flags
@@ -168,8 +169,8 @@ def repeated_landing_files(landings: DataFrame) -> DataFrame:
     earliest arrival, ties broken by the smaller name.
     """
     cols = [F.col(c) for c in LANDING_CONTENT_COLUMNS]
-    h1 = F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(2), *cols).cast("decimal(38,0)")
+    h1 = F.xxhash64(F.lit(1), *null_safe(LANDING_CONTENT_COLUMNS)).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit(2), *null_safe(LANDING_CONTENT_COLUMNS)).cast("decimal(38,0)")
     files = landings.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_rows"),
         F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))

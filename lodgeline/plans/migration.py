@@ -71,6 +71,12 @@ def split_counts_from_layers(counts: DataFrame) -> DataFrame:
                 F.max(F.when(F.col("layer") == "quarantine", F.col("rows"))).alias("error_rows")))
 
 
+def ingest_gate(spark: SparkSession, layout: Layout, min_rows: Mapping[str, int]) -> DataFrame:
+    """The minimum-row gate over what the run's ingestion found."""
+    return gates.gate_min_rows(spark.read.parquet(layout.meta("ingest")).select(
+        "table_name", F.col("rows_ingested").alias("observed")), min_rows)
+
+
 def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
             min_rows: Mapping[str, int] | None = None, min_ratio: float = gates.DEFAULT_MIN_RATIO,
             max_error_rate: float = gates.DEFAULT_MAX_ERROR_RATE, run_ts: dt.datetime | None = None,
@@ -88,10 +94,22 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
     run.ingest = [r.asDict() for r in ingest.collect()]
     write_parquet(ingest, layout.meta("ingest"))
     if len(run.ingest) < len(TABLE_ORDER) or not all(r["passed"] for r in run.ingest):
+        # The log tells of this run, not of an earlier one that passed.
+        write_parquet(gates.min_rows_log(ingest_gate(spark, layout, min_rows)), layout.meta("gate_log"))
         raise IngestionGateFailed(f"ingestion gate failed: {run.ingest}")
     if stop_after == "ingest_raw":
         return run
 
+    # No table is replaced unless all three have the columns that cleaning needs.
+    required = gates.gate_required_columns(spark, {t: spark.read.parquet(layout.raw(t)).columns for t in TABLE_ORDER},
+                                           {t: SPECS[t].required for t in TABLE_ORDER})
+    write_parquet(required, layout.meta("gate_required_columns"))
+    required = spark.read.parquet(layout.meta("gate_required_columns"))
+    if required.filter(~F.col("passed")).count():
+        write_parquet(gates.min_rows_log(ingest_gate(spark, layout, min_rows)).unionByName(
+            gates.required_log(required)), layout.meta("gate_log"))
+        gates.enforce(required, "required source columns")
+
     # The three tables are independent: their cleaning jobs run side by side.
     results = run_concurrently([lambda t=t: cleaning.run_cleaning_job(
         spark, SPECS[t], spark.read.parquet(layout.raw(t)), layout.staging(t), layout.quarantine(t), run_ts)
@@ -126,8 +144,7 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
         write_parquet(report, layout.meta("reconciliation_report"))
         split = split_counts_from_layers(counts)
         log = gates.gate_log(
-            gates.gate_min_rows(spark.read.parquet(layout.meta("ingest")).select(
-                "table_name", F.col("rows_ingested").alias("observed")), min_rows),
+            ingest_gate(spark, layout, min_rows),
             gates.gate_required_columns(
                 spark, {t: spark.read.parquet(layout.raw(t)).columns for t in TABLE_ORDER},
                 {t: SPECS[t].required for t in TABLE_ORDER}),

@@ -24,6 +24,10 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+# For file streams, which by default ignore files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 def read_source(spark: SparkSession, source_root: str, table: str) -> DataFrame:
     return scan_parquet(spark, source_path(source_root, table))
 
@@ -47,6 +51,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` was committed, not merely begun."""
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").schema
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the contents of ``path`` with ``df``; an empty frame still writes its schema."""
     df.write.mode("overwrite").parquet(path)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeline.session import unique_suffix
-from lodgeline.sources.files import load_by_name, path_exists, write_parquet
+from lodgeline.operators.multiset import content_fingerprint
+from lodgeline.sources.files import ANY_AGE, write_finished, load_by_name, path_exists, write_parquet
 from lodgeline.tables import ENRICHED_SCHEMA, SPECS, TABLE_ORDER
 
 LAYERS = ("raw", "staging", "quarantine", "analytics")
@@ -121,8 +122,12 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str, table_name: str
     obs = Observation("publish" + unique_suffix())
     write_parquet(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
     if table_name:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {table_name}")
+        if spark.catalog.tableExists(table_name):
+            # Dropping an external table leaves its data alone; a managed one would lose it.
+            if spark.catalog.getTable(table_name).tableType != "EXTERNAL":
+                raise ValueError(f"{table_name} is a managed table and can't be bound to {path}")
+            spark.sql(f"DROP TABLE {table_name}")
+        spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
     return int(obs.get.get("n", 0))
 
 
@@ -150,7 +155,15 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
         if reason != "ok":
             break
         passing.append(t)
-    run_concurrently([lambda t=t: write_parquet(spark.read.parquet(sources[t]), target(t)) for t in passing])
+
+    def copy(t: str) -> None:
+        source = spark.read.parquet(sources[t])
+        # Files already landed with these rows stay as they are, so that no later load takes them for new ones.
+        if not (write_finished(spark, target(t)) and content_fingerprint(source).first()
+                == content_fingerprint(spark.read.parquet(target(t))).first()):
+            write_parquet(source, target(t))
+
+    run_concurrently([lambda t=t: copy(t) for t in passing])
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
@@ -253,12 +266,6 @@ def run_concurrently(tasks, max_workers: int = 6) -> list:
         return [f.result() for f in futures]
 
 
-def layer_frames(spark: SparkSession, layout: Layout) -> dict[tuple[str, str], DataFrame]:
-    """Every written layer table, read with its declared schema, keyed by (layer, table)."""
-    return {(d.layer, d.table_name): spark.read.schema(d.schema).parquet(d.location)
-            for d in declared_tables(layout) if path_exists(spark, d.location)}
-
-
 def load_raw_layer(spark: SparkSession, layout: Layout, tables=TABLE_ORDER) -> DataFrame:
     """Load the landed files of each table into its raw table, each file exactly once.
 
@@ -272,7 +279,7 @@ def load_raw_layer(spark: SparkSession, layout: Layout, tables=TABLE_ORDER) -> D
     for t in tables:
         target = layout.raw(t)
         before = spark.read.parquet(target).count() if path_exists(spark, target) else 0
-        query = (spark.readStream.schema(SPECS[t].raw_schema).parquet(layout.landing(t))
+        query = (spark.readStream.schema(SPECS[t].raw_schema).option("maxFileAge", ANY_AGE).parquet(layout.landing(t))
                  .writeStream.format("parquet").option("path", target)
                  .option("checkpointLocation", layout.checkpoint(f"raw-{t}"))
                  .trigger(availableNow=True).start())

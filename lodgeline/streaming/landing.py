@@ -32,7 +32,7 @@ from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, fits_broadcas
 from lodgeline.operators.rules import route_flags
 from lodgeline.plans.cleaning import clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
-from lodgeline.sources.files import path_exists, write_parquet
+from lodgeline.sources.files import ANY_AGE, path_exists, write_finished, write_parquet
 from lodgeline.sources.layers import run_concurrently
 from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS
 
@@ -84,6 +84,7 @@ def landing_stream(spark: SparkSession, landing_dir: str,
     return (spark.readStream.schema(LANDING_SCHEMA)
             .option("recursiveFileLookup", "true")
             .option("ignoreCorruptFiles", "true")
+            .option("maxFileAge", ANY_AGE)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
             .parquet(landing_dir))
 
@@ -193,7 +194,7 @@ def load_incremental(spark: SparkSession, base: DataFrame | None, landing_dir: s
     Returns the whole raw table afterwards.
     """
     seed = f"{raw_root}/seed"
-    if base is not None and not path_exists(spark, seed):
+    if base is not None and not write_finished(spark, seed):
         write_parquet(base.select(F.lit(None).cast("string").alias("file_name"),
                                   *[F.col(f.name).cast(f.dataType) for f in BOOKINGS.raw_schema.fields]), seed)
     run_landing_stream(spark, landing_dir, checkpoint, LandingTargets(ledger=ledger, raw=raw_root),
