@@ -28,20 +28,25 @@ COPIED = 0.75  # of an item's tokens in order: a copy
 PARAPHRASED, ANSWERED = 0.6, 0.75  # of its tokens, and of those of its ending: a paraphrase
 ENDING = 0.25  # of an item
 ITEMS = 10_000  # searched for in one pass over the corpus
+BLOCK, SPANS = 512, 64  # rows that stay in a processor's cache
 
 
 @dataclass
 class LatentSpace:
     idf: np.ndarray  # by feature
-    basis: np.ndarray  # features by RANK; each dimension has variance 1 over the corpus
+    basis: np.ndarray  # features by dimensions; in a fitted space all dimensions vary equally over the corpus
 
     def strides(self, feature: np.ndarray) -> np.ndarray:
         """The summed vectors of each row of features; FEATURES stands for no token."""
-        table = np.zeros((FEATURES + 1, RANK), np.float32)
+        table = np.zeros((FEATURES + 1, self.basis.shape[1]), np.float32)
         table[:-1] = self.idf[:, None] * self.basis
-        total = table[feature[:, 0]]
-        for column in feature.T[1:]:
-            total += table[column]
+        total = np.empty((len(feature), table.shape[1]), np.float32)
+        for at in range(0, len(feature), BLOCK):
+            block = feature[at:at + BLOCK]
+            part = table[block[:, 0]]
+            for column in block.T[1:]:
+                part += table[column]
+            total[at:at + BLOCK] = part
         return total
 
 
@@ -65,7 +70,9 @@ def passages(by_stride: np.ndarray, document: np.ndarray) -> np.ndarray:
     """The summed vectors of each stride and those after it in the same document, STRIDES in all."""
     total = by_stride.copy()
     for later in range(1, STRIDES):
-        total[:-later] += by_stride[later:] * (document[later:] == document[:-later])[:, None]
+        total[:-later] += by_stride[later:]
+        foreign = np.flatnonzero(document[later:] != document[:-later])
+        total[foreign] -= by_stride[foreign + later]
     return total
 
 
@@ -99,7 +106,8 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add: Callable[[Words, np.nd
 
 
 def fit_space(docs: DataFrame, seed: int = 5) -> LatentSpace:
-    """Three passes over all texts: passages that hold a feature, the range of the matrix, its spectrum."""
+    """Two passes over all texts: passages that hold each feature, then the product of the TF-IDF matrix's
+    Gram matrix with random vectors, from which its leading eigenvectors follow (Nystrom's method)."""
     def frequencies(words: Words, total: np.ndarray) -> None:
         passage = np.arange(len(words.start)) // (STRIDE * STRIDES)
         held = np.sort(passage * FEATURES + features(words))
@@ -108,25 +116,28 @@ def fit_space(docs: DataFrame, seed: int = 5) -> LatentSpace:
     held = _summed(docs, (FEATURES, 1), frequencies)[:, 0]
     idf = np.log((held.sum() + 1) / (held + 1)).astype(np.float32)
     start = np.random.default_rng(seed).normal(size=(FEATURES, RANK)).astype(np.float32)
-    first = docs.sparkSession.sparkContext.broadcast(LatentSpace(idf, start))
+    shared = docs.sparkSession.sparkContext.broadcast(LatentSpace(idf, start))
 
     def spread(words: Words, total: np.ndarray) -> None:
-        """Add the matrix times its transpose times random vectors, for passages side by side."""
-        rows = strides(words, features(words))[0]
-        for dimension, values in enumerate(first.value.strides(rows).T):
-            total[:, dimension] += np.bincount(rows.ravel(), np.repeat(values, STRIDE), FEATURES + 1)[:-1]
-
-    basis = np.linalg.qr(idf[:, None] * _summed(docs, (FEATURES, RANK), spread))[0].astype(np.float32)
-    second = docs.sparkSession.sparkContext.broadcast(LatentSpace(idf, basis))
-
-    def spectrum(words: Words, total: np.ndarray) -> None:
-        rows, document, _ = strides(words, features(words))
-        found = passages(second.value.strides(rows), document)
-        total += found.T @ found
-
-    values, vectors = np.linalg.eigh(_summed(docs, (RANK, RANK), spectrum))
-    scale = np.where(values > 1e-6 * max(values.max(), 1e-30), 1 / np.sqrt(np.maximum(values, 1e-30)), 0)
-    return LatentSpace(idf, (basis @ (vectors * scale * np.sqrt(max(values.max(), 1e-30)))).astype(np.float32))
+        """Add the matrix's transpose times the matrix times random vectors, for passages side by side."""
+        rows, document, begin = strides(words, features(words))
+        new = np.flatnonzero((begin - words.first[document]) % (STRIDE * STRIDES) == 0)
+        by_passage = np.add.reduceat(shared.value.strides(rows), new, axis=0)
+        tokens = np.diff(new, append=len(rows)) * STRIDE
+        for dimension, values in enumerate(by_passage.T):
+            total[:, dimension] += np.bincount(rows.ravel(), np.repeat(values, tokens), FEATURES + 1)[:-1]
+
+    product = idf[:, None] * _summed(docs, (FEATURES, RANK), spread)
+    # A small multiple of the identity keeps the factorisation stable; it is taken off the eigenvalues.
+    shift = 1e-5 * np.linalg.norm(product) + 1e-30
+    product += shift * start
+    core = start.T.astype(np.float64) @ product
+    values, vectors = np.linalg.eigh((core + core.T) / 2)
+    values = np.maximum(values, 1e-9 * max(values.max(), 1e-30))
+    left, spectrum, _ = np.linalg.svd(product @ (vectors / np.sqrt(values)), full_matrices=False)
+    deviation = np.sqrt(np.maximum(spectrum ** 2 - shift, 0))
+    scale = np.where(deviation > 1e-3 * deviation[0], deviation[0] / np.maximum(deviation, 1e-30), 0)
+    return LatentSpace(idf, (left * scale).astype(np.float32))
 
 
 def common_subsequence(masks: dict[int, int], size: int, other: list[int]) -> int:
@@ -147,6 +158,7 @@ class Item:
     id: int
     size: int
     masks: dict[int, int]
+    feature: np.ndarray  # of each token
 
     def held_by(self, tokens: list[int]) -> float:
         """The share of the item that a passage has in order, if that makes it a copy or a paraphrase, else 0."""
@@ -162,8 +174,30 @@ class Item:
         return overlap if overlap >= PARAPHRASED and answered >= ANSWERED else 0.0
 
 
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers start[0], start[0] + 1, ... of every range, one range after the other."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+
+
+def plausible(feature: np.ndarray, first: np.ndarray, last: np.ndarray, items: list[np.ndarray]) -> np.ndarray:
+    """Whether the tokens first to last can hold PARAPHRASED of an item's tokens, for each span and its item.
+
+    Tokens are compared by feature: a span that holds enough tokens always passes.
+    """
+    out = np.empty(len(items), bool)
+    for at in range(0, len(items), SPANS):
+        group = items[at:at + SPANS]
+        length = last[at:at + SPANS] - first[at:at + SPANS]
+        held = np.zeros((len(group), FEATURES), bool)
+        held[np.repeat(np.arange(len(group)), length), feature[_ranges(first[at:at + SPANS], length)]] = True
+        size = np.array([len(item) for item in group])
+        present = held[np.repeat(np.arange(len(group)), size), np.concatenate(group)]
+        out[at:at + SPANS] = np.add.reduceat(present, np.cumsum(size) - size, dtype=np.int64) >= PARAPHRASED * size
+    return out
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None) -> DataFrame:
@@ -192,31 +226,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
                 masks: dict[int, int] = {}
                 for place, token in enumerate(hashes[a:b].tolist()):
                     masks[token] = masks.get(token, 0) | 1 << place
-                items.append(Item(row["item_id"], int(b - a), masks))
+                items.append(Item(row["item_id"], int(b - a), masks, feature[a:b]))
                 vectors.append(space.strides(feature[None, a:b])[0])
         shared = spark.sparkContext.broadcast((space, items, _unit(np.array(vectors, np.float32).reshape(-1, RANK))))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             space, items, wanted = shared.value
+            sizes = np.array([item.size for item in items], np.int64)
             for batch in batches:
                 for part in chunks(batch):
                     words = split_words(part.column("text"), marks=True)
                     hashes = words.hashes()
                     if not len(hashes):
                         continue
-                    rows, document, begin = strides(words, features(words))
-                    vectors = _unit(passages(space.strides(rows), document))
+                    feature = features(words)
+                    rows, document, begin = strides(words, feature)
+                    vectors = passages(space.strides(rows), document)
                     found = []
                     for at in range(0, len(vectors), 4096):
-                        cosine = vectors[at:at + 4096] @ wanted.T
-                        for i, j in zip(*np.nonzero(cosine >= COSINE)):
-                            item, owner = items[j], document[at + i]
-                            # The passage, with room for the rest of the item on both sides.
-                            a = max(words.first[owner], begin[at + i] - item.size)
-                            b = min(words.first[owner + 1], begin[at + i] + STRIDE * STRIDES + item.size)
-                            overlap = item.held_by(hashes[a:b].tolist())
+                        cosine = _unit(vectors[at:at + 4096]) @ wanted.T
+                        row, column = np.nonzero(cosine >= COSINE)
+                        # The passage, with room for the rest of the item on both sides.
+                        room, owners = sizes[column], document[at + row]
+                        first = np.maximum(words.first[owners], begin[at + row] - room)
+                        last = np.minimum(words.first[owners + 1], begin[at + row] + STRIDE * STRIDES + room)
+                        for pair in np.flatnonzero(plausible(feature, first, last, [items[j].feature for j in column])):
+                            i, owner, item = row[pair], owners[pair], items[column[pair]]
+                            overlap = item.held_by(hashes[first[pair]:last[pair]].tolist())
                             if overlap:
-                                found.append((owner, item.id, float(cosine[i, j]), overlap, begin[at + i] - words.first[owner]))
+                                found.append((owner, item.id, float(cosine[i, column[pair]]), overlap, begin[at + i] - words.first[owner]))
                     if found:
                         owner, *columns = map(np.array, zip(*found))
                         yield pa.record_batch([part.column("doc_id").take(pa.array(owner)), *map(pa.array, columns)],
