@@ -3,7 +3,7 @@
 Order: gate and ingest RAW, clean the three tables straight into the staging and
 quarantine locations, load (verify and count) those tables, publish the analytics star
 join, reconcile counts read back from the written layers. Writing in place avoids a
-second copy of the clean data; a corrupt file found by the load step is still skipped. Every sink is replaced, never appended, so a rerun or a restart after an
+second copy of the clean data; a damaged file found by the load step stops the run. Every sink is replaced, never appended, so a rerun or a restart after an
 interruption ends with exactly the contents of a single run. Blocking gates run before
 any write of the layers they protect.
 """
@@ -110,6 +110,11 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
             gates.required_log(required)), layout.meta("gate_log"))
         gates.enforce(required, "required source columns")
 
+    # Nor unless what cleaning will write keeps the NOT NULL columns of all three.
+    cleaned = {t: cleaning.clean_frame(spark.read.parquet(layout.raw(t)), SPECS[t]) for t in TABLE_ORDER}
+    write_parquet(gates.gate_not_null(cleaned, {t: SPECS[t].not_null for t in TABLE_ORDER}), layout.meta("gate_not_null"))
+    gates.enforce(spark.read.parquet(layout.meta("gate_not_null")), "staging not-null constraints")
+
     # The three tables are independent: their cleaning jobs run side by side.
     results = run_concurrently([lambda t=t: cleaning.run_cleaning_job(
         spark, SPECS[t], spark.read.parquet(layout.raw(t)), layout.staging(t), layout.quarantine(t), run_ts)
@@ -126,9 +131,6 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
 
     def _publish():
         staged = {t: spark.read.schema(SPECS[t].clean_schema).parquet(layout.staging(t)) for t in TABLE_ORDER}
-        not_null = gates.gate_not_null(staged, {t: SPECS[t].not_null for t in TABLE_ORDER})
-        write_parquet(not_null, layout.meta("gate_not_null"))
-        gates.enforce(spark.read.parquet(layout.meta("gate_not_null")), "staging not-null constraints")
         publish_table(spark, enrich_bookings(staged["bookings"], staged["customers"], staged["hotels"]),
                       layout.analytics())
 

@@ -8,6 +8,7 @@ probed in parallel and no file content passes through the driver.
 from __future__ import annotations
 
 import posixpath
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ def _fs_and_path(path: str):
 
     parsed = urlparse(path)
     if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
+        return pafs.LocalFileSystem(), bare_path(path) if parsed.scheme else path
     if parsed.scheme in ("s3a", "s3n"):
         # Hadoop's S3 connectors name the same object store that Arrow calls s3.
         path = "s3" + path[len(parsed.scheme):]
@@ -48,60 +49,93 @@ def is_hidden(path: str) -> bool:
     return posixpath.basename(path).startswith(("_", "."))
 
 
-def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bool = False) -> DataFrame:
+def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bool = False,
+                decode: bool = False) -> DataFrame:
     """(file_path, size, status, rows) per file of one or more folders: ok, empty, corrupt (or hidden).
 
     Several folders are probed in one job; ``folder_of`` maps a file back to its folder.
+    With ``decode`` the whole file is read, which also finds damage behind a sound footer;
+    otherwise only the footer is. A file is corrupt only if its bytes were read and can't be
+    decoded: storage and login errors fail the job.
     """
     folders = [folder] if isinstance(folder, str) else list(folder)
     files = [(p, int(s), is_hidden(p)) for f in folders for p, s in list_files(f)
              if include_hidden or not is_hidden(p)]
     listing = spark.createDataFrame(files, "file_path string, size bigint, hidden boolean")
-    n = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
+    per_task = 1 if decode else 64
+    n = max(1, min(len(files) // per_task + 1, spark.sparkContext.defaultParallelism * 4))
 
     # Defined here so it is shipped to the executors by value with the task.
     def probe(batches):
         from urllib.parse import urlparse as parse
 
         import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
+        class Source:
+            """A file that remembers whether reading its bytes failed."""
+
+            closed = False
+
+            def __init__(self, file):
+                self.file, self.error = file, None
+
+            def read(self, size=-1):
+                try:
+                    return self.file.read(None if size < 0 else size)
+                except Exception as error:
+                    self.error = error
+                    raise
+
+            def seek(self, offset, whence=0):
+                return self.file.seek(offset, whence)
+
+            def tell(self):
+                return self.file.tell()
+
+            def close(self):
+                self.closed = True
+
+        def check(path):
+            parsed = parse(path)
+            if parsed.scheme in ("", "file"):
+                fs, local = pafs.LocalFileSystem(), path  # listed without a scheme
+            else:
+                fs, local = pafs.FileSystem.from_uri("s3" + path[len(parsed.scheme):] if parsed.scheme in ("s3a", "s3n")
+                                                     else path)
+            with fs.open_input_file(local) as opened:
+                source = Source(opened)
+                try:
+                    file = pq.ParquetFile(pa.PythonFile(source, mode="r"))
+                    rows = file.metadata.num_rows
+                    if decode and sum(batch.num_rows for batch in file.iter_batches()) != rows:
+                        return "corrupt", 0
+                    return "ok", rows
+                except (pa.ArrowException, OSError, ValueError):
+                    if source.error:
+                        raise source.error
+                    return "corrupt", 0
+
         for pdf in batches:
-            statuses, counts = [], []
-            for p, size, hidden in zip(pdf["file_path"], pdf["size"], pdf["hidden"]):
-                status, rows = "ok", 0
-                if hidden:
-                    status = "hidden"
-                elif size == 0:
-                    status = "empty"
-                else:
-                    try:
-                        parsed = parse(p)
-                        if parsed.scheme in ("", "file"):
-                            fs, local = pafs.LocalFileSystem(), (parsed.path if parsed.scheme else p)
-                        else:
-                            uri = "s3" + p[len(parsed.scheme):] if parsed.scheme in ("s3a", "s3n") else p
-                            fs, local = pafs.FileSystem.from_uri(uri)
-                        with fs.open_input_file(local) as fh:
-                            rows = int(pq.ParquetFile(fh).metadata.num_rows)
-                    except Exception:
-                        status = "corrupt"
-                statuses.append(status)
-                counts.append(rows)
-            yield pd.DataFrame({"file_path": pdf["file_path"], "size": pdf["size"], "status": statuses,
-                                "rows": counts})
+            found = [("hidden", 0) if hidden else ("empty", 0) if size == 0 else check(p)
+                     for p, size, hidden in zip(pdf["file_path"], pdf["size"], pdf["hidden"])]
+            yield pd.DataFrame({"file_path": pdf["file_path"], "size": pdf["size"],
+                                "status": [status for status, _ in found], "rows": [rows for _, rows in found]})
 
     return listing.repartition(n).mapInPandas(probe, PROBE_SCHEMA)
 
 
+def bare_path(path: str) -> str:
+    """``path`` without scheme and host."""
+    return re.sub(r"^(file:(?!//)|[A-Za-z0-9+.-]+://[^/]*)", "", path).rstrip("/")
+
+
 def folder_of(file_path: str, folders: list[str]) -> str | None:
     """The folder of ``folders`` that holds ``file_path`` (paths compared without scheme)."""
-    def bare(p: str) -> str:
-        return (urlparse(p).path if "://" in p or p.startswith("file:") else p).rstrip("/")
-
-    path = bare(file_path)
+    path = bare_path(file_path)
     for f in sorted(folders, key=len, reverse=True):
-        if path.startswith(bare(f) + "/"):
+        if path.startswith(bare_path(f) + "/"):
             return f
     return None

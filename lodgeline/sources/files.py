@@ -6,6 +6,8 @@ declared schema is given; writes replace their target so reruns are idempotent.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -96,15 +98,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def load_by_name(spark: SparkSession, path: str, schema: T.StructType, tolerant: bool = False) -> DataFrame:
+def load_by_name(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Load files into a declared schema, matching column names case-insensitively.
 
     The Parquet reader resolves each file's columns against the declared schema itself
     (``spark.sql.caseSensitive`` is false by default), so files with different column
     orders, cases, extra or missing columns load together in one scan: declared order,
-    extras dropped, missing columns NULL. With ``tolerant`` unreadable files are skipped.
+    extras dropped, missing columns NULL. An unreadable file fails the load.
     """
-    reader = spark.read.schema(schema)
-    if tolerant:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.parquet(path)
+    return spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers take for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

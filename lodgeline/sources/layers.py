@@ -17,12 +17,16 @@ from pyspark.sql import types as T
 
 from lodgeline.session import unique_suffix
 from lodgeline.operators.multiset import content_fingerprint
-from lodgeline.sources.files import ANY_AGE, write_finished, load_by_name, path_exists, write_parquet
+from lodgeline.sources.files import ANY_AGE, literal_path, load_by_name, path_exists, write_finished, write_parquet
 from lodgeline.tables import ENRICHED_SCHEMA, SPECS, TABLE_ORDER
 
 LAYERS = ("raw", "staging", "quarantine", "analytics")
 
 
+class DamagedTableError(RuntimeError):
+    """A written table holds a file that can't be decoded."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Locations of one migration target."""
@@ -168,12 +172,20 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
 
 
 def load_tolerant(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Load every readable Parquet file of a folder by name into ``schema``.
+    """Load every sound Parquet file of a folder by name into ``schema``.
 
-    Hidden files (``_SUCCESS``, ``.crc``) and zero-byte files are never data; files that
-    cannot be decoded are skipped instead of failing the load.
+    Hidden files (``_SUCCESS``, ``.crc``) and zero-byte files are never data. Every file is
+    decoded once beforehand: one that is damaged anywhere is left out whole, and storage
+    errors fail the load instead of costing rows.
     """
-    return load_by_name(spark, folder, schema, tolerant=True)
+    from lodgeline.sources.audit import probe_files
+
+    status = {r["file_path"]: r["status"] for r in probe_files(spark, folder, decode=True)
+              .filter("status in ('ok', 'corrupt')").select("file_path", "status").collect()}
+    if "corrupt" not in status.values():
+        return load_by_name(spark, folder, schema)
+    sound = [literal_path(path) for path, found in status.items() if found == "ok"]
+    return load_by_name(spark, sound, schema) if sound else spark.createDataFrame([], schema)
 
 
 def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[[str], str] | None = None,
@@ -204,7 +216,7 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
     loaded = run_concurrently([lambda item=item: load(item) for item in targets])
     sources = [item[2] for item in targets]
     skipped = {}
-    for r in probe_files(spark, sources).filter(F.col("status") != "ok").select("file_path").collect():
+    for r in probe_files(spark, sources, decode=True).filter(F.col("status") != "ok").select("file_path").collect():
         src = folder_of(r["file_path"], sources)
         skipped[src] = skipped.get(src, 0) + 1
     rows = [(layer, name, n, skipped.get(source, 0)) for (layer, name, source, _, _), n in zip(targets, loaded)]
@@ -215,40 +227,28 @@ def settle_written_tables(spark: SparkSession, layout: Layout) -> DataFrame:
     """Load step for cleaning outputs written in place into the staging and quarantine tables.
 
     When the cleaning jobs write straight into the table locations, loading needs no copy:
-    one distributed footer probe over the six locations counts the rows of every readable
-    file and finds unreadable ones. Only a location that holds a corrupt file is rebuilt
-    from its readable files (through a sibling folder, never reading and writing one path
-    at once). Returns (layer, table_name, rows_loaded, files_skipped).
+    one distributed footer probe over the six locations counts their rows. Empty files are
+    counted as skipped. A file that can't be decoded raises ``DamagedTableError``: its rows
+    are in the source still, so the table has to be cleaned again rather than cut down.
+    Returns (layer, table_name, rows_loaded, files_skipped).
     """
-    from lodgeline.sources.audit import folder_of, probe_files
+    from lodgeline.sources.audit import bare_path, probe_files
 
     targets = []
     for t in TABLE_ORDER:
-        targets.append(("staging", t, layout.staging(t), SPECS[t].clean_schema))
-        targets.append(("quarantine", SPECS[t].error_table, layout.quarantine(t), SPECS[t].error_schema))
-    locations = [loc for _, _, loc, _ in targets]
-    rows_by, bad_by, corrupt_by = {}, {}, {}
-    probe = probe_files(spark, locations).groupBy("file_path", "status").agg(F.sum("rows").alias("rows"))
-    for r in probe.collect():
-        loc = folder_of(r["file_path"], locations)
-        if r["status"] == "ok":
-            rows_by[loc] = rows_by.get(loc, 0) + int(r["rows"])
-        else:
-            bad_by[loc] = bad_by.get(loc, 0) + 1
-            if r["status"] == "corrupt":
-                corrupt_by[loc] = True
-
-    def repair(loc: str, schema) -> int:
-        side = f"{loc}.readable-{unique_suffix()[1:]}"
-        write_parquet(load_tolerant(spark, loc, schema), side)
-        obs = Observation("repair" + unique_suffix())
-        write_parquet(spark.read.schema(schema).parquet(side).observe(obs, F.count(F.lit(1)).alias("n")), loc)
-        return int(obs.get.get("n", 0))
-
-    out = []
-    for layer, name, loc, schema in targets:
-        n = repair(loc, schema) if corrupt_by.get(loc) else rows_by.get(loc, 0)
-        out.append((layer, name, n, bad_by.get(loc, 0)))
+        targets.append(("staging", t, layout.staging(t)))
+        targets.append(("quarantine", SPECS[t].error_table, layout.quarantine(t)))
+    path = F.regexp_replace("file_path", "^[A-Za-z0-9+.-]+://[^/]*", "")
+    folder = F.coalesce(*[F.when(path.startswith(bare_path(location) + "/"), location) for _, _, location in targets])
+    found = {r["folder"]: r for r in probe_files(spark, [location for _, _, location in targets])
+             .groupBy(folder.alias("folder")).agg(
+                 F.sum("rows").alias("rows"), F.count_if(F.col("status") != "ok").alias("skipped"),
+                 F.min(F.when(F.col("status") == "corrupt", F.col("file_path"))).alias("damaged")).collect()}
+    damaged = [r["damaged"] for r in found.values() if r["damaged"]]
+    if damaged:
+        raise DamagedTableError(f"can't decode {', '.join(sorted(damaged))}")
+    out = [(layer, name, int(found[at]["rows"]), int(found[at]["skipped"])) if at in found else (layer, name, 0, 0)
+           for layer, name, at in targets]
     return spark.createDataFrame(out, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
 
 

@@ -32,7 +32,8 @@ from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, fits_broadcas
 from lodgeline.operators.rules import route_flags
 from lodgeline.plans.cleaning import clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
-from lodgeline.sources.files import ANY_AGE, path_exists, write_finished, write_parquet
+from lodgeline.sources.audit import probe_files
+from lodgeline.sources.files import ANY_AGE, literal_path, load_by_name, path_exists, write_finished, write_parquet
 from lodgeline.sources.layers import run_concurrently
 from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS
 
@@ -42,6 +43,8 @@ LANDING_SCHEMA = T.StructType(
 
 RAW_WITH_FILE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())] + list(BOOKINGS.raw_schema.fields))
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 LEDGER_SCHEMA = "file_name string, landed_at timestamp, rows_loaded bigint, status string, batch_id bigint"
 
 METRICS_SCHEMA = ("file_name string, landed_at timestamp, input_rows bigint, clean_rows bigint, "
@@ -80,13 +83,27 @@ def read_folder(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def landing_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The landing folder as a stream of rows; unreadable files are skipped, not fatal."""
-    return (spark.readStream.schema(LANDING_SCHEMA)
+    """The paths of the files in the landing folder as a stream; their contents are not read."""
+    return (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
             .option("recursiveFileLookup", "true")
-            .option("ignoreCorruptFiles", "true")
             .option("maxFileAge", ANY_AGE)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(landing_dir))
+            .load(landing_dir).select("path"))
+
+
+def read_landed(files: DataFrame) -> DataFrame:
+    """The rows of a micro-batch of landing files.
+
+    Each file is decoded once beforehand and left out whole if it is damaged anywhere. Storage
+    errors fail the batch, which a restart repeats.
+    """
+    spark = files.sparkSession
+    paths = [r["path"] for r in files.collect()]  # at most max_files_per_trigger
+    found = probe_files(spark, paths, include_hidden=True, decode=True).select("file_path", "status").collect() if paths else []
+    if len(found) < len(paths):
+        raise FileNotFoundError(f"{len(paths) - len(found)} landed files are gone")
+    sound = [literal_path(r["file_path"]) for r in found if r["status"] == "ok"]
+    return load_by_name(spark, sound, LANDING_SCHEMA) if sound else spark.createDataFrame([], LANDING_SCHEMA)
 
 
 def first_arrivals(batch: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -174,7 +191,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, t
     batches = []
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        process_landing_batch(df, batch_id, targets, broadcast_hotels)
+        process_landing_batch(read_landed(df), batch_id, targets, broadcast_hotels)
         batches.append(batch_id)
 
     query = (landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
@@ -211,11 +228,9 @@ def load_audit(spark: SparkSession, ledger: str, landing_dir: str | None = None)
     loaded = read_folder(spark, ledger, LEDGER_SCHEMA).select("file_name", "landed_at", "rows_loaded", "status")
     if landing_dir is None:
         return loaded
-    from lodgeline.sources.audit import probe_files
-
     root = landing_dir.rstrip("/")
     prefix = root.split(":", 1)[1] if root.startswith("file:") else root
-    bad = probe_files(spark, landing_dir).filter(F.col("status") != "ok").select(
+    bad = probe_files(spark, landing_dir, decode=True).filter(F.col("status") != "ok").select(
         F.regexp_replace("file_path", "^" + _regex_literal(prefix.rstrip("/") + "/"), "").alias("file_name"),
         F.lit(None).cast("timestamp").alias("landed_at"), F.lit(0).cast("bigint").alias("rows_loaded"),
         F.lit("SKIPPED").alias("status"))

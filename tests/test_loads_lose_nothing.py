@@ -2,16 +2,18 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from lodgeline.operators.gates import GateFailed
 from lodgeline.operators.inject import inject_values
 from lodgeline.plans import audits, migration
 from lodgeline.sources import layers
 from lodgeline.sources.files import read_source
 from lodgeline.streaming import landing
-from lodgeline.tables import BOOKINGS, TABLE_ORDER
+from lodgeline.tables import BOOKINGS, SPECS, TABLE_ORDER
 
 
 def _landed(spark, sf, folder, names):
@@ -73,3 +75,47 @@ def test_failed_run_logs_its_own_failure(spark, sf0001, scratch):
         migration.migrate(spark, sources, layout, min_rows={"hotels": 10**9})
     log = spark.read.parquet(layout.meta("gate_log")).collect()
     assert [(r.table_name, r.status) for r in log] == [("hotels", "FAILED")]
+
+
+def _damage_middle(path):
+    """Overwrite bytes of the first column's data; the footer stays sound. The damage is made up for the test."""
+    with open(path, "r+b") as file:
+        file.seek(os.path.getsize(path) // 3)
+        file.write(b"\x5a" * 4000)
+
+
+def test_file_damaged_in_the_middle_adds_no_rows(spark, scratch):
+    rows = spark.range(200_000).select(F.col("id").alias("booking_id"), F.sha2(F.col("id").cast("string"), 256).alias("currency"))
+    rows.repartition(2).write.parquet(f"{scratch}/t")
+    files = sorted(f.path for f in os.scandir(f"{scratch}/t") if f.name.endswith(".parquet"))
+    whole = spark.read.parquet(files[1]).count()
+    _damage_middle(files[0])
+    assert layers.load_tolerant(spark, f"{scratch}/t", rows.schema).count() == whole
+
+
+def test_landing_file_damaged_in_the_middle_is_skipped_whole(spark, scratch):
+    for name in ("sound", "hurt"):
+        (spark.range(50_000).select(F.lit(name).alias("file_name"), F.lit(dt.datetime(2024, 6, 1)).alias("landed_at"),
+                                    F.col("id").alias("booking_id"), F.sha2(F.col("id").cast("string"), 256).alias("check_in"))
+         .coalesce(1).write.parquet(f"{scratch}/in/{name}"))
+    hurt = next(f.path for f in os.scandir(f"{scratch}/in/hurt") if f.name.endswith(".parquet"))
+    _damage_middle(hurt)
+    out = landing.load_incremental(spark, None, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/ckpt", f"{scratch}/ledger")
+    assert {r["file_name"]: r["count"] for r in out.groupBy("file_name").count().collect()} == {"sound": 50_000}
+    audit = {(r.status, r.rows_loaded) for r in landing.load_audit(spark, f"{scratch}/ledger", f"{scratch}/in").collect()}
+    assert audit == {("LOADED", 50_000), ("SKIPPED", 0)}
+
+
+def test_null_key_stops_the_run_before_staging_is_replaced(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setitem(SPECS, "customers", replace(SPECS["customers"], not_null=("customer_id",)))
+    layout = layers.Layout(f"{scratch}/target")
+    sources = {t: f"{sf0001}/{t}.parquet" for t in TABLE_ORDER}
+    few = {t: 1 for t in TABLE_ORDER}
+    migration.migrate(spark, sources, layout, min_rows=few, stop_after="cleaning")
+    before = spark.read.parquet(layout.staging("customers")).count()
+    customers = read_source(spark, sf0001, "customers")
+    customers.withColumn("customer_id", F.lit(None).cast(customers.schema["customer_id"].dataType)).write.parquet(f"{scratch}/null-keys")
+    with pytest.raises(GateFailed):
+        migration.migrate(spark, sources | {"customers": f"{scratch}/null-keys"}, layout, min_rows=few)
+    staged = spark.read.parquet(layout.staging("customers"))
+    assert staged.count() == before and staged.filter("customer_id is null").count() == 0

@@ -111,20 +111,21 @@ def test_raw_layer_load_adds_nothing_on_rerun(spark, sf0001, scratch):
         assert first[t] == (n, n) and second[t] == (0, n)
 
 
-def test_in_place_load_counts_and_repairs(spark, sf0001, scratch):
+def test_in_place_load_counts_and_stops_at_damage(spark, sf0001, scratch):
     sources = {t: source_path(sf0001, t) for t in TABLE_ORDER}
     layout = layers.Layout(os.path.join(scratch, "inplace"))
     migration.migrate(spark, sources, layout, min_rows=SMALL_MINIMUMS, stop_after="cleaning")
     clean = {t: spark.read.parquet(layout.staging(t)).count() for t in TABLE_ORDER}
-    with open(os.path.join(layout.staging("hotels"), "part-junk.parquet"), "wb") as fh:
-        fh.write(b"damaged" * 20)  # made-up corrupt file for the test
     open(os.path.join(layout.staging("customers"), "part-zero.parquet"), "wb").close()
     out = {(r["layer"], r["table_name"]): (r["rows_loaded"], r["files_skipped"])
            for r in layers.settle_written_tables(spark, layout).collect()}
-    assert out[("staging", "hotels")] == (clean["hotels"], 1)
+    assert out[("staging", "hotels")] == (clean["hotels"], 0)
     assert out[("staging", "customers")] == (clean["customers"], 1)
     assert out[("staging", "bookings")] == (clean["bookings"], 0)
-    assert spark.read.parquet(layout.staging("hotels")).count() == clean["hotels"]
+    with open(os.path.join(layout.staging("hotels"), "part-junk.parquet"), "wb") as fh:
+        fh.write(b"damaged" * 20)  # made-up corrupt file for the test
+    with pytest.raises(layers.DamagedTableError, match="part-junk"):
+        layers.settle_written_tables(spark, layout)
 
 
 def test_missing_required_column_stops_the_cleaning_job(spark, sf0001, scratch):
