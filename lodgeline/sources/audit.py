@@ -53,7 +53,7 @@ def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bo
                 decode: bool = False) -> DataFrame:
     """(file_path, size, status, rows) per file of one or more folders: ok, empty, corrupt (or hidden).
 
-    Several folders are probed in one job; ``folder_of`` maps a file back to its folder.
+    Several folders are probed in one job.
     With ``decode`` the whole file is read, which also finds damage behind a sound footer;
     otherwise only the footer is. A file is corrupt only if its bytes were read and can't be
     decoded: storage and login errors fail the job.
@@ -130,12 +130,3 @@ def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bo
 def bare_path(path: str) -> str:
     """``path`` without scheme and host."""
     return re.sub(r"^(file:(?!//)|[A-Za-z0-9+.-]+://[^/]*)", "", path).rstrip("/")
-
-
-def folder_of(file_path: str, folders: list[str]) -> str | None:
-    """The folder of ``folders`` that holds ``file_path`` (paths compared without scheme)."""
-    path = bare_path(file_path)
-    for f in sorted(folders, key=len, reverse=True):
-        if path.startswith(bare_path(f) + "/"):
-            return f
-    return None

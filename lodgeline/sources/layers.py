@@ -172,7 +172,12 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
 
 
 def load_tolerant(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Load every sound Parquet file of a folder by name into ``schema``.
+    """Load every sound Parquet file of a folder by name into ``schema``; see ``load_sound_files``."""
+    return load_sound_files(spark, folder, schema)[0]
+
+
+def load_sound_files(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, int]:
+    """The rows of every sound Parquet file of a folder, by name, and the number of files left out.
 
     Hidden files (``_SUCCESS``, ``.crc``) and zero-byte files are never data. Every file is
     decoded once beforehand: one that is damaged anywhere is left out whole, and storage
@@ -181,11 +186,12 @@ def load_tolerant(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
     from lodgeline.sources.audit import probe_files
 
     status = {r["file_path"]: r["status"] for r in probe_files(spark, folder, decode=True)
-              .filter("status in ('ok', 'corrupt')").select("file_path", "status").collect()}
+              .select("file_path", "status").collect()}
+    skipped = sum(found != "ok" for found in status.values())
     if "corrupt" not in status.values():
-        return load_by_name(spark, folder, schema)
+        return load_by_name(spark, folder, schema), skipped
     sound = [literal_path(path) for path, found in status.items() if found == "ok"]
-    return load_by_name(spark, sound, schema) if sound else spark.createDataFrame([], schema)
+    return load_by_name(spark, sound, schema) if sound else spark.createDataFrame([], schema), skipped
 
 
 def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[[str], str] | None = None,
@@ -193,10 +199,8 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
     """Load the cleaning jobs' outputs into the six staging and quarantine tables.
 
     Each target is replaced. Returns (layer, table_name, rows_loaded, files_skipped), with
-    rows counted while writing and unreadable data files counted by a distributed footer probe.
+    rows counted while writing; skipped are the empty and damaged files.
     """
-    from lodgeline.sources.audit import folder_of, probe_files
-
     job_clean = job_clean or layout.job_clean
     job_errors = job_errors or layout.job_errors
     targets = []
@@ -210,16 +214,11 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
     def load(item):
         layer, name, source, target, schema = item
         obs = Observation(f"load_{layer}_{name}" + unique_suffix())
-        write_parquet(load_tolerant(spark, source, schema).observe(obs, F.count(F.lit(1)).alias("n")), target)
-        return int(obs.get.get("n", 0))
-
-    loaded = run_concurrently([lambda item=item: load(item) for item in targets])
-    sources = [item[2] for item in targets]
-    skipped = {}
-    for r in probe_files(spark, sources, decode=True).filter(F.col("status") != "ok").select("file_path").collect():
-        src = folder_of(r["file_path"], sources)
-        skipped[src] = skipped.get(src, 0) + 1
-    rows = [(layer, name, n, skipped.get(source, 0)) for (layer, name, source, _, _), n in zip(targets, loaded)]
+        sound, skipped = load_sound_files(spark, source, schema)
+        write_parquet(sound.observe(obs, F.count(F.lit(1)).alias("n")), target)
+        return layer, name, int(obs.get.get("n", 0)), skipped
+
+    rows = run_concurrently([lambda item=item: load(item) for item in targets])
     return spark.createDataFrame(rows, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
 
 
