@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_root", nargs="?")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing")
+    parser.add_argument("--target", help="folder of a migration: migrate_end_to_end writes its layers there, reports read them")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -39,10 +40,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.source_root:
         parser.error(f"unknown job {args.job!r} or missing SOURCE_ROOT; see --list")
+    job = registry[args.job]
+    if args.target and "target" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --target")
     from lodgeline.session import build_session
 
     spark = build_session(master=args.master)
-    df = registry[args.job](spark, args.source_root)
+    df = job(spark, args.source_root, **({"target": args.target} if args.target else {}))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -238,7 +238,10 @@ def gate_log(spark: SparkSession, source_root: str) -> DataFrame:
 
 # Layers and the whole migration.
 
-def _migrated(spark: SparkSession, source_root: str, label: str = "migration") -> layers.Layout:
+def _migrated(spark: SparkSession, source_root: str, label: str, target: str | None) -> layers.Layout:
+    """The finished migration under ``target``, which is only read, or else a new one in a fresh folder."""
+    if target:
+        return layers.Layout(target.rstrip("/"))
     layout = layers.Layout(new_run_dir(spark, label))
     migration.migrate(spark, _locations(source_root), layout)
     return layout
@@ -293,36 +296,43 @@ def split_metrics(spark: SparkSession, source_root: str) -> DataFrame:
     return spark.createDataFrame(rows, migration.SPLIT_METRICS_SCHEMA)
 
 
-def migrate_end_to_end(spark: SparkSession, source_root: str) -> DataFrame:
-    """The whole migration; returns the reconciliation report read from the written layers."""
-    return migration.report_of(spark, _migrated(spark, source_root))
+def migrate_end_to_end(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
+    """The whole migration; returns the reconciliation report read from the written layers.
 
+    The layers go to ``target``, replacing those of an earlier run, or else to a fresh folder.
+    """
+    layout = layers.Layout(target.rstrip("/") if target else new_run_dir(spark, "migration"))
+    migration.migrate(spark, _locations(source_root), layout)
+    return migration.report_of(spark, layout)
+
+
+# Reports on a migration: the finished one under ``target`` if given, else a new one.
 
-def reconciliation_report(spark: SparkSession, source_root: str) -> DataFrame:
+def reconciliation_report(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Per-table counts, ratio, error rate and verdict, plus the analytics total."""
-    return migration.report_of(spark, _migrated(spark, source_root, "reconcile"))
+    return migration.report_of(spark, _migrated(spark, source_root, "reconcile", target))
 
 
-def dashboard_series(spark: SparkSession, source_root: str) -> DataFrame:
+def dashboard_series(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Row counts per table and series with each table's verdict, for the dashboard."""
-    return reconcile.dashboard_series(migration.report_of(spark, _migrated(spark, source_root, "dashboard")))
+    return reconcile.dashboard_series(migration.report_of(spark, _migrated(spark, source_root, "dashboard", target)))
 
 
-def layer_counts(spark: SparkSession, source_root: str) -> DataFrame:
+def layer_counts(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Rows of every layer per table after a migration, plus the analytics total."""
-    layout = _migrated(spark, source_root, "layers")
+    layout = _migrated(spark, source_root, "layers", target)
     return migration.layer_counts_by_table(spark.read.parquet(layout.meta("layer_counts")))
 
 
-def union_table_counts(spark: SparkSession, source_root: str) -> DataFrame:
+def union_table_counts(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """(layer, tbl, rows) for the ten layer tables after a migration."""
-    layout = _migrated(spark, source_root, "tablecounts")
+    layout = _migrated(spark, source_root, "tablecounts", target)
     return spark.read.parquet(layout.meta("layer_counts"))
 
 
-def step_durations(spark: SparkSession, source_root: str) -> DataFrame:
+def step_durations(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Measured wall time of each step of one migration run."""
-    layout = _migrated(spark, source_root, "steps")
+    layout = _migrated(spark, source_root, "steps", target)
     return spark.read.parquet(layout.meta("step_durations"))
 
 

@@ -24,8 +24,8 @@ from lodgeline.operators.profile import union_table_counts
 from lodgeline.plans import cleaning, reconcile
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.sources.files import write_parquet
-from lodgeline.sources.layers import (Layout, declared_tables, ingest_raw, publish_table, run_concurrently,
-                                      settle_written_tables)
+from lodgeline.sources.layers import (Layout, bind_layers, declared_tables, ingest_raw, publish_table,
+                                      run_concurrently, settle_written_tables)
 from lodgeline.tables import SPECS, TABLE_ORDER
 
 STEPS = ("ingest_raw", "hotels_clean", "customers_clean", "bookings_clean", "load_staging_layer",
@@ -80,11 +80,14 @@ def ingest_gate(spark: SparkSession, layout: Layout, min_rows: Mapping[str, int]
 def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
             min_rows: Mapping[str, int] | None = None, min_ratio: float = gates.DEFAULT_MIN_RATIO,
             max_error_rate: float = gates.DEFAULT_MAX_ERROR_RATE, run_ts: dt.datetime | None = None,
-            stop_after: str | None = None) -> MigrationRun:
+            stop_after: str | None = None, database_prefix: str | None = None) -> MigrationRun:
     """Run the migration from source paths into ``layout``; see the module docstring.
 
     ``stop_after`` names a step after which the run returns early, as an interrupted run
     would. A failing ingestion gate raises :class:`IngestionGateFailed` before cleaning.
+    With ``database_prefix`` (may be empty) the ten tables can be queried by name, as
+    ``<prefix>analytics.bookings_enriched``. They are bound once the run is complete, so
+    with a new layout for each run, readers keep the tables of the last complete one.
     """
     min_rows = dict(DEFAULT_MIN_ROWS, **(min_rows or {}))
     run_ts = run_ts or now_utc()
@@ -155,6 +158,8 @@ def migrate(spark: SparkSession, sources: Mapping[str, str], layout: Layout,
 
     _timed(run, "reconciliation_report", _reconcile)
     _write_run_metrics(spark, run)
+    if database_prefix is not None:
+        bind_layers(spark, layout, database_prefix)
     run.completed = True
     return run
 

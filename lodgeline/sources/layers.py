@@ -90,6 +90,12 @@ def _ddl(schema: T.StructType, not_null: tuple[str, ...]) -> str:
                      for f in schema.fields)
 
 
+def _create_databases(spark: SparkSession, layout: Layout, database_prefix: str) -> None:
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}` "
+                  f"LOCATION '{layout.root}/_catalog/{database_prefix}{layer}.db'")
+
+
 def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "",
                    raw_schemas: Mapping[str, T.StructType] | None = None) -> DataFrame:
     """Create the layer databases if absent and (re)create their ten tables empty.
@@ -99,9 +105,7 @@ def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "
     constraint, because Parquet tables do not keep NOT NULL (the not-null gate enforces it).
     """
     rows = []
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}` "
-                  f"LOCATION '{layout.root}/_catalog/{database_prefix}{layer}.db'")
+    _create_databases(spark, layout, database_prefix)
     tables = declared_tables(layout, raw_schemas)
     # Empty each location first (the ten writes run side by side), then bind the tables.
     run_concurrently([lambda d=d: write_parquet(spark.createDataFrame([], d.schema), d.location) for d in tables],
@@ -126,15 +130,27 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str, table_name: str
     obs = Observation("publish" + unique_suffix())
     write_parquet(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
     if table_name:
-        if spark.catalog.tableExists(table_name):
-            # Dropping an external table leaves its data alone; a managed one would lose it.
-            if spark.catalog.getTable(table_name).tableType != "EXTERNAL":
-                raise ValueError(f"{table_name} is a managed table and can't be bound to {path}")
-            spark.sql(f"DROP TABLE {table_name}")
-        spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
+        bind_table(spark, table_name, path)
     return int(obs.get.get("n", 0))
 
 
+def bind_table(spark: SparkSession, table_name: str, path: str) -> None:
+    """Let an external table of this name read the Parquet files at ``path``, whatever it read before."""
+    if spark.catalog.tableExists(table_name):
+        # Dropping an external table leaves its data alone; a managed one would lose it.
+        if spark.catalog.getTable(table_name).tableType != "EXTERNAL":
+            raise ValueError(f"{table_name} is a managed table and can't be bound to {path}")
+        spark.sql(f"DROP TABLE {table_name}")
+    spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
+
+
+def bind_layers(spark: SparkSession, layout: Layout, database_prefix: str = "") -> None:
+    """Let the ten layer tables, ``<prefix><layer>.<table>``, read what is written under ``layout``."""
+    _create_databases(spark, layout, database_prefix)
+    for table in declared_tables(layout):
+        bind_table(spark, f"{database_prefix}{table.layer}.{table.table_name}", table.location)
+
+
 INGEST_SCHEMA = "table_name string, rows_ingested bigint, min_rows bigint, passed boolean, reason string"
 
 

@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lodgeline import jobs
+from lodgeline.__main__ import main
 from lodgeline.plans import migration
 from lodgeline.sources import layers
 from lodgeline.sources.audit import probe_files
@@ -81,7 +83,11 @@ def test_migration_rerun_and_restart_change_nothing(spark, sf0001, scratch):
     migration.migrate(spark, sources, layout, min_rows=SMALL_MINIMUMS, stop_after="cleaning")
     migration.migrate(spark, sources, layout, min_rows=SMALL_MINIMUMS)
     first = {(r["layer"], r["tbl"]): r["rows"] for r in migration.layer_counts_frame(spark, layout).collect()}
-    migration.migrate(spark.newSession(), sources, layout, min_rows=SMALL_MINIMUMS)
+    migration.migrate(spark.newSession(), sources, layout, min_rows=SMALL_MINIMUMS, database_prefix="m_")
+    for (layer, table), rows in first.items():
+        assert spark.table(f"m_{layer}.{table}").count() == rows
+    assert main(["layer_counts", sf0001, "--target", layout.root]) == 0  # sf0.001 itself is too small to migrate
+    assert jobs.reconciliation_report(spark, sf0001, target=layout.root).count() == 4
     second = {(r["layer"], r["tbl"]): r["rows"] for r in migration.layer_counts_frame(spark, layout).collect()}
     assert first == second and len(first) == 10
     for t in TABLE_ORDER:
