@@ -2,7 +2,7 @@
 
 Passages of the corpus are TF-IDF vectors of hashed tokens. A randomised singular value
 decomposition, summed up over all partitions, gives a small space in which passages and
-benchmark items are compared by cosine. Candidates are then read word by word: the longest common
+pieces of benchmark items are compared by cosine. Candidates are then read word by word: the longest common
 subsequence has to cover most of an item, or a good part of it together with its ending, where a
 question's answer stands.
 """
@@ -22,12 +22,13 @@ from lodgeline.llm.words import Words, chunks, split_words
 
 FEATURES, RANK = 1 << 13, 96
 STRIDE, STRIDES = 8, 4  # passages of 32 tokens, one every 8
+PASSAGE = STRIDE * STRIDES  # also the tokens in a piece of an item, about
 COSINE = 0.45
 SHORTEST = 8  # tokens of an item; shorter ones can't be told from chance
 COPIED = 0.75  # of an item's tokens in order: a copy
 PARAPHRASED, ANSWERED = 0.6, 0.75  # of its tokens, and of those of its ending: a paraphrase
 ENDING = 0.25  # of an item
-ITEMS = 10_000  # searched for in one pass over the corpus
+ITEMS, ITEM_BYTES = 10_000, 200  # searched for in one pass over the corpus; a longer item counts as several
 BLOCK, SPANS = 512, 64  # rows that stay in a processor's cache
 
 
@@ -196,6 +197,11 @@ def plausible(feature: np.ndarray, first: np.ndarray, last: np.ndarray, items: l
     return out
 
 
+def pieces(size: int) -> np.ndarray:
+    """Where the pieces of an item of so many tokens begin, and its end: each is about as long as a passage."""
+    return np.linspace(0, size, max(1, round(size / PASSAGE)) + 1).astype(np.int64)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
@@ -203,16 +209,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None) -> DataFrame:
     """One row per document and benchmark item (item_id, text) that it holds.
 
-    Returns doc_id, item_id, cosine, overlap (share of the item's tokens found in order) and
-    first_token, where the best passage begins. Case and marks don't count. Null
+    Returns doc_id, item_id, cosine (of a passage and the piece of the item that it is most like), overlap
+    (share of the whole item's tokens found in order) and first_token, where that passage begins. Case and marks don't count. Null
     texts hold nothing; items under SHORTEST tokens are never reported; equal items each are.
-    Items are searched for ITEMS at a time, each time in all documents.
+    Items are searched for about ITEMS at a time, fewer if they are long, each time in all documents.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).filter("text is not null")
     schema = "doc_id long, item_id long, cosine double, overlap double, first_token long"
-    rounds = -(-benchmark.count() // ITEMS)
+    count, size = benchmark.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    rounds = -(-max(count, (size or 0) // ITEM_BYTES) // ITEMS)
     if not rounds:
         return spark.createDataFrame([], schema)
     space = space or fit_space(docs)
@@ -220,19 +227,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
     def search(rows: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         words = split_words(pa.array([r["text"] for r in rows], pa.string()), marks=True)
         hashes, feature = words.hashes(), features(words)
-        items, vectors = [], []
+        items, vectors, owners = [], [], []
         for row, a, b in zip(rows, words.first[:-1], words.first[1:]):
             if b - a >= SHORTEST:
                 masks: dict[int, int] = {}
                 for place, token in enumerate(hashes[a:b].tolist()):
                     masks[token] = masks.get(token, 0) | 1 << place
                 items.append(Item(row["item_id"], int(b - a), masks, feature[a:b]))
-                vectors.append(space.strides(feature[None, a:b])[0])
-        shared = spark.sparkContext.broadcast((space, items, _unit(np.array(vectors, np.float32).reshape(-1, RANK))))
+                cuts = a + pieces(b - a)
+                vectors += [space.strides(feature[None, i:j])[0] for i, j in zip(cuts[:-1], cuts[1:])]
+                owners += [len(items) - 1] * (len(cuts) - 1)
+        wanted = _unit(np.array(vectors, np.float32).reshape(-1, RANK))
+        shared = spark.sparkContext.broadcast((space, items, wanted, np.array(owners, np.int64)))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            space, items, wanted = shared.value
+            space, items, wanted, item_of = shared.value
             sizes = np.array([item.size for item in items], np.int64)
+            rows_at_once = max(1, 4096 * ITEMS // max(ITEMS, len(wanted)))
             for batch in batches:
                 for part in chunks(batch):
                     words = split_words(part.column("text"), marks=True)
@@ -243,18 +254,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
                     rows, document, begin = strides(words, feature)
                     vectors = passages(space.strides(rows), document)
                     found = []
-                    for at in range(0, len(vectors), 4096):
-                        cosine = _unit(vectors[at:at + 4096]) @ wanted.T
-                        row, column = np.nonzero(cosine >= COSINE)
-                        # The passage, with room for the rest of the item on both sides.
-                        room, owners = sizes[column], document[at + row]
-                        first = np.maximum(words.first[owners], begin[at + row] - room)
-                        last = np.minimum(words.first[owners + 1], begin[at + row] + STRIDE * STRIDES + room)
+                    for at in range(0, len(vectors), rows_at_once):
+                        cosine = _unit(vectors[at:at + rows_at_once]) @ wanted.T
+                        row, piece = np.nonzero(cosine >= COSINE)
+                        like, row, column = cosine[row, piece], at + row, item_of[piece]
+                        # Passages close together for the size of the item are read as one, for the most similar.
+                        step = np.maximum(sizes[column] // (4 * STRIDE), 1) * STRIDE
+                        start = words.first[document[row]]
+                        near = start + (begin[row] - start) // step * step
+                        order = np.lexsort((row, -like, near, column))
+                        new = np.ones(len(order), bool)
+                        new[1:] = (np.diff(near[order]) != 0) | (np.diff(column[order]) != 0)
+                        like, row, column, step, near = (x[order[new]] for x in (like, row, column, step, near))
+                        # With room for the rest of the item on both sides.
+                        room, owners = sizes[column], document[row]
+                        first = np.maximum(words.first[owners], near - room)
+                        last = np.minimum(words.first[owners + 1], near + step - STRIDE + PASSAGE + room)
                         for pair in np.flatnonzero(plausible(feature, first, last, [items[j].feature for j in column])):
-                            i, owner, item = row[pair], owners[pair], items[column[pair]]
+                            owner, item = owners[pair], items[column[pair]]
                             overlap = item.held_by(hashes[first[pair]:last[pair]].tolist())
                             if overlap:
-                                found.append((owner, item.id, float(cosine[i, column[pair]]), overlap, begin[at + i] - words.first[owner]))
+                                found.append((owner, item.id, float(like[pair]), overlap, begin[row[pair]] - words.first[owner]))
                     if found:
                         owner, *columns = map(np.array, zip(*found))
                         yield pa.record_batch([part.column("doc_id").take(pa.array(owner)), *map(pa.array, columns)],

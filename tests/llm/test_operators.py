@@ -124,6 +124,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, texts):
     assert {r.doc_id for r in found.collect()} <= set(range(len(texts), len(docs)))
 
 
+def test_long_items_are_found_whole(spark, texts):
+    rng = random.Random(10)
+    items = [" ".join(rng.choices(WORDS, k=n)) for n in (400, 700, 1000, 1500)]
+    docs = texts + [f"{texts[i]} {item} {texts[i + 5]}" for i, item in enumerate(items)]
+    parts = [" ".join(items[3].split()[:300])]  # a fifth of an item is no copy of it
+    found = decontamination.find_leaks(_documents(spark, docs + parts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(len(texts) + i, i, 1.0) for i in range(4)}
+
+
 def test_models_tell_labelled_texts_apart(spark):
     rng = random.Random(1)
     toxic = [i % 4 == 0 for i in range(400)]  # made-up insults stand for toxic words
