@@ -4,7 +4,8 @@ Passages of the corpus are TF-IDF vectors of hashed tokens. A randomised singula
 decomposition, summed up over all partitions, gives a small space in which passages and
 pieces of benchmark items are compared by cosine. Candidates are then read word by word: the longest common
 subsequence has to cover most of an item, or a good part of it together with its ending, where a
-question's answer stands.
+question's answer stands. Passages that begin a piece word for word are candidates too, however
+little of them it fills; items of a few tokens are found only as exact copies.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeline.llm.arrow import map_arrow
-from lodgeline.llm.words import Words, chunks, split_words
+from lodgeline.llm.words import FOLLOWING, Words, chunks, sequence_hashes, split_words
 
 FEATURES, RANK = 1 << 13, 96
 STRIDE, STRIDES = 8, 4  # passages of 32 tokens, one every 8
 PASSAGE = STRIDE * STRIDES  # also the tokens in a piece of an item, about
 COSINE = 0.45
-SHORTEST = 8  # tokens of an item; shorter ones can't be told from chance
+SHORTEST = 8  # tokens of an item that is compared loosely; parts of shorter ones can't be told from chance
 COPIED = 0.75  # of an item's tokens in order: a copy
 PARAPHRASED, ANSWERED = 0.6, 0.75  # of its tokens, and of those of its ending: a paraphrase
 ENDING = 0.25  # of an item
@@ -51,8 +52,12 @@ class LatentSpace:
         return total
 
 
-def features(words: Words) -> np.ndarray:
-    return (words.hashes() % np.uint64(FEATURES)).astype(np.int64)
+def tokens(texts: pa.Array) -> Words:
+    return split_words(texts, marks=True, characters=True)
+
+
+def features(telling: np.ndarray) -> np.ndarray:
+    return (telling % np.uint64(FEATURES)).astype(np.int64)
 
 
 def strides(words: Words, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,7 +91,7 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add: Callable[[Words, np.nd
         total = np.zeros(shape, np.float32)
         for batch in batches:
             for part in chunks(batch):
-                words = split_words(part.column("text"), marks=True)
+                words = tokens(part.column("text"))
                 if len(words.start):
                     add(words, total)
         yield pa.record_batch([pa.array(np.arange(0, rows, block), pa.int32()),
@@ -111,7 +116,7 @@ def fit_space(docs: DataFrame, seed: int = 5) -> LatentSpace:
     Gram matrix with random vectors, from which its leading eigenvectors follow (Nystrom's method)."""
     def frequencies(words: Words, total: np.ndarray) -> None:
         passage = np.arange(len(words.start)) // (STRIDE * STRIDES)
-        held = np.sort(passage * FEATURES + features(words))
+        held = np.sort(passage * FEATURES + features(words.telling(words.hashes())))
         total[:, 0] += np.bincount(held[np.diff(held, prepend=-1) > 0] % FEATURES, minlength=FEATURES)
 
     held = _summed(docs, (FEATURES, 1), frequencies)[:, 0]
@@ -121,7 +126,7 @@ def fit_space(docs: DataFrame, seed: int = 5) -> LatentSpace:
 
     def spread(words: Words, total: np.ndarray) -> None:
         """Add the matrix's transpose times the matrix times random vectors, for passages side by side."""
-        rows, document, begin = strides(words, features(words))
+        rows, document, begin = strides(words, features(words.telling(words.hashes())))
         new = np.flatnonzero((begin - words.first[document]) % (STRIDE * STRIDES) == 0)
         by_passage = np.add.reduceat(shared.value.strides(rows), new, axis=0)
         tokens = np.diff(new, append=len(rows)) * STRIDE
@@ -202,6 +207,33 @@ def pieces(size: int) -> np.ndarray:
     return np.linspace(0, size, max(1, round(size / PASSAGE)) + 1).astype(np.int64)
 
 
+class Beginnings:
+    """Sequences of up to SHORTEST tokens, to be found in texts."""
+
+    def __init__(self, sequences: list[np.ndarray]) -> None:
+        self.by_length = []
+        lengths = np.array([len(s) for s in sequences], np.int64)
+        for length in np.unique(lengths):
+            number = np.flatnonzero(lengths == length)
+            key = np.array([sequence_hashes(sequences[i], int(length))[0] for i in number], np.uint64)
+            order = np.argsort(key)
+            likely = np.zeros(1 << 18, bool)
+            likely[key & np.uint64(len(likely) - 1)] = True
+            self.by_length.append((int(length), key[order], number[order], likely))
+
+    def find(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every place where a sequence stands within a document: its first token, and the sequence's number."""
+        places, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length, key, number, likely in self.by_length:
+            here = sequence_hashes(hashes, length)
+            at = np.flatnonzero(likely[here & np.uint64(len(likely) - 1)])
+            at = at[at + length <= words.first[np.searchsorted(words.first, at, "right")]]
+            low, high = (np.searchsorted(key, here[at], side) for side in ("left", "right"))
+            places.append(np.repeat(at, high - low))
+            numbers.append(number[_ranges(low, high - low)])
+        return np.concatenate(places), np.concatenate(numbers)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
@@ -211,7 +243,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
 
     Returns doc_id, item_id, cosine (of a passage and the piece of the item that it is most like), overlap
     (share of the whole item's tokens found in order) and first_token, where that passage begins. Case and marks don't count. Null
-    texts hold nothing; items under SHORTEST tokens are never reported; equal items each are.
+    texts hold nothing; equal items are each reported. Items under SHORTEST tokens are reported for exact
+    copies alone, where the first stands. In scripts without spaces a token is a character.
     Items are searched for about ITEMS at a time, fewer if they are long, each time in all documents.
     """
     spark = docs.sparkSession
@@ -225,39 +258,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
     space = space or fit_space(docs)
 
     def search(rows: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        words = split_words(pa.array([r["text"] for r in rows], pa.string()), marks=True)
-        hashes, feature = words.hashes(), features(words)
-        items, vectors, owners = [], [], []
+        words = tokens(pa.array([r["text"] for r in rows], pa.string()))
+        hashes = words.hashes()
+        telling = words.telling(hashes)
+        feature = features(telling)
+        items, vectors, owners, starts = [], [], [], []
         for row, a, b in zip(rows, words.first[:-1], words.first[1:]):
+            if a == b:
+                continue
+            # The last letters of an item don't have the next ones with them that they have in a text.
+            held = np.arange(a, b)
             if b - a >= SHORTEST:
-                masks: dict[int, int] = {}
-                for place, token in enumerate(hashes[a:b].tolist()):
-                    masks[token] = masks.get(token, 0) | 1 << place
-                items.append(Item(row["item_id"], int(b - a), masks, feature[a:b]))
-                cuts = a + pieces(b - a)
-                vectors += [space.strides(feature[None, i:j])[0] for i, j in zip(cuts[:-1], cuts[1:])]
-                owners += [len(items) - 1] * (len(cuts) - 1)
+                held = np.setdiff1d(held, words.few[words.few >= b - FOLLOWING])
+            masks: dict[int, int] = {}
+            for place, token in enumerate(telling[held].tolist()):
+                masks[token] = masks.get(token, 0) | 1 << place
+            items.append(Item(row["item_id"], len(held), masks, feature[held]))
+            cuts = a + pieces(b - a)
+            for i, j in zip(cuts[:-1], cuts[1:]):
+                vectors.append(space.strides(feature[None, i:j])[0])
+                owners.append(len(items) - 1)
+                starts.append(hashes[i:min(j, i + SHORTEST)])
         wanted = _unit(np.array(vectors, np.float32).reshape(-1, RANK))
-        shared = spark.sparkContext.broadcast((space, items, wanted, np.array(owners, np.int64)))
+        least = np.array([COSINE if len(s) == SHORTEST else np.inf for s in starts], np.float32)
+        shared = spark.sparkContext.broadcast((space, items, wanted, least, np.array(owners, np.int64), Beginnings(starts)))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            space, items, wanted, item_of = shared.value
+            space, items, wanted, least, item_of, beginnings = shared.value
             sizes = np.array([item.size for item in items], np.int64)
             rows_at_once = max(1, 4096 * ITEMS // max(ITEMS, len(wanted)))
             for batch in batches:
                 for part in chunks(batch):
-                    words = split_words(part.column("text"), marks=True)
+                    words = tokens(part.column("text"))
                     hashes = words.hashes()
                     if not len(hashes):
                         continue
-                    feature = features(words)
+                    telling = words.telling(hashes)
+                    feature = features(telling)
                     rows, document, begin = strides(words, feature)
                     vectors = passages(space.strides(rows), document)
                     found = []
-                    for at in range(0, len(vectors), rows_at_once):
-                        cosine = _unit(vectors[at:at + rows_at_once]) @ wanted.T
-                        row, piece = np.nonzero(cosine >= COSINE)
-                        like, row, column = cosine[row, piece], at + row, item_of[piece]
+
+                    def read(row: np.ndarray, piece: np.ndarray, like: np.ndarray) -> None:
+                        """Compare whole items with the text around passages that are like a piece of them."""
+                        column = item_of[piece]
                         # Passages close together for the size of the item are read as one, for the most similar.
                         step = np.maximum(sizes[column] // (4 * STRIDE), 1) * STRIDE
                         start = words.first[document[row]]
@@ -272,9 +316,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
                         last = np.minimum(words.first[owners + 1], near + step - STRIDE + PASSAGE + room)
                         for pair in np.flatnonzero(plausible(feature, first, last, [items[j].feature for j in column])):
                             owner, item = owners[pair], items[column[pair]]
-                            overlap = item.held_by(hashes[first[pair]:last[pair]].tolist())
+                            overlap = item.held_by(telling[first[pair]:last[pair]].tolist())
                             if overlap:
                                 found.append((owner, item.id, float(like[pair]), overlap, begin[row[pair]] - words.first[owner]))
+
+                    for at in range(0, len(vectors), rows_at_once):
+                        cosine = _unit(vectors[at:at + rows_at_once]) @ wanted.T
+                        row, piece = np.nonzero(cosine >= least)
+                        read(at + row, piece, cosine[row, piece])
+                    token, piece = beginnings.find(words, hashes)
+                    row = np.searchsorted(begin, token, "right") - 1
+                    short = least[piece] > 1
+                    # A short item once for each document.
+                    once = np.flatnonzero(short)[np.unique(document[row[short]] * len(wanted) + piece[short], return_index=True)[1]]
+                    chosen = np.concatenate([once, np.flatnonzero(~short)])
+                    token, row, piece, short = token[chosen], row[chosen], piece[chosen], short[chosen]
+                    like = np.einsum("ij,ij->i", _unit(vectors[row]), wanted[piece])
+                    read(row[~short], piece[~short], like[~short])
+                    for i in np.flatnonzero(short):
+                        owner = document[row[i]]
+                        found.append((owner, items[item_of[piece[i]]].id, float(like[i]), 1.0, token[i] - words.first[owner]))
                     if found:
                         owner, *columns = map(np.array, zip(*found))
                         yield pa.record_batch([part.column("doc_id").take(pa.array(owner)), *map(pa.array, columns)],

@@ -8,18 +8,31 @@ and not the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+FOLLOWING = 2
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # For tokens, ASCII marks separate words as white space does.
 _MARK = np.array([not chr(i).isalnum() for i in range(128)] + [False] * 128)
+# Characters of scripts that write words without spaces between them, and marks beyond ASCII, by code point.
+_FEW, _MANY, _STOP = 1, 2, 3  # letters of a small alphabet, ideographs and the like, marks and spaces
+_KIND = np.zeros(1 << 21, np.uint8)
+for _kind, _spans in {
+    _FEW: [(0xE00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1AAF), (0x1B00, 0x1B7F), (0x3031, 0x312F), (0x31F0, 0x31FF), (0xA980, 0xA9DF),
+           (0xAA60, 0xAADF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F)],
+    _MANY: [(0x2E80, 0x2FFF), (0x3005, 0x3007), (0x3021, 0x302F), (0x3190, 0x31EF), (0x3200, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)],
+    _STOP: [(0x2000, 0x200B), (0x2010, 0x205F), (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F),
+            (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)],
+}.items():
+    for _from, _to in _spans:
+        _KIND[_from:_to + 1] = _kind
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -67,6 +80,19 @@ class Words:
     first: np.ndarray
     start: np.ndarray  # of each word in data
     end: np.ndarray
+    few: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # words that are a letter of a script without spaces
+
+    def telling(self, hashes: np.ndarray) -> np.ndarray:
+        """The words' hashes, but a letter of a script without spaces counts with the next FOLLOWING words of
+        its document: alone it comes in any text."""
+        if not len(self.few):
+            return hashes
+        out = hashes.copy()
+        last = self.first[np.searchsorted(self.first, self.few, "right")]
+        for ahead in range(1, FOLLOWING + 1):
+            after = np.where(self.few + ahead < last, hashes[np.minimum(self.few + ahead, len(hashes) - 1)], np.uint64(0))
+            out[self.few] = join_hashes(out[self.few], after)
+        return out
 
     def hashes(self, lower: bool = False, most: int | None = None) -> np.ndarray:
         """A number per word; lower: A-Z count as a-z; most: only so many first bytes count."""
@@ -90,8 +116,21 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(texts: pa.Array, marks: bool = False) -> Words:
-    """Words of a binary or string column; a null has none. marks: ASCII marks end words too."""
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where characters with a kind begin and end in UTF-8 text, and their kinds."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, *more = (data[np.minimum(at + i, len(data) - 1)].astype(np.int64) for i in range(4))
+    second, third, fourth = (x & 63 for x in more)
+    code = np.where(lead < 0xF0, (lead & 15) << 12 | second << 6 | third, (lead & 7) << 18 | second << 12 | third << 6 | fourth)
+    kind = _KIND[code]
+    found = kind > 0
+    at = at[found]
+    return at, np.minimum(at + np.where(lead[found] < 0xF0, 3, 4), len(data)), kind[found]
+
+
+def split_words(texts: pa.Array, marks: bool = False, characters: bool = False) -> Words:
+    """Words of a binary or string column; a null has none. marks: ASCII marks end words too. characters: so do
+    other marks, and in scripts without spaces every character is a word."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
@@ -100,11 +139,17 @@ def split_words(texts: pa.Array, marks: bool = False) -> Words:
     inside = ~(_MARK if marks else _SPACE)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    begin = kind = np.zeros(0, np.int64)
+    if characters and len(data):
+        begin, stop, kind = _wide_characters(data)
+        edge[begin] = edge[stop] = True
+        for i in range(3):
+            inside[np.minimum(begin[kind == _STOP] + i, len(data) - 1)] = False
     before = np.concatenate([[False], inside])
     after = np.concatenate([inside, [False]])
     start = np.flatnonzero(after & (edge | ~before))
     end = np.flatnonzero(before & (edge | ~after))
-    return Words(data, np.searchsorted(start, offsets), start, end)
+    return Words(data, np.searchsorted(start, offsets), start, end, np.searchsorted(start, begin[kind == _FEW]))
 
 
 def chunks(batch: pa.RecordBatch, text: str = "text", most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

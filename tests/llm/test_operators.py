@@ -133,6 +133,17 @@ def test_long_items_are_found_whole(spark, texts):
     assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(len(texts) + i, i, 1.0) for i in range(4)}
 
 
+def test_short_items_and_scripts_without_spaces(spark, texts):
+    # Made-up questions, and other sentences of the same languages.
+    items = ["Zebra xylophone?", "水的沸点是多少度？答案是一百度。", "日本で一番高い山はどこですか。富士山です。", "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร", "山在哪里", "?!"]
+    clean = ["今天天气很好，我们一起去公园散步，然后回家吃晚饭，看了一部很长的电影。", "昨日は友達と一緒に映画を見に行きました。とても楽しかったです。",
+             "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะแล้วกลับบ้านมากินข้าวเย็นด้วยกัน", "xylophone zebra", None, "zebra"]
+    docs = texts + clean + ["a zebra, Xylophone b", *(c + items[i] + c for i, c in enumerate(clean[:3], 1)), "他问“山在哪里”吗"]
+    found = decontamination.find_leaks(_documents(spark, docs), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    first = len(texts) + len(clean)
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(first + i, i, 1.0) for i in range(5)}
+
+
 def test_models_tell_labelled_texts_apart(spark):
     rng = random.Random(1)
     toxic = [i % 4 == 0 for i in range(400)]  # made-up insults stand for toxic words
