@@ -116,12 +116,12 @@ def test_main_text():
 
 def test_leaks_are_found_and_clean_texts_left_alone(spark, texts):
     rng = random.Random(9)
-    items = [" ".join(rng.choices(WORDS, k=n)) for n in (12, 30, 50)]
-    docs = texts + [texts[5] + " " + items[0], items[1].upper() + " " + texts[6], texts[7] + items[2].replace("an", "an,") + texts[8]]
-    benchmark = spark.createDataFrame([*enumerate(items), (3, None), (4, "too short")], "item_id long, text string")
+    items = [" ".join(rng.choices(WORDS, k=n)) for n in (12, 30, 50, 400)]
+    docs = texts + [texts[5] + " " + items[0], items[1].upper() + " " + texts[6], texts[7] + items[2].replace("an", "an,") + texts[8],
+                    texts[9] + " " + items[3]]
+    benchmark = spark.createDataFrame([*enumerate(items), (4, None), (5, "too short")], "item_id long, text string")
     found = decontamination.find_leaks(_documents(spark, docs), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(len(texts) + 1, 1)}
-    assert {r.doc_id for r in found.collect()} <= set(range(len(texts), len(docs)))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(len(texts) + i, i) for i in range(4)}
 
 
 def test_long_items_are_found_whole(spark, texts):
