@@ -35,8 +35,13 @@ _ASIDE_WORDS = frozenset(
     "breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social cookie "
     "cookies consent notice alert popup modal overlay newsletter subscribe signup login comment comments respond disqus "
     "pagination pager complementary contentinfo search toolbar".split())
+# Those of them that mark what readers wrote, which can be longer than the article.
+_READER_WORDS = frozenset("comment comments respond disqus".split())
+_LONG = 80  # characters outside links in a block that reads like an article's
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
+_ARTICLE_TAGS = frozenset("html body article main".split())
+_HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr "
@@ -52,7 +57,8 @@ _KEPT_SHARE = 0.2  # of the best element's points, for a neighbour
 class _Element:
     tag: str
     parent: int
-    aside: bool
+    aside: bool  # by its tag, or hidden
+    names: frozenset[str]  # that may mark it or an element around it as an aside
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -60,18 +66,54 @@ class _Element:
 
 @dataclass
 class _Page:
-    elements: list[_Element] = field(default_factory=lambda: [_Element("", -1, False)])
+    elements: list[_Element] = field(default_factory=lambda: [_Element("", -1, False, frozenset())])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(name)}
+
+
 def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in _ASIDE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    return any(word.lower() in _ASIDE_WORDS for names in _NAMED.findall(attributes) for word in _WORD.findall("".join(names)))
+    return tag in _ASIDE_TAGS or bool(attributes) and tag not in _ARTICLE_TAGS and bool(_HIDDEN.search(attributes))
+
+
+def _aside_names(tag: str, attributes: str) -> frozenset[str]:
+    if not attributes or tag in _ARTICLE_TAGS:
+        return frozenset()
+    return frozenset(name for names in _NAMED.findall(attributes) for name in "".join(names).split() if _words(name) & _ASIDE_WORDS)
+
+
+def _without_asides(page: _Page) -> list[tuple[int, str, int]]:
+    """The blocks outside elements that their names mark as asides.
+
+    Names such as "has-sidebar" or "elementor-widget" also stand on wrappers around the article. A name
+    says nothing if its elements hold most of the page's text outside links, and also the page's headline
+    or main element, or else all there is to read. Names of listed words alone, such as "ad", and those of
+    readers' parts give way only if nothing at all stands elsewhere, however short.
+    """
+    elements, blocks = page.elements, page.blocks
+    names = frozenset().union(*(elements[at].names for at, _, _ in blocks))
+    if not names:
+        return blocks
+    central = frozenset().union(*(e.names for e in elements if e.tag in ("h1", "main") and not e.aside))
+    readers = {name for name in names if _words(name) & _READER_WORDS}
+    plain = {name for name in names if _words(name) <= _ASIDE_WORDS} | readers
+    unmarked = [(at, len(text) - links) for at, text, links in blocks if not elements[at].names]
+    anything = bool(unmarked) or any(e.tag in ("article", "main") and not e.names and not e.aside for e in elements)
+    article = any(size >= _LONG and elements[at].tag not in _HEADLINES for at, size in unmarked)
+    for group in (readers, names - readers):
+        total = sum(len(text) - links for _, text, links in blocks)
+        held = dict.fromkeys(group, 0)
+        for at, text, links in blocks:
+            for name in elements[at].names & group:
+                held[name] += len(text) - links
+        wrappers = {name for name in group if 2 * held[name] > total and (name in central or not (anything if name in plain else article))}
+        # "elementor-widget-heading" says no more than "elementor-widget" if what it adds isn't a listed word.
+        marks = {name for name in group - wrappers
+                 if not any(name.startswith(w) and not _words(name[len(w):]) & _ASIDE_WORDS for w in wrappers)}
+        blocks = [block for block in blocks if not elements[block[0]].names & marks]
+    return blocks
 
 
 def _parse(source: str) -> _Page:
@@ -127,7 +169,8 @@ def _parse(source: str) -> _Page:
                 close({"p"}, _HOLDERS)
             if tag in _ENDS:
                 close(_ENDS[tag], _HOLDERS - _ENDS[tag])
-            elements.append(_Element(tag, stack[-1], elements[stack[-1]].aside or _is_aside(tag, found[4])))
+            around = elements[stack[-1]]
+            elements.append(_Element(tag, stack[-1], around.aside or _is_aside(tag, found[4]), around.names | _aside_names(tag, found[4])))
             stack.append(len(elements) - 1)
             link_depth += tag == "a"
     add_text(at, len(source))
@@ -138,8 +181,8 @@ def _parse(source: str) -> _Page:
 def main_text(source: str) -> str:
     """The article's blocks, one per line, in page order; empty if the page has no such text."""
     page = _parse(source)
-    elements = page.elements
-    for at, text, links in page.blocks:
+    elements, blocks = page.elements, _without_asides(page)
+    for at, text, links in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
         # Text directly inside a container counts for the container itself.
         up = at if elements[at].tag in _HOLDERS else elements[at].parent
@@ -152,7 +195,7 @@ def main_text(source: str) -> str:
             elements[at].chars += len(text)
             elements[at].link_chars += links
             at = elements[at].parent
-    if not page.blocks:
+    if not blocks:
         return ""
     value = [e.score * (1 - e.link_chars / e.chars) if e.chars else 0.0 for e in elements]
     best = max(range(len(elements)), key=value.__getitem__)
@@ -161,7 +204,7 @@ def main_text(source: str) -> str:
         beside = e.parent == elements[best].parent and i != best and e.chars > 0
         reads_alike = beside and (value[i] >= _KEPT_SHARE * value[best] or e.tag == "p" and e.link_chars < e.chars / 4)
         kept[i] = i == best or reads_alike or e.parent >= 0 and kept[e.parent]
-    return "\n".join(text for at, text, _ in page.blocks if kept[at])
+    return "\n".join(text for at, text, _ in blocks if kept[at])
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

@@ -114,6 +114,18 @@ def test_main_text():
     assert [html_text.main_text(x) for x in ("", "<p", "<!-- a", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_inside_wrappers_named_like_asides():
+    long = "A sentence of the article, with some words in it, and then a few more to make it long enough."
+    aside = f"<div class=sidebar><p>{long[2:]}</div>"
+    for page in (f"<div class='layout has-sidebar'><h1>Head</h1><p>{long}<p>{long}{aside}</div>",
+                 f"<div class='elementor-widget elementor-widget-heading'><h1>Head</h1></div>{aside}"
+                 + f"<div class='elementor-widget elementor-widget-text'><p>{long}</div>" * 2,
+                 f"<div id=post class=comments-open><h1>Head</h1><p>{long}<p>{long}</div>",
+                 # Readers write more than the author.
+                 f"<div><h1>Head</h1><p>{long}<p>{long}</div><div class=comments>{'<p>I say, dear author, no. ' * 99}</div>"):
+        assert html_text.main_text(page) == f"Head\n{long}\n{long}"
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, texts):
     rng = random.Random(9)
     items = [" ".join(rng.choices(WORDS, k=n)) for n in (12, 30, 50, 400)]
