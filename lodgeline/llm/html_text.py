@@ -2,7 +2,8 @@
 
 Each paragraph passes points for its length and its commas to the elements around it, less the
 further up. The element with most points, discounted by the share of its text in links, holds
-the article; neighbours that read like it are kept too.
+the article or its longest part. All of the enclosing article element is kept, and so are
+neighbours that aren't mostly links.
 """
 
 from __future__ import annotations
@@ -50,7 +51,9 @@ _BLOCKS = frozenset(
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDERS = frozenset("html body article section main div ul ol dl table td th blockquote form".split())
 
-_KEPT_SHARE = 0.2  # of the best element's points, for a neighbour
+# Elements that are a part of a list, table or quotation.
+_PARTS = frozenset("li dt dd td th tr tbody thead tfoot blockquote".split())
+_LINKED = 0.5  # of the characters of a neighbour that is left out
 
 
 @dataclass
@@ -199,12 +202,31 @@ def main_text(source: str) -> str:
         return ""
     value = [e.score * (1 - e.link_chars / e.chars) if e.chars else 0.0 for e in elements]
     best = max(range(len(elements)), key=value.__getitem__)
+    return "\n".join(_around(elements, blocks, best))
+
+
+def _around(elements: list[_Element], blocks: list[tuple[int, str, int]], best: int) -> Iterator[str]:
+    """The texts of the article that the best element is in, and of what stands beside it."""
+    path = [best]
+    while elements[path[-1]].parent >= 0:
+        path.append(elements[path[-1]].parent)
+    tags = [elements[at].tag for at in path]
+    whole = max((n for n, tag in enumerate(tags) if tag == "article"), default=0)
+    if not {"article", "main"} & set(tags):  # elements around it that hold nothing else
+        while whole + 1 < len(path) and elements[path[whole + 1]].chars == elements[path[whole]].chars:
+            whole += 1
+    # Neighbours are looked for in the main element, or else in the one around the article.
+    last = max(whole + 1, *(n for n, tag in enumerate(tags) if tag == "main"), 0)
+    while last < len(path) and tags[last - 1] in _PARTS:
+        last += 1
+    around = set(path[whole + 1:last + 1])
     kept = [False] * len(elements)
     for i, e in enumerate(elements):
-        beside = e.parent == elements[best].parent and i != best and e.chars > 0
-        reads_alike = beside and (value[i] >= _KEPT_SHARE * value[best] or e.tag == "p" and e.link_chars < e.chars / 4)
-        kept[i] = i == best or reads_alike or e.parent >= 0 and kept[e.parent]
-    return "\n".join(text for at, text, _ in blocks if kept[at])
+        beside = e.parent in around and i not in around and e.link_chars < _LINKED * e.chars
+        kept[i] = i == path[whole] or beside or e.parent >= 0 and kept[e.parent]
+    for at, text, links in blocks:
+        if kept[at] or at in around and links < _LINKED * len(text):
+            yield text
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

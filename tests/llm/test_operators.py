@@ -126,6 +126,17 @@ def test_main_text_inside_wrappers_named_like_asides():
         assert html_text.main_text(page) == f"Head\n{long}\n{long}"
 
 
+def test_main_text_keeps_short_parts():
+    long = "A sentence of the article, with some words in it, and then a few more to make it long enough."
+    body, text = f"<p>{long}" * 10, "\n".join([long] * 10)
+    links = "<ul><li><a href=x>Other page</a><li><a href=y>One more</a></ul>"
+    assert html_text.main_text(f"<article><section>{body}</section><section><p>The end.</section></article>{links}") == text + "\nThe end."
+    short = "<ul><li>One<li>Two</ul><table><tr><td>Three</table><blockquote>Four</blockquote>"
+    for tag in ("article", "main", "div"):
+        page = f"{links}<{tag}><h1>Head</h1><div><div>{body}</div></div>{short}</{tag}>{links}"
+        assert html_text.main_text(page) == f"Head\n{text}\nOne\nTwo\nThree\nFour"
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, texts):
     rng = random.Random(9)
     items = [" ".join(rng.choices(WORDS, k=n)) for n in (12, 30, 50, 400)]
