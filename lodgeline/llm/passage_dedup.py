@@ -21,7 +21,9 @@ from lodgeline.llm.arrow import map_arrow
 from lodgeline.llm.words import Words, chunks, mix, sequence_hashes, sliding, split_words
 
 WINDOW = 20
-SKETCH_ROWS, ROW_BITS, BLOCK_BITS = 2, 27, 16  # 2^27 cells in each of two rows: 32 MB sent to every task
+SKETCH_ROWS, BLOCK_BITS = 2, 16
+LEAST_BITS, MOST_BITS = 27, 30  # 2^27 to 2^30 cells in each row: 32 to 256 MB sent to every Python worker
+ANCHOR_BYTES = 32  # of text for each anchor, about
 HELD_ANCHORS = 1 << 22  # in a partition's sketch before it is handed on
 TEXT_BYTES = 1 << 22  # texts whose windows are compared before any shuffle
 GROUP_WINDOWS = 1 << 20  # windows compared exactly in one group, about
@@ -56,59 +58,70 @@ def anchors(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray,
     return per_window, places[used & (places != 0)]
 
 
-def _cells(values: np.ndarray) -> np.ndarray:
+def row_bits(text_bytes: int) -> int:
+    """The sketch's cells a row, as a power of two: four for each anchor, within the bounds.
+
+    Where MOST_BITS binds, more windows than the repeated ones go on to the exact comparison.
+    """
+    return min(max((4 * text_bytes // ANCHOR_BYTES).bit_length(), LEAST_BITS), MOST_BITS)
+
+
+def _cells(values: np.ndarray, bits: int) -> np.ndarray:
     """The cell of each value in every row of the sketch."""
-    shift = np.uint64(64 - ROW_BITS)
-    return np.stack([(mix(values + np.uint64(row)) >> shift) + np.uint64(row << ROW_BITS) for row in range(SKETCH_ROWS)])
+    shift = np.uint64(64 - bits)
+    return np.stack([(mix(values + np.uint64(row)) >> shift) + np.uint64(row << bits) for row in range(SKETCH_ROWS)])
 
 
-def repeated_cells(docs: DataFrame, window: int) -> tuple[np.ndarray, int]:
-    """A bit per cell of the merged sketch, set if its count is over 1; and the number of anchors."""
+def repeated_cells(docs: DataFrame, window: int, cell_bits: int = LEAST_BITS) -> tuple[np.ndarray, int]:
+    """A bit per cell of the merged sketch, set if its count is over 1; and the number of windows."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, windows = [], 0, 0
 
         def handed_on() -> pa.RecordBatch:
-            cells = np.sort(_cells(np.concatenate(held)).ravel())
+            cells = np.sort(_cells(np.concatenate(held), cell_bits).ravel())
             # A third occurrence says nothing new.
             cells = cells[np.concatenate([np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]])]
             block = cells >> np.uint64(BLOCK_BITS)
             begin = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
             low = (cells & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.uint16)
-            return pa.record_batch([pa.array(block[begin].astype(np.int32)), pa.array([x.tobytes() for x in np.split(low, begin[1:])])],
-                                   names=["block", "cells"])
+            return pa.record_batch([pa.array(block[begin].astype(np.int32)), pa.array([x.tobytes() for x in np.split(low, begin[1:])]),
+                                    pa.array([windows] + [0] * (len(begin) - 1), pa.int64())], names=["block", "cells", "windows"])
 
         for batch in batches:
             for part in chunks(batch):
                 words = split_words(part.column("text"))
-                found = anchors(words, words.hashes(), window)[1]
+                per_window, found = anchors(words, words.hashes(), window)
+                windows += int(np.count_nonzero(per_window))
                 if len(found):
                     held.append(found)
                     size += len(found)
                 if size >= HELD_ANCHORS:
                     yield handed_on()
-                    held, size = [], 0
+                    held, size, windows = [], 0, 0
         if held:
             yield handed_on()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
+        windows: dict[int, int] = {}
         for batch in batches:
-            for block, cells in zip(batch.column("block").to_pylist(), batch.column("cells")):
+            for block, cells, found in zip(batch.column("block").to_pylist(), batch.column("cells"), batch.column("windows").to_pylist()):
+                windows[block] = windows.get(block, 0) + found
                 count = counts.setdefault(block, np.zeros(1 << BLOCK_BITS, np.uint8))
                 more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=1 << BLOCK_BITS)
                 np.minimum(count + more, 2, out=count, casting="unsafe")
         for block, count in counts.items():
             yield pa.record_batch([pa.array([block], pa.int32()), pa.array([np.packbits(count > 1).tobytes()]),
-                                   pa.array([int(np.count_nonzero(count))])], names=["block", "bits", "used"])
+                                   pa.array([windows[block]], pa.int64())], names=["block", "bits", "windows"])
 
-    merged = docs.select("text").transform(map_arrow, sketch, "block int, cells binary").repartition("block").transform(
-        map_arrow, merge, "block int, bits binary, used long")
-    bits, used = np.zeros(SKETCH_ROWS << ROW_BITS >> 3, np.uint8), 0
+    merged = docs.select("text").transform(map_arrow, sketch, "block int, cells binary, windows long").repartition("block").transform(
+        map_arrow, merge, "block int, bits binary, windows long")
+    bits, windows = np.zeros(SKETCH_ROWS << cell_bits >> 3, np.uint8), 0
     size = 1 << BLOCK_BITS >> 3
-    for row in merged.toLocalIterator():  # 32 MB in all, whatever the corpus
+    for row in merged.toLocalIterator():  # 256 MB in all at most
         bits[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-        used += row["used"]
-    return bits, used // SKETCH_ROWS
+        windows += row["windows"]
+    return bits, windows
 
 
 def _later(hash_: np.ndarray, check: np.ndarray, document: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,9 +152,10 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     Each window that may be repeated is compared within its part of the texts first; only the
     earliest of equal ones goes on to its group.
     """
-    bits, size = repeated_cells(docs, window)
+    cell_bits = row_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    bits, windows = repeated_cells(docs, window, cell_bits)
     sketch = docs.sparkSession.sparkContext.broadcast(bits)
-    groups = size * window // (4 * GROUP_WINDOWS) + 1
+    groups = windows // GROUP_WINDOWS + 1
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +163,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
                 words = split_words(part.column("text"))
                 hashes = words.hashes()
                 anchor = anchors(words, hashes, window)[0]
-                cells = _cells(anchor)
+                cells = _cells(anchor, cell_bits)
                 bit = np.uint8(7) - (cells & np.uint64(7)).astype(np.uint8)
                 maybe = ((sketch.value[cells >> np.uint64(3)] >> bit) & 1).all(axis=0)
                 at = np.flatnonzero(maybe & (anchor != 0))

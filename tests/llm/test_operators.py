@@ -58,6 +58,15 @@ def test_passages(spark, texts):
         assert (found[i].n_words, found[i].n_removed) == (len(words), len(gone))
 
 
+def test_passage_groups_and_sketch_follow_the_corpus(spark, texts, monkeypatch):
+    windows = sum(max(0, len((t or "").split()) - 19) for t in texts)
+    assert passage_dedup.repeated_cells(_documents(spark, texts), 20)[1] == windows
+    assert [passage_dedup.row_bits(n) for n in (0, 1 << 29, 4 << 30, 30 << 30)] == [27, 27, 30, 30]
+    monkeypatch.setattr(passage_dedup, "LEAST_BITS", 16)
+    monkeypatch.setattr(passage_dedup, "GROUP_WINDOWS", 100)
+    test_passages(spark, texts)
+
+
 def test_near_duplicates(spark, texts):
     found = {r.doc_id: r for r in near_dedup.near_duplicates(_documents(spark, texts), near_dedup.Similarity(words=2)).collect()}
     words = [[w.lower() for w in (t or "").split()] for t in texts]
