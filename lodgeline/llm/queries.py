@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import (decontamination, exact_dedup, html_text, mixing, near_dedup, passage_dedup, quality, sharding,
-                            tokens, toxicity)
+from lodgeline.llm import (decontamination, exact_dedup, html_text, mixing, near_dedup, passage_dedup, phrases, quality,
+                            repetition, sharding, simhash, tokens, toxicity)
 from lodgeline.llm.storage import read_table, stored
 from lodgeline.operators.joins import bounded_broadcast
 
@@ -80,3 +80,24 @@ def near_duplicate_groups(spark: SparkSession, source_root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontamination.find_leaks(read_table(spark, source_root, "documents"), read_table(spark, source_root, "benchmark"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return repetition.periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, source_root: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that it is linked to."""
+    groups = simhash.simhash_groups(read_table(spark, source_root, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def phrase_collocations(spark: SparkSession, source_root: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more often than by chance."""
+    return phrases.collocations(read_table(spark, source_root, "documents"))
