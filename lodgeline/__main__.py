@@ -1,7 +1,7 @@
 """Run one job from the command line: ``python -m lodgeline JOB SOURCE_ROOT [--rows N] [--out PATH]``.
 
 Prints the first rows of the result, or writes it as Parquet with ``--out``. Jobs are the
-functions of :mod:`lodgeline.jobs` and :mod:`lodgeline.jobs.operators`; ``--list`` names them.
+functions of :mod:`lodgeline.jobs`, its ``targets`` and its ``operators``; ``--list`` names them.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import inspect
 import sys
 
 from lodgeline import jobs
-from lodgeline.jobs import operators
+from lodgeline.jobs import operators, targets
 
 
 def available() -> dict:
     out = {}
-    for module in (jobs, operators):
+    for module in (jobs, targets, operators):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and fn.__module__ == module.__name__:
                 out[name] = fn

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from lodgeline.operators import gates
 from lodgeline.operators.multiset import multiset_difference
-from lodgeline.plans import audits, cleaning, enrich, migration, reconcile
+from lodgeline.plans import audits, cleaning, enrich, migration, reconcile, upkeep
 from lodgeline.session import new_run_dir
 from lodgeline.sources import layers
 from lodgeline.sources.files import path_exists, read_source, source_path
+from lodgeline.sources.versions import Target, Version
 from lodgeline.tables import BOOKINGS, SPECS, TABLE_ORDER
 
 
@@ -238,13 +239,15 @@ def gate_log(spark: SparkSession, source_root: str) -> DataFrame:
 
 # Layers and the whole migration.
 
-def _migrated(spark: SparkSession, source_root: str, label: str, target: str | None) -> layers.Layout:
+def _migrated(spark: SparkSession, source_root: str, label: str, target: str | None) -> Version:
     """The finished migration under ``target``, which is only read, or else a new one in a fresh folder."""
-    if target:
-        return layers.Layout(target.rstrip("/"))
-    layout = layers.Layout(new_run_dir(spark, label))
-    migration.migrate(spark, _locations(source_root), layout)
-    return layout
+    at = Target(target.rstrip("/") if target else new_run_dir(spark, label))
+    if not target:
+        upkeep.migrate_into(spark, _locations(source_root), at)
+    version = at.current(spark)
+    if version is None:
+        raise ValueError(f"nothing has been migrated to {target} yet")
+    return version
 
 
 def ingest_raw(spark: SparkSession, source_root: str) -> DataFrame:
@@ -299,41 +302,37 @@ def split_metrics(spark: SparkSession, source_root: str) -> DataFrame:
 def migrate_end_to_end(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """The whole migration; returns the reconciliation report read from the written layers.
 
-    The layers go to ``target``, replacing those of an earlier run, or else to a fresh folder.
+    The layers become the newest version of ``target``, or else go to a fresh folder.
     """
-    layout = layers.Layout(target.rstrip("/") if target else new_run_dir(spark, "migration"))
-    migration.migrate(spark, _locations(source_root), layout)
-    return migration.report_of(spark, layout)
+    at = Target(target.rstrip("/") if target else new_run_dir(spark, "migration"))
+    return migration.report_of(spark, upkeep.migrate_into(spark, _locations(source_root), at).layout)
 
 
-# Reports on a migration: the finished one under ``target`` if given, else a new one.
+# Reports on a migration: the finished one under ``target`` as it stands now if given, else a new one.
 
 def reconciliation_report(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Per-table counts, ratio, error rate and verdict, plus the analytics total."""
-    return migration.report_of(spark, _migrated(spark, source_root, "reconcile", target))
+    return upkeep.report_now(spark, _migrated(spark, source_root, "reconcile", target))
 
 
 def dashboard_series(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Row counts per table and series with each table's verdict, for the dashboard."""
-    return reconcile.dashboard_series(migration.report_of(spark, _migrated(spark, source_root, "dashboard", target)))
+    return reconcile.dashboard_series(upkeep.report_now(spark, _migrated(spark, source_root, "dashboard", target)))
 
 
 def layer_counts(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Rows of every layer per table after a migration, plus the analytics total."""
-    layout = _migrated(spark, source_root, "layers", target)
-    return migration.layer_counts_by_table(spark.read.parquet(layout.meta("layer_counts")))
+    return migration.layer_counts_by_table(upkeep.table_counts(spark, _migrated(spark, source_root, "layers", target)))
 
 
 def union_table_counts(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """(layer, tbl, rows) for the ten layer tables after a migration."""
-    layout = _migrated(spark, source_root, "tablecounts", target)
-    return spark.read.parquet(layout.meta("layer_counts"))
+    return upkeep.table_counts(spark, _migrated(spark, source_root, "tablecounts", target))
 
 
 def step_durations(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
     """Measured wall time of each step of one migration run."""
-    layout = _migrated(spark, source_root, "steps", target)
-    return spark.read.parquet(layout.meta("step_durations"))
+    return spark.read.parquet(_migrated(spark, source_root, "steps", target).layout.meta("step_durations"))
 
 
 def migrate_rerun(spark: SparkSession, source_root: str) -> DataFrame:

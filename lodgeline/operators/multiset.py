@@ -67,3 +67,20 @@ def content_fingerprint(df: DataFrame) -> DataFrame:
     """(rows, fingerprint): an order-independent checksum of a frame's multiset of rows."""
     h = F.xxhash64(*null_safe(df.columns))
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).alias("fingerprint"))
+
+
+def multiset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row (rows_first, rows_second, rows_removed, rows_added) on two states of a table.
+
+    Copies of whole rows that only one state has count as removed or added. Rows meet as two
+    64-bit hashes, so the shuffle carries no values.
+    """
+    def hashed(df: DataFrame, first: int) -> DataFrame:
+        columns = null_safe(before.columns)
+        return df.select(F.xxhash64(*columns).alias("_a"), F.xxhash64(F.lit(1), *columns).alias("_b"),
+                         F.lit(first).alias("_first"), F.lit(1 - first).alias("_second"))
+
+    counts = hashed(before, 1).union(hashed(after, 0)).groupBy("_a", "_b").agg(F.sum("_first").alias("f"), F.sum("_second").alias("s"))
+    return counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(name) for name, x in (
+        ("rows_first", F.col("f")), ("rows_second", F.col("s")), ("rows_removed", F.greatest(F.col("f") - F.col("s"), F.lit(0))),
+        ("rows_added", F.greatest(F.col("s") - F.col("f"), F.lit(0))))])

@@ -92,8 +92,11 @@ def _ddl(schema: T.StructType, not_null: tuple[str, ...]) -> str:
 
 def _create_databases(spark: SparkSession, layout: Layout, database_prefix: str) -> None:
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}` "
-                  f"LOCATION '{layout.root}/_catalog/{database_prefix}{layer}.db'")
+        _create_database(spark, f"{database_prefix}{layer}", f"{layout.root}/_catalog/{database_prefix}{layer}.db")
+
+
+def _create_database(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
 def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "",
@@ -112,7 +115,8 @@ def declare_layers(spark: SparkSession, layout: Layout, database_prefix: str = "
                      max_workers=10)
     for dt_ in tables:
         name = f"`{database_prefix}{dt_.layer}`.`{dt_.table_name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            _show(spark, name, None)
         spark.sql(f"CREATE TABLE {name} ({_ddl(dt_.schema, dt_.not_null)}) USING parquet LOCATION '{dt_.location}'")
         for pos, col in enumerate(spark.catalog.listColumns(f"{database_prefix}{dt_.layer}.{dt_.table_name}"), 1):
             rows.append((dt_.layer, dt_.table_name, pos, col.name, col.dataType, col.name not in dt_.not_null))
@@ -144,11 +148,47 @@ def bind_table(spark: SparkSession, table_name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION '{path}'")
 
 
+def _shown_by(spark: SparkSession, name: str) -> str | None:
+    """The query whose rows a name shows now, None if there is no such name."""
+    if not spark.catalog.tableExists(name):
+        return None
+    facts = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if facts["Type"] == "MANAGED":
+        raise ValueError(f"{name} is a managed table, which would lose its rows")
+    return facts.get("View Text") or f"SELECT * FROM parquet.`{facts['Location']}`"
+
+
+def _show(spark: SparkSession, name: str, query: str | None) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")  # leaves its data alone
+    spark.sql(f"DROP VIEW IF EXISTS {name}" if query is None else f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def switch_names(spark: SparkSession, databases: Mapping[str, str], queries: Mapping[str, str],
+                 then: Callable[[], None] = lambda: None) -> None:
+    """Let every name show the rows of its query, and do what follows; if anything fails, no name changes.
+
+    ``databases`` are created at their locations if absent. Each name switches without a gap in which
+    it would be missing, unless it was a table so far.
+    """
+    for database, location in databases.items():
+        _create_database(spark, database, location)
+    before = {name: _shown_by(spark, name) for name in queries}
+    try:
+        for name, query in queries.items():
+            _show(spark, name, query)
+        then()
+    except BaseException:
+        for name, query in before.items():
+            _show(spark, name, query)
+        raise
+
+
 def bind_layers(spark: SparkSession, layout: Layout, database_prefix: str = "") -> None:
-    """Let the ten layer tables, ``<prefix><layer>.<table>``, read what is written under ``layout``."""
+    """Let the ten names ``<prefix><layer>.<table>`` show what is written under ``layout``, all of them or none."""
     _create_databases(spark, layout, database_prefix)
-    for table in declared_tables(layout):
-        bind_table(spark, f"{database_prefix}{table.layer}.{table.table_name}", table.location)
+    switch_names(spark, {}, {f"`{database_prefix}{t.layer}`.`{t.table_name}`": f"SELECT * FROM parquet.`{t.location}`"
+                             for t in declared_tables(layout)})
 
 
 INGEST_SCHEMA = "table_name string, rows_ingested bigint, min_rows bigint, passed boolean, reason string"

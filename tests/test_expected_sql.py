@@ -3,7 +3,7 @@
 import pytest
 
 from lodgeline import jobs
-from lodgeline.jobs import operators
+from lodgeline.jobs import operators, targets
 from lodgeline.jobs.expected import expected_sql_all
 from tests.compare import assert_same, duckdb_for
 
@@ -14,6 +14,5 @@ CASES = sorted(expected_sql_all())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, job, folder):
     source = f"{data_dir}/{folder}"
-    df = getattr(jobs, job, None) or getattr(operators, job)
-    df = df(spark, source)
-    assert_same(df, duckdb_for(source), expected_sql_all()[job])
+    function = next(getattr(module, job) for module in (jobs, operators, targets) if hasattr(module, job))
+    assert_same(function(spark, source), duckdb_for(source), expected_sql_all()[job])
