@@ -16,7 +16,7 @@ from lodgeline.operators.multiset import multiset_difference
 from lodgeline.plans import audits, cleaning, enrich, migration, reconcile, upkeep
 from lodgeline.session import new_run_dir
 from lodgeline.sources import layers
-from lodgeline.sources.files import path_exists, read_source, source_path
+from lodgeline.sources.files import path_exists, read_if_any, read_source, source_path
 from lodgeline.sources.versions import Target, Version
 from lodgeline.tables import BOOKINGS, SPECS, TABLE_ORDER
 
@@ -168,16 +168,23 @@ def null_profile(spark: SparkSession, source_root: str) -> DataFrame:
 
 # Quality gates over the sources.
 
-def _split_counts(spark: SparkSession, source_root: str) -> DataFrame:
-    """(table_name, source_rows, staging_rows, error_rows): one scan per table.
+SPLIT_COUNTS = "table_name string, staging_rows bigint, error_rows bigint, source_rows bigint"
+
 
-    The result is three rows of counts; it is computed once and held as a small local
-    frame so that several gates can read it without rescanning the sources.
+def _counts_of(spark: SparkSession, sources: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, staging_rows, error_rows, source_rows): one scan per table.
+
+    The result is a row per table; it is computed once and held as a small local frame so that
+    several gates can read it without rescanning the sources.
     """
-    counts = audits.routing_summary(_sources(spark, source_root)).select(
-        "table_name", F.col("input_rows").alias("source_rows"), F.col("clean_rows").alias("staging_rows"),
-        F.col("error_records").alias("error_rows"))
-    return spark.createDataFrame(counts.collect(), counts.schema)
+    counts = audits.routing_summary(sources).select(
+        "table_name", F.col("clean_rows").alias("staging_rows"), F.col("error_records").alias("error_rows"),
+        F.col("input_rows").alias("source_rows"))
+    return spark.createDataFrame(counts.collect(), SPLIT_COUNTS)
+
+
+def _split_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    return _counts_of(spark, _sources(spark, source_root))
 
 
 def _locations(source_root: str) -> dict[str, str]:
@@ -189,24 +196,32 @@ def gate_source_exists(spark: SparkSession, source_root: str) -> DataFrame:
     return gates.gate_source_exists(spark, _locations(source_root), lambda p: path_exists(spark, p))
 
 
-def _observed_rows(spark: SparkSession, source_root: str) -> DataFrame:
-    return audits.row_counts(_sources(spark, source_root)).withColumnRenamed("rows", "observed")
+def _present(spark: SparkSession, source_root: str) -> dict[str, DataFrame | None]:
+    """The sources that can be read; None for one that is missing or has no files."""
+    return {t: read_if_any(spark, path) if path_exists(spark, path) else None for t, path in _locations(source_root).items()}
+
+
+def _observed_rows(spark: SparkSession, source_root: str, sources: dict[str, DataFrame | None]) -> DataFrame:
+    """(table_name, observed) for every table: 0 if its folder is empty, NULL if there is none."""
+    absent = [(t, 0 if path_exists(spark, source_path(source_root, t)) else None) for t, df in sources.items() if df is None]
+    out = spark.createDataFrame(absent, "table_name string, observed bigint")
+    present = {t: df for t, df in sources.items() if df is not None}
+    return out.unionByName(audits.row_counts(present).withColumnRenamed("rows", "observed")) if present else out
 
 
 def gate_min_rows(spark: SparkSession, source_root: str) -> DataFrame:
     """Each source is non-empty and holds at least its minimum rows."""
-    return gates.gate_min_rows(_observed_rows(spark, source_root), migration.DEFAULT_MIN_ROWS)
+    return gates.gate_min_rows(_observed_rows(spark, source_root, _present(spark, source_root)), migration.DEFAULT_MIN_ROWS)
 
 
-def _required(spark: SparkSession, source_root: str) -> DataFrame:
-    src = _sources(spark, source_root)
-    return gates.gate_required_columns(spark, {t: src[t].columns for t in TABLE_ORDER},
+def _required(spark: SparkSession, sources: dict[str, DataFrame | None]) -> DataFrame:
+    return gates.gate_required_columns(spark, {t: df.columns if df is not None else [] for t, df in sources.items()},
                                        {t: SPECS[t].required for t in TABLE_ORDER})
 
 
 def gate_required_columns(spark: SparkSession, source_root: str) -> DataFrame:
     """Every required column name is present in each source; reads no rows."""
-    return _required(spark, source_root)
+    return _required(spark, _present(spark, source_root))
 
 
 def gate_not_null(spark: SparkSession, source_root: str) -> DataFrame:
@@ -230,11 +245,18 @@ def slo_verdict(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def gate_log(spark: SparkSession, source_root: str) -> DataFrame:
-    """One record per gate and table, every gate evaluated for every table."""
-    split = _split_counts(spark, source_root)
-    observed = split.select("table_name", F.col("source_rows").alias("observed"))
-    return gates.gate_log(gates.gate_min_rows(observed, migration.DEFAULT_MIN_ROWS),
-                          _required(spark, source_root), gates.gate_row_ratio(split), gates.gate_error_rate(split))
+    """One record per gate and table, kept as a table; a source that can't be cleaned fails its gates."""
+    sources = _present(spark, source_root)
+    observed = _observed_rows(spark, source_root, sources)
+    observed = spark.createDataFrame(observed.collect(), observed.schema)  # a row per table
+    whole = {t: df for t, df in sources.items() if df is not None and not gates.missing_required(df.columns, SPECS[t].required)}
+    counted = _counts_of(spark, whole) if whole else spark.createDataFrame([], SPLIT_COUNTS)
+    split = observed.join(counted.drop("source_rows"), "table_name", "left").select(
+        "table_name", F.col("observed").alias("source_rows"), "staging_rows", "error_rows")
+    path = layers.Layout(new_run_dir(spark, "gates")).meta("gate_log")
+    layers.write_parquet(gates.gate_log(gates.gate_min_rows(observed, migration.DEFAULT_MIN_ROWS), _required(spark, sources),
+                                        gates.gate_row_ratio(split), gates.gate_error_rate(split)), path)
+    return spark.read.parquet(path)
 
 
 # Layers and the whole migration.
@@ -340,35 +362,7 @@ def migrate_rerun(spark: SparkSession, source_root: str) -> DataFrame:
     return migration.rerun_counts(spark, _locations(source_root), layers.Layout(new_run_dir(spark, "rerun")))
 
 
-# Synthetic data and defect planting, sized by the given tables.
-
-def synth_hotels(spark: SparkSession, source_root: str) -> DataFrame:
-    """Seeded synthetic hotels as many as the hotels source, with planted defects."""
-    from lodgeline.operators import synth
-
-    src = read_source(spark, source_root, "hotels")
-    return synth.synth_hotels(spark, src.count(), seed=42).select(*[F.col(c).cast(src.schema[c].dataType)
-                                                                    for c in src.columns])
-
-
-def synth_customers(spark: SparkSession, source_root: str) -> DataFrame:
-    """Seeded synthetic customers as many as the customers source, with planted defects."""
-    from lodgeline.operators import synth
-
-    src = read_source(spark, source_root, "customers")
-    return synth.synth_customers(spark, src.count(), seed=42).select(*[F.col(c).cast(src.schema[c].dataType)
-                                                                       for c in src.columns])
-
-
-def synth_bookings(spark: SparkSession, source_root: str) -> DataFrame:
-    """Seeded synthetic bookings as many as the bookings source, over synthetic dimensions."""
-    from lodgeline.operators import synth
-
-    src = _sources(spark, source_root)
-    b = src["bookings"]
-    out = synth.synth_bookings(spark, b.count(), src["hotels"].count(), src["customers"].count(), seed=42)
-    return out.select(*[F.col(c).cast(b.schema[c].dataType) for c in b.columns])
-
+# Defect planting, sized by the given tables.
 
 # Fraction of rows that receive a planted value in the planting jobs.
 PLANT_FRACTION = 0.01
@@ -384,10 +378,10 @@ def inject_values(spark: SparkSession, source_root: str) -> DataFrame:
 
 def inject_malformed(spark: SparkSession, source_root: str) -> DataFrame:
     """Customers with signup_date overwritten in 1% of occurrences by malformed strings in turn."""
-    from lodgeline.operators import inject, synth
+    from lodgeline.operators import inject
 
     c = read_source(spark, source_root, "customers")
-    return inject.inject_malformed(c, "signup_date", synth.BAD_DATES, int(c.count() * PLANT_FRACTION), seed=42)
+    return inject.inject_malformed(c, "signup_date", inject.BAD_DATES, int(c.count() * PLANT_FRACTION), seed=42)
 
 
 def load_raw_layer(spark: SparkSession, source_root: str) -> DataFrame:
@@ -428,20 +422,3 @@ def booking_revisions(spark: SparkSession, source_root: str) -> DataFrame:
     """Bookings sent in several versions across the source and the landed files, with what changed."""
     return audits.booking_revisions(read_source(spark, source_root, "bookings"),
                                     read_source(spark, source_root, "booking_landings"))
-
-
-def synth_dimensions(spark: SparkSession, source_root: str) -> DataFrame:
-    """Both synthetic dimensions in one frame: hotels and customers by name, tagged by table.
-
-    Columns of the other table are NULL on each row; sizes follow the two source tables.
-    """
-    hotels = synth_hotels(spark, source_root).withColumn("table_name", F.lit("hotels"))
-    customers = synth_customers(spark, source_root).withColumn("table_name", F.lit("customers"))
-    return hotels.unionByName(customers, allowMissingColumns=True).select(
-        "table_name", "hotel_id", "customer_id", "name", "city", "country_code", "star_rating", "email",
-        "signup_date")
-
-
-def synth_facts(spark: SparkSession, source_root: str) -> DataFrame:
-    """Synthetic bookings over synthetic dimensions, as many as the bookings source."""
-    return synth_bookings(spark, source_root)

@@ -128,7 +128,8 @@ def _log_rows(gate: str, df: DataFrame, message: Column) -> DataFrame:
 
 def min_rows_log(min_rows: DataFrame) -> DataFrame:
     """The log records of the minimum-row gate, all there is when ingestion stops a run."""
-    return _log_rows("QG1", min_rows, F.format_string("rows=%d (min=%d), %s", "observed", "threshold", "reason"))
+    return _log_rows("QG1", min_rows, F.format_string(
+        "the source has %s rows and needs at least %d: %s", F.coalesce(F.col("observed").cast("string"), F.lit("no")), "threshold", "reason"))
 
 
 def required_log(required: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ from lodgeline.operators.multiset import null_safe
 from lodgeline.session import new_run_dir
 
 _MASK = 0x7FFFFFFFFFFFFFFF
+
+# Dates to plant, each malformed in its own way: no leap day, month 0, a digit short, a trailing space,
+# the year last, and nothing at all.
+BAD_DATES = ("20210229", "20220011", "2020123", "20191105 ", "07122021", "")
 _BUCKET_BITS = 12
 # Candidate rows a single top-k may keep per task; above it the histogram narrows first.
 TOP_K_LIMIT = 1_000_000
@@ -155,45 +159,3 @@ def inject_malformed(df: DataFrame, column: str, values: Sequence[str], n: int,
     return _assign(df, n, seed, f"malformed:{column}",
                    lambda rank: {column: F.element_at(arr, (F.pmod(rank, F.lit(len(values))) + 1).cast("int"))},
                    needs_rank=True)
-
-
-class KeyChoice:
-    """The k keys of 1..n with the smallest (hash, key): a membership test and ranks."""
-
-    def __init__(self, seed: int, salt: str, bound: tuple[int, int] | None, ranks: DataFrame | None = None):
-        self.seed, self.salt, self.bound, self.ranks = seed, salt, bound, ranks
-
-    def hash_of(self, key: Column) -> Column:
-        return F.xxhash64(F.lit(int(self.seed)), F.lit(self.salt), key).bitwiseAND(F.lit(_MASK))
-
-    def __call__(self, key: Column) -> Column:
-        if self.bound is None:
-            return F.lit(False)
-        t_h, t_k = self.bound
-        h = self.hash_of(key)
-        return (h < F.lit(t_h)) | ((h == F.lit(t_h)) & (key <= F.lit(t_k)))
-
-
-def chosen_keys(spark: SparkSession, n: int, seed: int, salt: str, k: int, ranked_keys: bool = False) -> KeyChoice:
-    """Choose exactly min(k, n) of the keys 1..n by seeded hash, working on the key range only.
-
-    With ``ranked_keys`` the choice also carries ``ranks``, a frame of (key, _rank) in hash order.
-    """
-    choice = KeyChoice(seed, salt, None)
-    if k <= 0 or n <= 0:
-        return choice
-    keys = spark.range(1, n + 1).select(F.col("id").alias("k"), choice.hash_of(F.col("id")).alias("_h"))
-    t = nth_smallest(keys, min(k, n))
-    on_t = F.col("_h") == t
-    stats = keys.agg(F.count_if(F.col("_h") < t).alias("below"), F.count_if(on_t).alias("at"),
-                     F.min(F.when(on_t, F.col("k"))).alias("first")).first()
-    take = min(k, n) - int(stats["below"])
-    last_key = stats["first"]
-    if take > 1:
-        last_key = (keys.filter(on_t).select("k").orderBy("k").limit(take)
-                    .agg(F.max("k").alias("k")).first()["k"])
-    choice = KeyChoice(seed, salt, (t, int(last_key)))
-    if ranked_keys:
-        members = keys.filter(choice(F.col("k")))
-        choice.ranks = ranked(members, ["_h", "k"], min(k, n), spark).select("k", "_rank")
-    return choice

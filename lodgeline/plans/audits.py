@@ -33,7 +33,7 @@ def unrouted_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def routing_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table; input = clean + rejected + unrouted, records = rejected + two-reason."""
-    return _union([routing_counts(sources[t], SPECS[t]) for t in TABLE_ORDER])
+    return _union([routing_counts(sources[t], SPECS[t]) for t in TABLE_ORDER if t in sources])
 
 
 def multi_reason_rows(sources: Mapping[str, DataFrame], tables=("hotels", "customers")) -> DataFrame:
@@ -151,7 +151,7 @@ def null_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
 def row_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for each source, repeats included."""
     return _union([sources[t].agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-        F.lit(t).alias("table_name"), "rows") for t in TABLE_ORDER])
+        F.lit(t).alias("table_name"), "rows") for t in TABLE_ORDER if t in sources])
 
 
 # The booking columns that make up a landing file's content.

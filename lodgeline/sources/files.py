@@ -35,32 +35,31 @@ def read_source(spark: SparkSession, source_root: str, table: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when something exists at ``path`` (a file or folder, even one with zero rows).
+    """True when something exists at ``path``: a file, also a damaged one, or a folder, also an empty one.
 
-    Only a missing path is False; a folder without data files exists, and a location whose
-    files cannot be decoded exists too (reading it then fails loudly).
+    Storage and login errors are raised; they say nothing about the path.
     """
     try:
-        spark.read.parquet(path).schema
+        spark.read.format("binaryFile").load(path).schema
         return True
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return False
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        return True
+        raise
 
 
 def write_finished(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` was committed, not merely begun."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows at an existing path; None for a folder without data files, which has no columns either."""
     try:
-        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").schema
-        return True
+        return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return False
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
         raise
 
 
@@ -79,25 +78,6 @@ def write_quarantine(df: DataFrame, path: str) -> None:
     write_parquet(df, path)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Match columns to a declared schema by name, ignoring case.
-
-    Columns come out in declared order and type; extra columns are dropped and missing
-    ones are NULL. Casting uses ``try_cast`` so a bad value becomes NULL, not an error.
-    """
-    from pyspark.sql import functions as F
-
-    by_lower = {c.lower(): c for c in df.columns}
-    cols = []
-    for f in schema.fields:
-        src = by_lower.get(f.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.col(f"`{src}`").try_cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def load_by_name(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Load files into a declared schema, matching column names case-insensitively.
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lodgeline.session import unique_suffix
 from lodgeline.operators.multiset import content_fingerprint
-from lodgeline.sources.files import ANY_AGE, literal_path, load_by_name, path_exists, write_finished, write_parquet
+from lodgeline.sources.files import ANY_AGE, literal_path, load_by_name, path_exists, read_if_any, write_finished, write_parquet
 from lodgeline.tables import ENRICHED_SCHEMA, SPECS, TABLE_ORDER
 
 LAYERS = ("raw", "staging", "quarantine", "analytics")
@@ -209,7 +209,8 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
         if not path_exists(spark, path):
             rows.append((t, None, minimum, False, "missing"))
             break
-        n = spark.read.parquet(path).count()
+        found = read_if_any(spark, path)
+        n = found.count() if found else 0
         reason = "empty" if n == 0 else "too_few" if n < minimum else "ok"
         rows.append((t, n, minimum, reason == "ok", reason))
         if reason != "ok":

@@ -6,6 +6,7 @@ import os
 from lodgeline import jobs
 from lodgeline.jobs import operators
 from lodgeline.jobs.expected import expected_sql
+from lodgeline.sources.files import read_source
 from tests.compare import assert_same, duckdb_for
 
 
@@ -59,14 +60,14 @@ def test_gate_source_exists_and_gate_log(spark, sf001, scratch):
     assert all(r["status"] == ("PASSED" if r["passed"] else "FAILED") and r["message"] for r in log)
 
 
-def test_synthetic_dimension_and_fact_jobs(spark, sf001):
-    from pyspark.sql import functions as F
-
-    dims = jobs.synth_dimensions(spark, sf001)
-    counts = {r["table_name"]: r["count"] for r in dims.groupBy("table_name").count().collect()}
-    src = {t: spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).count() for t in ("hotels", "customers")}
-    assert counts == src
-    assert dims.filter((F.col("table_name") == "hotels") & F.col("hotel_id").isNull()).count() == 0
-    facts = jobs.synth_facts(spark, sf001)
-    assert facts.count() == spark.read.parquet(os.path.join(sf001, "bookings.parquet")).count()
-    assert facts.filter(F.col("booking_status") == 4).count() == 20
+def test_gates_answer_for_broken_sources(spark, sf001, scratch):
+    """Hotels are missing, customers lack a column, bookings are a folder without files."""
+    read_source(spark, sf001, "customers").drop("email").write.parquet(f"{scratch}/customers.parquet")
+    os.makedirs(f"{scratch}/bookings.parquet")
+    log = {(r.gate, r.table_name): r for r in jobs.gate_log(spark, scratch).collect()}
+    assert len(log) == 12 and [key for key, r in log.items() if r.passed] == [("QG1", "customers")]
+    assert all(r.message and r.status == ("PASSED" if r.passed else "FAILED") for r in log.values())
+    rows = {r.table_name: (r.observed, r.passed, r.reason) for r in jobs.gate_min_rows(spark, scratch).collect()}
+    assert rows == {"hotels": (None, False, "missing"), "customers": (5481, True, "ok"), "bookings": (0, False, "empty")}
+    os.makedirs(f"{scratch}/empty/hotels.parquet")
+    assert [tuple(r) for r in jobs.ingest_raw(spark, f"{scratch}/empty").collect()] == [("hotels", 0, 40, False, "empty")]

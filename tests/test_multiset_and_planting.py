@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lodgeline.operators import inject, multiset, synth
+from lodgeline.operators import inject, multiset
 from lodgeline.plans import audits
 
 ROWS = [
@@ -80,24 +80,6 @@ def test_inject_malformed_cycles_values(spark, sf001):
     assert _multiset(again) == _multiset(out)
 
 
-def test_synth_exact_defects_and_determinism(spark):
-    h = synth.synth_hotels(spark, 500, seed=11, n_null_city=7, n_zero_star=5)
-    assert h.count() == 500 and h.select("hotel_id").distinct().count() == 500
-    assert h.filter(F.col("city").isNull()).count() == 7
-    assert h.filter(F.col("star_rating") == 0).count() == 5
-    assert h.filter(~F.col("name").endswith(" Hotel")).count() == 0
-    assert _multiset(h) == _multiset(synth.synth_hotels(spark, 500, seed=11, n_null_city=7, n_zero_star=5))
-    c = synth.synth_customers(spark, 300, seed=2)
-    assert c.filter(F.col("email").isNull()).count() == 10
-    assert c.filter(F.col("signup_date").isin(list(synth.BAD_DATES))).count() == 5
-    b = synth.synth_bookings(spark, 1000, 50, 300, seed=3)
-    assert b.filter(F.col("booking_status") == 4).count() == 20
-    assert b.filter(F.col("price").isNull()).count() == 10
-    assert b.filter((F.col("hotel_id") < 1) | (F.col("hotel_id") > 50)).count() == 0
-    stays = b.select(F.datediff(F.to_date("check_out", "yyyyMMdd"), F.to_date("check_in", "yyyyMMdd")).alias("d"))
-    assert stays.agg(F.min("d"), F.max("d")).first() == (1, 14)
-
-
 def test_distinct_estimate_within_five_percent(spark, sf001):
     frames = {t: (spark.read.parquet(f"{sf001}/{t}.parquet"), k) for t, k in
               (("hotels", "hotel_id"), ("customers", "customer_id"), ("bookings", "booking_id"))}
