@@ -238,6 +238,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
 
+def telling_items(benchmark: DataFrame) -> DataFrame:
+    """The items of SHORTEST tokens and more; shorter ones, such as a single name, occur in any text by chance."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.diff(tokens(batch.column("text")).first) >= SHORTEST))
+
+    return benchmark.transform(map_arrow, keep, benchmark.schema)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None) -> DataFrame:
     """One row per document and benchmark item (item_id, text) that it holds.
 

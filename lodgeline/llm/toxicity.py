@@ -32,23 +32,20 @@ LABELLED_ROWS = 40_000  # documents that the model is fitted on, at most
 
 def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (begin, end, total) of a sequence, in linear time."""
-    found: list[tuple[int, int, float, float]] = []  # begin, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # begin, end, sum before, sum after, nearest one that starts lower
     up = np.flatnonzero(scores > 0)
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    for i in up.tolist():
-        begin, left, right = i, total[i], total[i + 1]
+    for i, left, right in zip(up.tolist(), total[up].tolist(), total[up + 1].tolist()):
+        begin, lower = i, len(found) - 1
+        while lower >= 0 and found[lower][2] >= left:
+            lower = found[lower][4]
         # Join earlier segments that start lower, unless they already end as high.
-        waiting = len(found)
-        while True:
-            waiting -= 1
-            while waiting >= 0 and found[waiting][2] >= left:
-                waiting -= 1
-            if waiting < 0 or found[waiting][3] >= right:
-                break
-            begin, _, left, _ = found[waiting]
-            del found[waiting:]
-        found.append((begin, i + 1, left, right))
-    return [(a, b, float(d - c)) for a, b, c, d in found]
+        while lower >= 0 and found[lower][3] < right:
+            first = lower
+            begin, _, left, _, lower = found[first]
+            del found[first:]
+        found.append((begin, i + 1, left, right, lower))
+    return [(a, b, d - c) for a, b, c, d, _ in found]
 
 
 @dataclass
