@@ -27,8 +27,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_root: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, source_root, "benchmark"))
+    """Drop documents that hold a benchmark item, unless it is so short that it says nothing.
+
+    Null and empty texts hold none and stay.
+    """
+    items = decontamination.telling_items(read_table(spark, source_root, "benchmark"))
+    leaks = decontamination.find_leaks(docs, items)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
