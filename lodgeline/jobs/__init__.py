@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline.operators import gates
-from lodgeline.operators.multiset import multiset_difference
+from lodgeline.operators.multiset import differing_parts, multiset_difference
 from lodgeline.plans import audits, cleaning, enrich, migration, reconcile, upkeep
 from lodgeline.session import new_run_dir
 from lodgeline.sources import layers
@@ -290,7 +290,7 @@ def raw_copy_diff(spark: SparkSession, source_root: str) -> DataFrame:
         src = read_source(spark, source_root, t)
         raw = spark.read.schema(src.schema).parquet(layout.raw(t)) if path_exists(spark, layout.raw(t)) \
             else spark.createDataFrame([], src.schema)
-        parts.append(multiset_difference(src, raw, SPECS[t].key, t, "missing_in_raw", "extra_in_raw"))
+        parts.append(multiset_difference(*differing_parts(src, raw), SPECS[t].key, t, "missing_in_raw", "extra_in_raw"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -63,6 +63,29 @@ def multiset_difference(left: DataFrame, right: DataFrame, key: str, table_name:
         F.abs("_net").cast("bigint").alias("n"))
 
 
+def differing_parts(left: DataFrame, right: DataFrame, parts: int = 4096) -> tuple[DataFrame, DataFrame]:
+    """Both frames without the rows that surely match, found by comparing sums of hashes.
+
+    Rows are dealt into parts by their hash, and only a count and two sums per part are shuffled. Parts
+    in which these agree hold the same rows. Equal frames come back empty.
+    """
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.withColumn("_hash", F.xxhash64(*null_safe(left.columns)))
+
+    def part(df: DataFrame) -> Column:
+        return F.pmod(df["_hash"], F.lit(parts))
+
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        second = F.xxhash64(F.lit(1), *null_safe(left.columns))
+        return df.select(part(df).alias("_part"), F.lit(sign).alias("n"), *[
+            (sign * h.cast("decimal(38,0)")).alias(name) for name, h in (("a", F.col("_hash")), ("b", second))])
+
+    one, two = dealt(left), dealt(right)
+    net = sums(one, 1).union(sums(two, -1)).groupBy("_part").agg(*[F.sum(c).alias(c) for c in ("n", "a", "b")])
+    open_parts = [row["_part"] for row in net.filter("n != 0 or a != 0 or b != 0").select("_part").collect()]  # `parts` at most
+    return tuple(df.filter(part(df).isin(open_parts)).drop("_hash") if open_parts else df.drop("_hash").limit(0) for df in (one, two))
+
+
 def content_fingerprint(df: DataFrame) -> DataFrame:
     """(rows, fingerprint): an order-independent checksum of a frame's multiset of rows."""
     h = F.xxhash64(*null_safe(df.columns))

@@ -1,132 +1,70 @@
-"""File-level audits: which files of a folder are readable data and how many rows each holds.
+"""Which files of a folder can't be read.
 
-The listing is metadata only (names and sizes); opening each file's Parquet footer runs
-in the executors, one small task per batch of files, so a folder of millions of files is
-probed in parallel and no file content passes through the driver.
+Loads read their files strictly. Only when one fails are its files looked at: a file is damaged if
+it doesn't give the rows that its footer promises, again when read alone, though the storage can
+deliver its bytes. So sound folders are read once, and storage errors never cost rows.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
-from urllib.parse import urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-PROBE_SCHEMA = "file_path string, size bigint, status string, rows bigint"
+from lodgeline.sources.files import literal_path, load_by_name
 
 
-def _fs_and_path(path: str):
-    import pyarrow.fs as pafs
+def _with_data(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, file_path) of every file that isn't empty or hidden."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([literal_path(p) for p in paths])
+    return found.select("path", "_metadata.file_path")
 
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), bare_path(path) if parsed.scheme else path
-    if parsed.scheme in ("s3a", "s3n"):
-        # Hadoop's S3 connectors name the same object store that Arrow calls s3.
-        path = "s3" + path[len(parsed.scheme):]
-    return pafs.FileSystem.from_uri(path)
 
+def _is_damaged(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    try:
+        load_by_name(spark, literal_path(path), schema).write.format("noop").mode("overwrite").save()
+        return False
+    except Exception:
+        try:
+            spark.read.format("binaryFile").load(literal_path(path)).select(F.length("content")).collect()
+        except Exception as error:
+            if "ChecksumException" not in str(error):  # bytes that came, but wrong, are damage; others are the storage's fault
+                raise
+        return True
 
-def list_files(path: str) -> list[tuple[str, int]]:
-    """(path, size) of every file under ``path``, hidden ones included, in ``path``'s own scheme."""
-    import pyarrow.fs as pafs
 
-    fs, root = _fs_and_path(path)
-    scheme = urlparse(path).scheme
-    prefix = f"{scheme}://" if scheme not in ("", "file") else ""
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.NotFound:
+def damaged_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> list[str]:
+    """The files at these paths that can't be decoded into ``schema`` from end to end."""
+    rows = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "true").parquet(
+        *[literal_path(p) for p in paths])
+    promised = rows.groupBy("_metadata.file_path").count()  # reads the footers only
+    # The range of the hashes is always in order; asking for it makes Spark decode all columns.
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in schema.names])
+    given = rows.select(row.alias("_row"), "_metadata.file_path").groupBy("file_path").agg(
+        F.count("*").alias("count"), F.min("_row").alias("low"), F.max("_row").alias("high")).filter("low <= high")
+    sound = promised.join(given, ["file_path", "count"]).select("file_path")
+    suspects = _with_data(spark, paths).join(sound, "file_path", "left_anti").select("path").collect()
+    return [row.path for row in suspects if _is_damaged(spark, row.path, schema)]
+
+
+def sound_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> tuple[list[str], list[str]]:
+    """The files at these paths that can be read, and the damaged ones; empty files are in neither."""
+    damaged = damaged_files(spark, paths, schema)
+    return [row.path for row in _with_data(spark, paths).collect() if row.path not in set(damaged)], damaged
+
+
+def _plain(path: str) -> str:
+    """A path as Spark's file sources give it, without escapes and empty hosts."""
+    return unquote(path).replace(":///", ":/")
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of no bytes below a path, hidden ones aside."""
+    listed = spark.read.format("parquet").schema("x int").option("recursiveFileLookup", "true").load(literal_path(path)).inputFiles()
+    if not listed:
         return []
-    if info.type == pafs.FileType.File:
-        return [(prefix + root, info.size)]
-    return [(prefix + i.path, i.size) for i in fs.get_file_info(pafs.FileSelector(root, recursive=True))
-            if i.type == pafs.FileType.File]
-
-
-def is_hidden(path: str) -> bool:
-    """Spark never reads files whose name starts with ``_`` or ``.`` (markers, checksums)."""
-    return posixpath.basename(path).startswith(("_", "."))
-
-
-def probe_files(spark: SparkSession, folder: str | list[str], include_hidden: bool = False,
-                decode: bool = False) -> DataFrame:
-    """(file_path, size, status, rows) per file of one or more folders: ok, empty, corrupt (or hidden).
-
-    Several folders are probed in one job.
-    With ``decode`` the whole file is read, which also finds damage behind a sound footer;
-    otherwise only the footer is. A file is corrupt only if its bytes were read and can't be
-    decoded: storage and login errors fail the job.
-    """
-    folders = [folder] if isinstance(folder, str) else list(folder)
-    files = [(p, int(s), is_hidden(p)) for f in folders for p, s in list_files(f)
-             if include_hidden or not is_hidden(p)]
-    listing = spark.createDataFrame(files, "file_path string, size bigint, hidden boolean")
-    per_task = 1 if decode else 64
-    n = max(1, min(len(files) // per_task + 1, spark.sparkContext.defaultParallelism * 4))
-
-    # Defined here so it is shipped to the executors by value with the task.
-    def probe(batches):
-        from urllib.parse import urlparse as parse
-
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        class Source:
-            """A file that remembers whether reading its bytes failed."""
-
-            closed = False
-
-            def __init__(self, file):
-                self.file, self.error = file, None
-
-            def read(self, size=-1):
-                try:
-                    return self.file.read(None if size < 0 else size)
-                except Exception as error:
-                    self.error = error
-                    raise
-
-            def seek(self, offset, whence=0):
-                return self.file.seek(offset, whence)
-
-            def tell(self):
-                return self.file.tell()
-
-            def close(self):
-                self.closed = True
-
-        def check(path):
-            parsed = parse(path)
-            if parsed.scheme in ("", "file"):
-                fs, local = pafs.LocalFileSystem(), path  # listed without a scheme
-            else:
-                fs, local = pafs.FileSystem.from_uri("s3" + path[len(parsed.scheme):] if parsed.scheme in ("s3a", "s3n")
-                                                     else path)
-            with fs.open_input_file(local) as opened:
-                source = Source(opened)
-                try:
-                    file = pq.ParquetFile(pa.PythonFile(source, mode="r"))
-                    rows = file.metadata.num_rows
-                    if decode and sum(batch.num_rows for batch in file.iter_batches()) != rows:
-                        return "corrupt", 0
-                    return "ok", rows
-                except (pa.ArrowException, OSError, ValueError):
-                    if source.error:
-                        raise source.error
-                    return "corrupt", 0
-
-        for pdf in batches:
-            found = [("hidden", 0) if hidden else ("empty", 0) if size == 0 else check(p)
-                     for p, size, hidden in zip(pdf["file_path"], pdf["size"], pdf["hidden"])]
-            yield pd.DataFrame({"file_path": pdf["file_path"], "size": pdf["size"],
-                                "status": [status for status, _ in found], "rows": [rows for _, rows in found]})
-
-    return listing.repartition(n).mapInPandas(probe, PROBE_SCHEMA)
-
-
-def bare_path(path: str) -> str:
-    """``path`` without scheme and host."""
-    return re.sub(r"^(file:(?!//)|[A-Za-z0-9+.-]+://[^/]*)", "", path).rstrip("/")
+    names = spark.createDataFrame([(_plain(p),) for p in listed], "path string")
+    filled = _with_data(spark, [path]).select("path")
+    return [row.path for row in names.join(filled, "path", "left_anti").collect()]

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeline.session import unique_suffix
 from lodgeline.operators.multiset import content_fingerprint
+from lodgeline.operators.profile import union_table_counts
+from lodgeline.session import new_run_dir, unique_suffix
+from lodgeline.sources.audit import damaged_files, empty_files, sound_files
 from lodgeline.sources.files import ANY_AGE, literal_path, load_by_name, path_exists, read_if_any, write_finished, write_parquet
 from lodgeline.tables import ENRICHED_SCHEMA, SPECS, TABLE_ORDER
 
@@ -229,26 +231,36 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
 
 
 def load_tolerant(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Load every sound Parquet file of a folder by name into ``schema``; see ``load_sound_files``."""
-    return load_sound_files(spark, folder, schema)[0]
+    """Load every sound Parquet file of a folder by name into ``schema``; see ``copy_sound_files``.
+
+    The rows are kept in a fresh run folder, so that the result doesn't change with the files.
+    """
+    path = new_run_dir(spark, "tolerant-load")
+    copy_sound_files(spark, folder, schema, path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def load_sound_files(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, int]:
-    """The rows of every sound Parquet file of a folder, by name, and the number of files left out.
+def copy_sound_files(spark: SparkSession, folder: str, schema: T.StructType, target: str) -> tuple[int, int]:
+    """Write the rows of every sound Parquet file of a folder to ``target``, by name; returns rows and files left out.
 
-    Hidden files (``_SUCCESS``, ``.crc``) and zero-byte files are never data. Every file is
-    decoded once beforehand: one that is damaged anywhere is left out whole, and storage
-    errors fail the load instead of costing rows.
+    Hidden files (``_SUCCESS``, ``.crc``) are never data. Empty files and those that are damaged anywhere
+    are left out whole; storage errors fail the load instead of costing rows. Nothing is read twice
+    unless a file is damaged.
     """
-    from lodgeline.sources.audit import probe_files
+    def write(paths: str | list[str]) -> int:
+        rows = load_by_name(spark, paths, schema) if paths else spark.createDataFrame([], schema)
+        obs = Observation("load" + unique_suffix())
+        write_parquet(rows.observe(obs, F.count(F.lit(1)).alias("n")), target)
+        return int(obs.get.get("n", 0))
 
-    status = {r["file_path"]: r["status"] for r in probe_files(spark, folder, decode=True)
-              .select("file_path", "status").collect()}
-    skipped = sum(found != "ok" for found in status.values())
-    if "corrupt" not in status.values():
-        return load_by_name(spark, folder, schema), skipped
-    sound = [literal_path(path) for path, found in status.items() if found == "ok"]
-    return load_by_name(spark, sound, schema) if sound else spark.createDataFrame([], schema), skipped
+    skipped = len(empty_files(spark, folder))
+    try:
+        return write(literal_path(folder)), skipped
+    except Exception:
+        sound, damaged = sound_files(spark, [folder], schema)
+        if not damaged:
+            raise
+        return write([literal_path(path) for path in sound]), skipped + len(damaged)
 
 
 def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[[str], str] | None = None,
@@ -270,10 +282,7 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
 
     def load(item):
         layer, name, source, target, schema = item
-        obs = Observation(f"load_{layer}_{name}" + unique_suffix())
-        sound, skipped = load_sound_files(spark, source, schema)
-        write_parquet(sound.observe(obs, F.count(F.lit(1)).alias("n")), target)
-        return layer, name, int(obs.get.get("n", 0)), skipped
+        return layer, name, *copy_sound_files(spark, source, schema, target)
 
     rows = run_concurrently([lambda item=item: load(item) for item in targets])
     return spark.createDataFrame(rows, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
@@ -282,29 +291,20 @@ def load_staging_layer(spark: SparkSession, layout: Layout, job_clean: Callable[
 def settle_written_tables(spark: SparkSession, layout: Layout) -> DataFrame:
     """Load step for cleaning outputs written in place into the staging and quarantine tables.
 
-    When the cleaning jobs write straight into the table locations, loading needs no copy:
-    one distributed footer probe over the six locations counts their rows. Empty files are
-    counted as skipped. A file that can't be decoded raises ``DamagedTableError``: its rows
-    are in the source still, so the table has to be cleaned again rather than cut down.
-    Returns (layer, table_name, rows_loaded, files_skipped).
+    When the cleaning jobs write straight into the table locations, loading needs no copy: their rows are
+    counted from the footers in one job. Empty files are counted as skipped. A damaged file raises
+    ``DamagedTableError``: its rows are in the source still, so the table has to be cleaned again rather
+    than cut down. Returns (layer, table_name, rows_loaded, files_skipped).
     """
-    from lodgeline.sources.audit import bare_path, probe_files
-
-    targets = []
-    for t in TABLE_ORDER:
-        targets.append(("staging", t, layout.staging(t)))
-        targets.append(("quarantine", SPECS[t].error_table, layout.quarantine(t)))
-    path = F.regexp_replace("file_path", "^[A-Za-z0-9+.-]+://[^/]*", "")
-    folder = F.coalesce(*[F.when(path.startswith(bare_path(location) + "/"), location) for _, _, location in targets])
-    found = {r["folder"]: r for r in probe_files(spark, [location for _, _, location in targets])
-             .groupBy(folder.alias("folder")).agg(
-                 F.sum("rows").alias("rows"), F.count_if(F.col("status") != "ok").alias("skipped"),
-                 F.min(F.when(F.col("status") == "corrupt", F.col("file_path"))).alias("damaged")).collect()}
-    damaged = [r["damaged"] for r in found.values() if r["damaged"]]
-    if damaged:
-        raise DamagedTableError(f"can't decode {', '.join(sorted(damaged))}")
-    out = [(layer, name, int(found[at]["rows"]), int(found[at]["skipped"])) if at in found else (layer, name, 0, 0)
-           for layer, name, at in targets]
+    tables = {(t.layer, t.table_name): t for t in declared_tables(layout) if t.layer in ("staging", "quarantine")}
+    try:
+        counts = union_table_counts({key: load_by_name(spark, t.location, t.schema) for key, t in tables.items()}).collect()
+    except Exception as error:
+        damaged = [path for t in tables.values() for path in damaged_files(spark, [t.location], t.schema)]
+        if not damaged:
+            raise
+        raise DamagedTableError(f"can't decode {', '.join(sorted(damaged))}") from error
+    out = [(row.layer, row.tbl, row.rows, len(empty_files(spark, tables[row.layer, row.tbl].location))) for row in counts]
     return spark.createDataFrame(out, "layer string, table_name string, rows_loaded bigint, files_skipped bigint")
 
 

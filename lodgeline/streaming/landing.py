@@ -32,7 +32,7 @@ from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, fits_broadcas
 from lodgeline.operators.rules import route_flags
 from lodgeline.plans.cleaning import clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
-from lodgeline.sources.audit import probe_files
+from lodgeline.sources.audit import damaged_files, empty_files, sound_files
 from lodgeline.sources.files import ANY_AGE, literal_path, load_by_name, path_exists, write_finished, write_parquet
 from lodgeline.sources.layers import run_concurrently
 from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS
@@ -91,19 +91,9 @@ def landing_stream(spark: SparkSession, landing_dir: str,
             .load(landing_dir).select("path"))
 
 
-def read_landed(files: DataFrame) -> DataFrame:
-    """The rows of a micro-batch of landing files.
-
-    Each file is decoded once beforehand and left out whole if it is damaged anywhere. Storage
-    errors fail the batch, which a restart repeats.
-    """
-    spark = files.sparkSession
-    paths = [r["path"] for r in files.collect()]  # at most max_files_per_trigger
-    found = probe_files(spark, paths, include_hidden=True, decode=True).select("file_path", "status").collect() if paths else []
-    if len(found) < len(paths):
-        raise FileNotFoundError(f"{len(paths) - len(found)} landed files are gone")
-    sound = [literal_path(r["file_path"]) for r in found if r["status"] == "ok"]
-    return load_by_name(spark, sound, LANDING_SCHEMA) if sound else spark.createDataFrame([], LANDING_SCHEMA)
+def read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of landing files."""
+    return load_by_name(spark, [literal_path(p) for p in paths], LANDING_SCHEMA) if paths else spark.createDataFrame([], LANDING_SCHEMA)
 
 
 def first_arrivals(batch: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -191,7 +181,15 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, t
     batches = []
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        process_landing_batch(read_landed(df), batch_id, targets, broadcast_hotels)
+        paths = [r["path"] for r in df.collect()]  # at most max_files_per_trigger
+        try:
+            process_landing_batch(read_landed(spark, paths), batch_id, targets, broadcast_hotels)
+        except Exception:
+            # A damaged file is left out whole; any other failure fails the batch, which a restart repeats.
+            sound, damaged = sound_files(spark, paths, LANDING_SCHEMA)
+            if not damaged:
+                raise
+            process_landing_batch(read_landed(spark, sound), batch_id, targets, broadcast_hotels)
         batches.append(batch_id)
 
     query = (landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
@@ -228,16 +226,7 @@ def load_audit(spark: SparkSession, ledger: str, landing_dir: str | None = None)
     loaded = read_folder(spark, ledger, LEDGER_SCHEMA).select("file_name", "landed_at", "rows_loaded", "status")
     if landing_dir is None:
         return loaded
-    root = landing_dir.rstrip("/")
-    prefix = root.split(":", 1)[1] if root.startswith("file:") else root
-    bad = probe_files(spark, landing_dir, decode=True).filter(F.col("status") != "ok").select(
-        F.regexp_replace("file_path", "^" + _regex_literal(prefix.rstrip("/") + "/"), "").alias("file_name"),
-        F.lit(None).cast("timestamp").alias("landed_at"), F.lit(0).cast("bigint").alias("rows_loaded"),
-        F.lit("SKIPPED").alias("status"))
-    return loaded.unionByName(bad)
-
-
-def _regex_literal(s: str) -> str:
-    import re
-
-    return re.escape(s)
+    bad = empty_files(spark, landing_dir) + damaged_files(spark, [landing_dir], LANDING_SCHEMA)
+    folder = landing_dir.split(":", 1)[-1].strip("/") + "/"
+    rows = [(path.split(folder, 1)[-1], None, 0, "SKIPPED") for path in bad]
+    return loaded.unionByName(spark.createDataFrame(rows, loaded.schema))

@@ -80,6 +80,16 @@ def test_inject_malformed_cycles_values(spark, sf001):
     assert _multiset(again) == _multiset(out)
 
 
+def test_only_parts_that_differ_are_compared(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/bookings.parquet")
+    assert [df.count() for df in multiset.differing_parts(rows, rows.repartition(3))] == [0, 0]
+    odd = rows.limit(1).withColumn("currency", F.lit(None).cast("string"))
+    left, right = multiset.differing_parts(rows, rows.union(odd).union(odd))
+    assert right.count() <= rows.count() / 100
+    found = multiset.multiset_difference(left, right, "booking_id", "bookings").collect()
+    assert [(r.source_key, r.side, r.n) for r in found] == [(odd.first().booking_id, "extra_in_right", 2)]
+
+
 def test_distinct_estimate_within_five_percent(spark, sf001):
     frames = {t: (spark.read.parquet(f"{sf001}/{t}.parquet"), k) for t, k in
               (("hotels", "hotel_id"), ("customers", "customer_id"), ("bookings", "booking_id"))}

@@ -9,7 +9,7 @@ from lodgeline import jobs
 from lodgeline.__main__ import main
 from lodgeline.plans import migration
 from lodgeline.sources import layers
-from lodgeline.sources.audit import probe_files
+from lodgeline.sources.audit import empty_files, sound_files
 from lodgeline.sources.files import load_by_name, path_exists, source_path, write_parquet
 from lodgeline.tables import BOOKINGS, CUSTOMERS, TABLE_ORDER
 
@@ -34,9 +34,9 @@ def test_tolerant_load_skips_bad_files_and_strict_load_fails(spark, sf0001, scra
     assert loaded.exceptAll(src).count() == 0 and src.exceptAll(loaded).count() == 0
     with pytest.raises(Exception):
         load_by_name(spark, folder, CUSTOMERS.raw_schema).count()
-    status = {os.path.basename(r["file_path"]): r["status"] for r in probe_files(spark, folder).collect()}
-    assert status["part-zero.parquet"] == "empty" and status["part-junk.parquet"] == "corrupt"
-    assert sum(1 for s in status.values() if s == "ok") >= 3
+    sound, damaged = sound_files(spark, [folder], CUSTOMERS.raw_schema)
+    assert [os.path.basename(p) for p in empty_files(spark, folder)] == ["part-zero.parquet"]
+    assert [os.path.basename(p) for p in damaged] == ["part-junk.parquet"] and len(sound) >= 3
 
 
 def test_load_by_name_reorders_drops_and_fills(spark, sf0001, scratch):
