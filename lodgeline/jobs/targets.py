@@ -6,6 +6,7 @@ analytics table instead of joining the sources.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from lodgeline.operators.profile import null_profile
 from lodgeline.operators.revise import revised
+from lodgeline.operators.rules import reject_null, reject_sentinel
 from lodgeline.plans import cleaning, enrich, followup, reports, upkeep
+from lodgeline.plans.described import Described, Star, migrate_star
+from lodgeline.plans.masking import mask_target as write_masked
 from lodgeline.session import new_run_dir
 from lodgeline.sources.files import read_source, source_path, write_parquet
 from lodgeline.sources.versions import Target, table_schemas
@@ -21,6 +25,22 @@ from lodgeline.tables import SPECS, TABLE_ORDER, TableSpec
 
 CHANGES = {"hotels": "hotel_changes", "customers": "customer_changes", "bookings": "booking_changes"}
 
+# Order lines with their orders and parts, described for ``migrate_star``.
+ORDER_LINES = Star(
+    fact=Described("lineitem", {
+        "order_key": "l_orderkey", "part_key": "l_partkey", "line_number": "l_linenumber", "price": "l_extendedprice",
+        "return_label": "CASE l_returnflag WHEN 'R' THEN 'RETURNED' WHEN 'A' THEN 'ACCEPTED' WHEN 'N' THEN 'NONE' END",
+        "ship_date": "CAST(l_shipdate AS DATE)"},
+        required=("l_orderkey", "l_partkey", "l_linenumber", "l_extendedprice", "l_returnflag", "l_shipdate"),
+        rules=(reject_null("l_extendedprice", "null_price"),)),
+    dimensions={
+        "order_key": Described("orders", {"order_key": "o_orderkey", "order_date": "CAST(o_orderdate AS DATE)", "order_priority": "o_orderpriority"},
+                               required=("o_orderkey", "o_orderdate", "o_orderpriority"),
+                               rules=(reject_sentinel("o_orderpriority", "4-NOT SPECIFIED", "unspecified_priority"),)),
+        "part_key": Described("part", {"part_key": "p_partkey", "part_name": "p_name", "part_type": "p_type"},
+                              required=("p_partkey", "p_name", "p_type"), rules=(reject_null("p_type", "null_type"),))},
+    columns=("order_key", "line_number", "price", "return_label", "ship_date", "order_date", "order_priority", "part_key", "part_name", "part_type"))
+
 
 def _target(spark: SparkSession, label: str, target: str | None) -> Target:
     return Target(target.rstrip("/") if target else new_run_dir(spark, label))
@@ -103,3 +123,25 @@ def bookings_latest(spark: SparkSession, source_root: str) -> DataFrame:
     """The current rows of every booking: landed files supersede the source and earlier files."""
     base = read_source(spark, source_root, "bookings").withColumn("landed_at", F.lit(None).cast("timestamp"))
     return reports.latest_bookings(base, reports.first_landings(read_source(spark, source_root, "booking_landings")))
+
+
+def migrate_order_lines(spark: SparkSession, source_root: str, target: str | None = None) -> DataFrame:
+    """Migrate order lines, orders and parts by their description; returns their analytics table."""
+    return migrate_star(spark, ORDER_LINES, {t: source_path(source_root, t) for t in ORDER_LINES.tables},
+                        target.rstrip("/") if target else new_run_dir(spark, "order-lines"))
+
+
+def mask_target(spark: SparkSession, source_root: str, target: str | None = None, copy: str | None = None,
+                secret: str | None = None) -> DataFrame:
+    """A copy of a migration in which customers have pseudonyms; returns its analytics table.
+
+    Without a secret the pseudonyms can't be repeated by a later run. Without a target the sources are migrated first.
+    """
+    at = _target(spark, "unmasked", target)
+    if not target:
+        upkeep.migrate_into(spark, {t: source_path(source_root, t) for t in TABLE_ORDER}, at)
+    version = at.current(spark)
+    if version is None:
+        raise ValueError(f"nothing has been migrated to {target} yet")
+    masked = write_masked(spark, version, _target(spark, "masked", copy), (secret or secrets.token_hex(32)).encode())
+    return masked.read(spark, *upkeep.ANALYTICS)
