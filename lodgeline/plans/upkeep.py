@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from lodgeline.functions.numbers import now_utc
 from lodgeline.operators.joins import bounded_broadcast
 from lodgeline.operators.multiset import multiset_changes
 from lodgeline.operators.profile import union_table_counts
-from lodgeline.operators.revise import changed_keys, without_keys
-from lodgeline.plans import migration, reconcile
+from lodgeline.operators.revise import changed_keys, keys_of, without_keys
+from lodgeline.plans import audits, migration, reconcile
 from lodgeline.plans.cleaning import check_required_columns, clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.sources.files import write_parquet
@@ -62,14 +63,21 @@ def version_changes(spark: SparkSession, before: Version, after: Version) -> Dat
     return out
 
 
+def _landing_store(target: Target) -> landing.LandingTargets:
+    """Where a target keeps the rows of landed files, a folder per batch, and the list of files."""
+    return landing.LandingTargets(ledger=f"{target.root}/landed/ledger", raw=f"{target.root}/landed/bookings")
+
+
+def _ledger(spark: SparkSession, target: Target) -> DataFrame:
+    return landing.read_folder(spark, _landing_store(target).ledger, landing.LEDGER_SCHEMA)
+
+
 def _landed(spark: SparkSession, target: Target, landing_dir: str | None) -> list[str]:
     """The folders with the rows of all files taken from a landing folder so far, each file name once."""
-    root = f"{target.root}/landed"
-    taken = landing.LandingTargets(ledger=f"{root}/ledger", raw=f"{root}/bookings")
     if landing_dir:
-        landing.run_landing_stream(spark, landing_dir, f"{root}/_checkpoint", taken)
-    batches = landing.read_folder(spark, taken.ledger, landing.LEDGER_SCHEMA).select("batch_id").distinct().orderBy("batch_id").collect()
-    return [landing.batch_folder(taken.raw, row.batch_id) for row in batches]
+        landing.run_landing_stream(spark, landing_dir, f"{target.root}/landed/_checkpoint", _landing_store(target))
+    batches = _ledger(spark, target).select("batch_id").distinct().orderBy("batch_id").collect()
+    return [landing.batch_folder(_landing_store(target).raw, row.batch_id) for row in batches]
 
 
 def _touched(df: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -111,7 +119,8 @@ def refresh(spark: SparkSession, target: Target, changes: Mapping[str, DataFrame
             write_parquet(without_keys(before.read(spark, *at), changed, spec.key).unionByName(new), path)
             folders[at] = (path,)
 
-    landed = tuple(path for path in _landed(spark, target, landing_dir) if path not in before.folders["raw", "bookings"])
+    known = set(map(posixpath.basename, before.folders["raw", "bookings"]))  # a batch keeps its name wherever it lies
+    landed = tuple(path for path in _landed(spark, target, landing_dir) if posixpath.basename(path) not in known)
     if not keys and not landed:
         return before
     bookings = None
@@ -135,7 +144,61 @@ def refresh(spark: SparkSession, target: Target, changes: Mapping[str, DataFrame
     else:
         folders[ANALYTICS] += (layout.analytics(),)
     write_parquet(joined, layout.analytics())
+    return _finish(spark, target, after, database_prefix)
+
+
+def _finish(spark: SparkSession, target: Target, version: Version, database_prefix: str | None) -> Version:
+    """Write the verdicts over the updated tables and publish them."""
+    write_parquet(table_counts(spark, version), version.layout.meta("layer_counts"))
+    write_parquet(report_now(spark, version), version.layout.meta("reconciliation_report"))
+    return target.publish(spark, version.layout, version.folders, database_prefix)
+
+
+def landed_rows(spark: SparkSession, target: Target, version: Version) -> DataFrame:
+    """The rows of all landed files in a version, with file_name, landed_at and batch."""
+    folders = [path for path in version.folders["raw", "bookings"] if posixpath.basename(path).startswith("batch-")]
+    if not folders:
+        return spark.createDataFrame([], landing.LANDING_SCHEMA).withColumn("batch_id", F.lit(0).cast("bigint"))
+    files = _ledger(spark, target).select("file_name", "landed_at", "batch_id")
+    return spark.read.schema(landing.RAW_WITH_FILE_SCHEMA).parquet(*folders).join(bounded_broadcast(files), "file_name")
+
+
+def unload(spark: SparkSession, target: Target, files: DataFrame | None = None, database_prefix: str | None = None) -> Version:
+    """Take landed files back out of a target, down to the analytics table.
+
+    ``files`` has their names as file_name; by default they are all second uploads of an earlier file. Equal rows
+    from elsewhere stay. Only bookings of these files are cleaned and joined again. The files count as taken, so
+    later runs don't bring them back.
+    """
+    before = target.current(spark)
+    if before is None:
+        raise ValueError(f"nothing has been migrated to {target.root} yet")
+    rows = landed_rows(spark, target, before)
+    layout, run_ts = target.new_layout(), now_utc()
+    names = (audits.repeated_landing_files(rows.drop("batch_id")) if files is None else files).select("file_name").distinct()
+    write_parquet(rows.join(bounded_broadcast(names), "file_name", "left_semi"), layout.meta("unloaded"))
+    gone = spark.read.parquet(layout.meta("unloaded"))
+    batches = [row.batch_id for row in gone.select("batch_id").distinct().collect()]
+    if not batches:
+        return before
+
+    folders: dict[Table, tuple[str, ...]] = dict(before.folders)
+    raw = {posixpath.basename(path): path for path in folders["raw", "bookings"]}
+    for batch in batches:
+        path = landing.batch_folder(layout.raw("bookings"), batch)
+        left = spark.read.schema(landing.RAW_WITH_FILE_SCHEMA).parquet(raw[posixpath.basename(path)])
+        write_parquet(without_keys(left, names, "file_name"), path)
+        raw[posixpath.basename(path)] = path
+    folders["raw", "bookings"] = tuple(raw.values())
+    after = Version(before.number + 1, layout, folders)
 
-    write_parquet(table_counts(spark, after), layout.meta("layer_counts"))
-    write_parquet(report_now(spark, after), layout.meta("reconciliation_report"))
-    return target.publish(spark, layout, folders, database_prefix)
+    keys = keys_of(gone, "booking_id")
+    again = after.read(spark, "raw", "bookings").join(bounded_broadcast(keys), "booking_id", "left_semi")
+    clean = clean_frame(again, BOOKINGS)
+    joined = enrich_bookings(clean, after.read(spark, "staging", "customers"), after.read(spark, "staging", "hotels"))
+    for at, path, new in ((("staging", "bookings"), layout.staging("bookings"), clean),
+                          (("quarantine", "bookings_errors"), layout.quarantine("bookings"), error_frame(again, BOOKINGS, run_ts)),
+                          (ANALYTICS, layout.analytics(), joined)):
+        write_parquet(without_keys(before.read(spark, *at), keys, "booking_id").unionByName(new), path)
+        folders[at] = (path,)
+    return _finish(spark, target, after, database_prefix)

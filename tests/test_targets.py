@@ -126,6 +126,24 @@ def test_refresh_equals_a_migration_of_the_updated_sources(spark, sf0001, scratc
         upkeep.refresh(spark, Target(f"{scratch}/none"), changes)
 
 
+def test_unloaded_files_leave_every_layer(spark, sf0001, scratch):
+    target, other = Target(f"{scratch}/a"), Target(f"{scratch}/b")
+    upkeep.migrate_into(spark, _sources(sf0001), target, min_rows=FEW)
+    rows = read_source(spark, sf0001, "booking_landings").select(SPECS["bookings"].raw_schema.names)
+    parts = rows.filter("booking_id % 2 = 0"), rows.filter("booking_id % 2 = 1")
+    for name, part in (("one", parts[0]), ("second-one", parts[0]), ("two", parts[1])):
+        _land(spark, f"{scratch}/in", name, part)
+    doubled = upkeep.refresh(spark, target, {}, f"{scratch}/in")
+    single = upkeep.unload(spark, target)
+    upkeep.migrate_into(spark, _corrected(spark, sf0001, scratch, (), rows), other, min_rows=FEW)
+    assert _contents(spark, single) == _contents(spark, other.current(spark)) != _contents(spark, doubled)
+    assert upkeep.unload(spark, target) == single == upkeep.refresh(spark, target, {}, f"{scratch}/in")
+    last = upkeep.unload(spark, target, spark.createDataFrame([("one",), ("two",), ("unknown",)], "file_name string"))
+    first = Target(f"{scratch}/c")
+    upkeep.migrate_into(spark, _sources(sf0001), first, min_rows=FEW)
+    assert _contents(spark, last) == _contents(spark, first.current(spark))
+
+
 def test_revisions_of_odd_rows(spark):
     schema = "k long, v string, x double"
     base = spark.createDataFrame([(1, None, 1.0), (1, None, 1.0), (2, "a", float("nan")), (3, "", None), (4, "b", 0.0)], schema)
