@@ -15,13 +15,16 @@ from lodgeline.llm.storage import read_table, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
-    """Drop documents that importance resampling rejects."""
+    """Drop documents that importance resampling rejects. Rows that share a doc_id go or stay together; without one they stay."""
     chosen = quality.select_quality(docs, read_table(spark, source_root, "labels"))
     return docs.join(chosen.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
-    """Keep one document of each group of near copies, by shingles of five words."""
+    """Keep one document of each group of near copies, the one with the smallest doc_id, by shingles of five words.
+
+    Null texts and texts without words are nobody's copy and stay.
+    """
     others = near_dedup.near_duplicates(docs).filter("not kept")
     return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -37,12 +40,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_root: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
-    """The documents as the mix takes them: one row for each pass that takes words of a document."""
+    """The documents as the mix takes them: one row for each pass that takes words of a document.
+
+    A null source is a source of its own; documents without words are not taken.
+    """
     return mixing.mixed_documents(docs)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, source_root: str) -> DataFrame:
-    """Add each row's shard."""
+    """Add each row's shard, which depends on its doc_id alone, also where that is null or repeated."""
     return sharding.assign_shards(docs, SHARDS)
 
 
