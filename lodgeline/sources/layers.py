@@ -202,7 +202,8 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
 
     Tables are processed in ``order``; the first failing table stops the rest, which get
     no row. A passing table is copied with the same columns, types and every row into
-    ``target(table)``, replacing what was there, so a rerun leaves RAW as one run does.
+    ``target(table)``, replacing what was there, so a rerun leaves RAW as one run does; a
+    later ``load_raw_layer`` from there then starts the raw table anew.
     The row counts read only Parquet footers; the copies of passing tables run concurrently.
     """
     rows, passing = [], []
@@ -224,12 +225,21 @@ def ingest_raw(spark: SparkSession, sources: Mapping[str, str], target: Callable
         # Files already landed with these rows stay as they are, so that no later load takes them for new ones.
         if not (write_finished(spark, target(t)) and content_fingerprint(source).first()
                 == content_fingerprint(spark.read.parquet(target(t))).first()):
+            if path_exists(spark, target(t)):
+                # Noted first: if the copy then fails, the next load still doesn't mix old rows with new ones.
+                spark.range(1).write.mode("append").parquet(_replacements(target(t)))
             write_parquet(source, target(t))
 
     run_concurrently([lambda t=t: copy(t) for t in passing])
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
+def _replacements(path: str) -> str:
+    """Where it is noted how often the files at ``path`` were replaced, one row each time."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_replaced/{name}"
+
+
 def load_tolerant(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Load every sound Parquet file of a folder by name into ``schema``; see ``copy_sound_files``.
 
@@ -329,15 +339,21 @@ def load_raw_layer(spark: SparkSession, layout: Layout, tables=TABLE_ORDER) -> D
     declared schema, which matches columns by name ignoring case, and appends through the
     Parquet file sink, whose commit log makes every file count once. Its checkpoint
     remembers the files taken, so a rerun adds nothing. An unreadable file fails the load.
+    Files may leave the landing folder once they are loaded. Only when ``ingest_raw`` has replaced
+    them with another state of the source, the raw table is emptied and loaded from the start.
     Returns (table_name, rows_loaded, rows_total).
     """
     rows = []
     for t in tables:
-        target = layout.raw(t)
+        target, checkpoint = layout.raw(t), layout.checkpoint(f"raw-{t}")
+        if path_exists(spark, _replacements(layout.landing(t))):
+            checkpoint += f"-{spark.read.parquet(_replacements(layout.landing(t))).count()}"
+            if not path_exists(spark, checkpoint):
+                write_parquet(spark.createDataFrame([], SPECS[t].raw_schema), target)
         before = spark.read.parquet(target).count() if path_exists(spark, target) else 0
         query = (spark.readStream.schema(SPECS[t].raw_schema).option("maxFileAge", ANY_AGE).parquet(layout.landing(t))
                  .writeStream.format("parquet").option("path", target)
-                 .option("checkpointLocation", layout.checkpoint(f"raw-{t}"))
+                 .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         total = spark.read.parquet(target).count()

@@ -117,6 +117,20 @@ def test_raw_layer_load_adds_nothing_on_rerun(spark, sf0001, scratch):
         assert first[t] == (n, n) and second[t] == (0, n)
 
 
+def test_raw_layer_follows_a_changed_source(spark, sf0001, scratch):
+    layout = layers.Layout(os.path.join(scratch, "changed"))
+    hotels = spark.read.parquet(source_path(sf0001, "hotels"))
+    states = {"first": hotels, "second": hotels.filter("hotel_id % 3 > 0").withColumn("city", F.lit("Oslo"))}
+    for name, rows in states.items():
+        rows.write.parquet(f"{scratch}/{name}")
+        for loaded in (rows.count(), 0):
+            layers.ingest_raw(spark, {"hotels": f"{scratch}/{name}"}, layout.landing, {"hotels": 1}, ("hotels",)).collect()
+            out = layers.load_raw_layer(spark, layout, ("hotels",)).first()
+            assert (out.rows_loaded, out.rows_total) == (loaded, rows.count())
+        raw = spark.read.parquet(layout.raw("hotels"))
+        assert raw.exceptAll(rows).isEmpty() and rows.exceptAll(raw).isEmpty()
+
+
 def test_in_place_load_counts_and_stops_at_damage(spark, sf0001, scratch):
     sources = {t: source_path(sf0001, t) for t in TABLE_ORDER}
     layout = layers.Layout(os.path.join(scratch, "inplace"))
