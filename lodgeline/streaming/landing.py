@@ -14,7 +14,8 @@ Each micro-batch is handled by :func:`process_landing_batch` inside ``foreachBat
 * the batch is written to every requested target under a folder named by the batch id,
   replacing it, so replaying a batch after a failure rewrites the same folder instead of
   appending twice: together with the checkpoint this is exactly-once per file;
-* the ledger entry of the batch is written last.
+* the ledger entry of the batch is written last. Names of earlier batches are summed up in
+  tables of 16, 256, ... batches, so a batch opens few ledger folders however many came before.
 
 Targets are plain Parquet folders read back with ``recursiveFileLookup``.
 """
@@ -50,10 +51,11 @@ LEDGER_SCHEMA = "file_name string, landed_at timestamp, rows_loaded bigint, stat
 METRICS_SCHEMA = ("file_name string, landed_at timestamp, input_rows bigint, clean_rows bigint, "
                   "invalid_status_rows bigint, null_price_rows bigint, unrouted_rows bigint")
 
-# Files per micro-batch: bounds a batch's size, its memory when cached and the list of
-# new file names that is broadcast against the ledger.
+# Files per micro-batch: bounds a batch's size and its memory when cached.
 DEFAULT_MAX_FILES_PER_TRIGGER = 64
 
+SPAN = 16  # spans of batches whose loaded names are summed up in the next larger one
+
 
 @dataclass(frozen=True)
 class LandingTargets:
@@ -96,13 +98,45 @@ def read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
     return load_by_name(spark, [literal_path(p) for p in paths], LANDING_SCHEMA) if paths else spark.createDataFrame([], LANDING_SCHEMA)
 
 
-def first_arrivals(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def spans_before(batch_id: int) -> list[tuple[int, int]]:
+    """The batches before this one as (first, number) spans of 1, 16, 256, ... batches, at most 15 of each."""
+    width = 1
+    while width * SPAN <= batch_id:
+        width *= SPAN
+    spans, first = [], 0
+    while width:
+        while first + width <= batch_id:
+            spans.append((first, width))
+            first += width
+        width //= SPAN
+    return spans
+
+
+def loaded_names(spark: SparkSession, ledger: str, spans: list[tuple[int, int]]) -> DataFrame:
+    """The file names that the batches of these spans loaded.
+
+    A span of several batches has a table of its own beside the ledger, made from the spans within it
+    when it is first needed. All its batches are committed by then, so it never changes.
+    """
+    folders = []
+    for first, width in spans:
+        folder = batch_folder(ledger if width == 1 else f"{ledger}-spans/{width}", first)
+        if width > 1 and not write_finished(spark, folder):
+            within = [(at, width // SPAN) for at in range(first, first + width, width // SPAN)]
+            write_parquet(loaded_names(spark, ledger, within).coalesce(SPAN), folder)
+        if width > 1 or path_exists(spark, folder):
+            folders.append(folder)
+    return spark.read.schema("file_name string").parquet(*folders) if folders else spark.createDataFrame([], "file_name string")
+
+
+def first_arrivals(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     """Rows of the batch that belong to the earliest arrival of a file name not yet loaded."""
     arrivals = batch.groupBy("file_name").agg(F.min("landed_at").alias("_first"))
-    new = arrivals.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
-    # One row per new file name of this micro-batch: bounded by max_files_per_trigger.
-    return (batch.join(F.broadcast(new), "file_name")
-            .filter(F.col("landed_at") == F.col("_first")).drop("_first"))
+    small = F.broadcast if fits_broadcast(arrivals) else lambda df: df
+    # The loaded names only grow, so they are sifted where they lie; the few arrivals travel.
+    again = loaded.join(small(arrivals.select("file_name")), "file_name", "left_semi").distinct()
+    new = arrivals.join(again, "file_name", "left_anti")
+    return batch.join(small(new), "file_name").filter(F.col("landed_at") == F.col("_first")).drop("_first")
 
 
 def split_counts_per_file(rows: DataFrame) -> DataFrame:
@@ -125,8 +159,7 @@ def process_landing_batch(batch: DataFrame, batch_id: int, targets: LandingTarge
     """Load one micro-batch into every target; see the module docstring."""
     spark = batch.sparkSession
     run_ts = now_utc()
-    ledger = read_folder(spark, targets.ledger, LEDGER_SCHEMA).filter(F.col("batch_id") < batch_id)
-    rows = first_arrivals(batch, ledger).persist()
+    rows = first_arrivals(batch, loaded_names(spark, targets.ledger, spans_before(batch_id))).persist()
     try:
         raw_cols = [F.col("file_name")] + [F.col(f.name) for f in BOOKINGS.raw_schema.fields]
         outputs = []

@@ -94,3 +94,31 @@ def test_crash_after_writes_before_commit_loads_each_file_once(spark, scratch, m
     assert crashed == [1]
     out = landing.load_incremental(spark.newSession(), None, *args, max_files_per_trigger=1)
     assert counts_by_file(out) == {"f0.parquet": 2, "f1.parquet": 2, "f2.parquet": 2}
+
+
+def test_names_of_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "SPAN", 3)
+    ledger = f"{scratch}/ledger"
+    for batch_id in range(30):
+        spans = landing.spans_before(batch_id)
+        assert [i for first, width in spans for i in range(first, first + width)] == list(range(batch_id))
+        assert len(spans) <= 2 * 4
+        if batch_id in (0, 1, 8, 9, 29):
+            names = {r.file_name for r in landing.loaded_names(spark, ledger, spans).collect()}
+            assert names == {f"f{i}" for i in range(batch_id) if i != 4}
+        if batch_id != 4:  # a batch that recorded nothing
+            spark.createDataFrame([(f"f{batch_id}", T0, 1, "LOADED", batch_id)], landing.LEDGER_SCHEMA).coalesce(1).write.parquet(
+                landing.batch_folder(ledger, batch_id))
+
+
+def test_a_name_loaded_many_batches_ago_is_not_loaded_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "SPAN", 2)
+    land, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    for i in range(5):
+        write_landing_file(spark, land, f"f{i}.parquet", T0 + dt.timedelta(hours=i), [booking(i)])
+    args = (land, f"{run}/raw", f"{run}/ckpt", f"{run}/ledger")
+    landing.load_incremental(spark, None, *args, max_files_per_trigger=1)
+    for i in range(6):
+        write_landing_file(spark, f"{land}/again", f"f{i}.parquet", T0 + dt.timedelta(days=1 + i), [booking(90), booking(91)])
+    out = landing.load_incremental(spark, None, *args, max_files_per_trigger=2)
+    assert counts_by_file(out) == {f"f{i}.parquet": 1 for i in range(5)} | {"f5.parquet": 2}
