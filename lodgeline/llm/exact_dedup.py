@@ -2,7 +2,8 @@
 
 Every partition of the input makes a run: one entry for each of its distinct texts, sorted
 by digest, with the smallest document id and a count. In each round, neighbouring runs are
-merged FAN_IN at a time, until one run is left. The totals then go back down the same tree,
+merged FAN_IN at a time, until one run is left: they are exchanged by digest range, and every task
+reads its range in order and folds equal neighbours. The totals then go back down the same tree,
 so that no step ever joins more than FAN_IN entries for a text, nor a document with more
 than its own run's entry, however many copies the text has.
 """
@@ -40,10 +41,10 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "digests")
     last_run = leaves.agg(F.max("run")).first()[0] or 0
 
-    levels = [_merged(leaves.withColumns({"keep_id": F.col("id"), "copies": F.lit(1).cast("long")}))]
+    levels = [stored(first_runs(leaves), "digest-runs")]
     while last_run > 0:
         last_run //= FAN_IN
-        levels.append(_merged(levels[-1].withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))))
+        levels.append(stored(merged_runs(levels[-1]), "digest-runs"))
 
     totals = levels.pop()
     while levels:
@@ -55,7 +56,16 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def _merged(entries: DataFrame) -> DataFrame:
-    """One entry per run and text, each run sorted by digest."""
-    merged = entries.groupBy("run", *TEXT_KEY).agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
-    return stored(merged.sortWithinPartitions("run", "digest"), "digest-runs")
+def first_runs(leaves: DataFrame) -> DataFrame:
+    """One entry per run and text; copies within a partition are counted before they leave it."""
+    entries = leaves.groupBy("run", *TEXT_KEY).agg(F.min("id").alias("keep_id"), F.count("*").alias("copies"))
+    return entries.sortWithinPartitions("run", *TEXT_KEY)
+
+
+def merged_runs(runs: DataFrame) -> DataFrame:
+    """Every FAN_IN neighbouring runs as one, again sorted and with one entry per text."""
+    ordered = (runs.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
+                   .repartitionByRange("run", "digest").sortWithinPartitions("run", *TEXT_KEY))
+    # The smallest id is kept as a struct, which Spark aggregates in sort order rather than in a hash table.
+    smallest = F.min(F.when(F.col("keep_id").isNotNull(), F.struct("keep_id")))["keep_id"]
+    return ordered.groupBy("run", *TEXT_KEY).agg(smallest.alias("keep_id"), F.sum("copies").alias("copies"))

@@ -138,7 +138,7 @@ def mix_sources(sizes: DataFrame, settings: MixSettings = MixSettings()) -> tupl
     return targets, mixed
 
 
-def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings(), shard_col: str | None = None) -> DataFrame:
     """The rows of docs as the mix takes them, with the same columns.
 
     A row comes once for each pass that takes words of it. Where a pass takes all, its text is
@@ -146,6 +146,9 @@ def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> D
     if docs has it, is counted anew. Rows without words aren't in the mix. docs is read twice and has
     to return the same rows; rows that repeat a doc_id are told apart by their other columns, and
     rows alike in all of them are taken together.
+
+    With shard_col, a further column of that name (in place of one that docs has) holds the output
+    shard drawn for the row's first words, so that the copies of a document spread over the shards.
     """
     key = F.xxhash64(*(F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in docs.columns))
     keyed = docs.withColumn("__row", key)
@@ -153,13 +156,16 @@ def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> D
                                                                F.first(word_count(F.col("text"))).alias("size")), "mix-sizes")
     mixed = mix_sources(sizes, settings)[1]
     parts = mixed.groupBy("row", "pass").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("__parts"),
-                                             F.sum("words").alias("__taken")).join(sizes.select("row", "size"), "row")
+                                             F.sum("words").alias("__taken"),
+                                             F.min_by("shard", "first").alias("__shard")).join(sizes.select("row", "size"), "row")
     whole = F.col("__taken") == F.col("size")
-    parts = parts.select(F.col("row").alias("__row"), F.when(~whole, F.col("__parts")).alias("__parts"))
+    parts = parts.select(F.col("row").alias("__row"), F.when(~whole, F.col("__parts")).alias("__parts"), "__shard")
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
     some = F.flatten(F.transform("__parts", lambda p: F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int"))))
     text = F.when(F.col("__parts").isNull(), F.col("text")).otherwise(F.array_join(some, " "))
     taken = keyed.join(parts, "__row").withColumn("text", text)
     if "n_chars" in docs.columns:
         taken = taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(docs.columns)
+    if shard_col is None:
+        return taken.select(docs.columns)
+    return taken.select(*(f"`{c}`" for c in docs.columns if c != shard_col), F.col("__shard").alias(shard_col))

@@ -34,16 +34,16 @@ def shard_placement(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source_root: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its size and its source's target."""
+    """How many words of every document the mix takes and for which output shards, beside its size and its source's target."""
     docs = read_table(spark, source_root, "documents")
     sizes = stored(docs.select(F.col("doc_id").alias("row"), "source", mixing.word_count(F.col("text")).alias("size")),
                    "document-sizes")
     targets, mixed = mixing.mix_sources(sizes)
-    taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     targets = targets.withColumnRenamed("source", "of")
     return sizes.join(bounded_broadcast(targets), sizes["source"].eqNullSafe(targets["of"])).join(taken, "row", "left").select(
         F.col("row").alias("doc_id"), "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards")
 
 
 def page_texts(spark: SparkSession, source_root: str) -> DataFrame:

@@ -44,6 +44,27 @@ def test_exact_duplicates(spark, texts):
         assert found[i].text_sha256 == hashlib.sha256(t.encode()).hexdigest()
 
 
+def test_digest_runs_are_merged_in_order(spark):
+    rows = [(run, f"{d:02d}", 1, 0, None if d == 7 else 100 * d + run, 2) for run in range(40) for d in range(run % 5, 30)]
+    runs = spark.createDataFrame(rows, "run int, digest string, length int, check long, keep_id long, copies long").repartition(4)
+    merged = exact_dedup.merged_runs(runs)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "SortAggregate" in plan
+    assert "HashAggregate" not in plan and "hashpartitioning" not in plan
+    wanted = {}
+    for run, digest, _, _, keep, copies in rows:
+        least, total = wanted.get((run // 16, digest), (None, 0))
+        wanted[run // 16, digest] = (keep if least is None else min(least, keep)), total + copies
+    in_order = merged.collect()
+    assert {(r.run, r.digest): (r.keep_id, r.copies) for r in in_order} == wanted
+    assert [(r.run, r.digest) for r in in_order] == sorted(wanted)
+
+
+def test_exact_duplicates_over_several_rounds(spark, texts, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
+    test_exact_duplicates(spark, texts)
+
+
 def test_passages(spark, texts):
     found = {r.doc_id: r for r in passage_dedup.remove_repeated_passages(_documents(spark, texts)).collect()}
     seen = set()
@@ -94,9 +115,33 @@ def test_mix_reaches_its_targets(spark, texts):
     assert all(n <= 2 * size[row] for row, n in taken.items())
     rows = mixing.mixed_documents(docs, settings)
     assert rows.columns == docs.columns
+    drawn = mixing.mixed_documents(docs, settings, "shard")
+    assert drawn.drop("shard").exceptAll(rows).isEmpty() and drawn.count() == rows.count()
+    assert drawn.filter("shard is null or shard not between 0 and 63").isEmpty() and drawn.select("shard").distinct().count() > 10
     assert rows.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+@pytest.mark.parametrize("sizes", [[10, 1000, 1000, 1000, 5], [0, 7, 900, 3], [50, 50], [1000, 10, 10, 10, 10, 10], [9]])
+def test_targets_are_shared_by_weight_up_to_a_limit(spark, sizes):
+    names = [chr(97 + i) for i in range(len(sizes) - 1)] + [None]
+    weights = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
+    targets, full = [0.0] * len(sizes), set()
+    while True:  # give out what is left until nobody is above the limit
+        left = 1.5 * sum(sizes) - sum(2 * sizes[i] for i in full)
+        open_ = [i for i in range(len(sizes)) if i not in full]
+        for i in open_:
+            targets[i] = left * weights[i] / sum(weights[j] for j in open_)
+        over = {i for i in open_ if targets[i] > 2 * sizes[i]}
+        if not over:
+            break
+        full |= over
+        for i in over:
+            targets[i] = 2.0 * sizes[i]
+    rows = spark.createDataFrame([(i, n, s) for i, (n, s) in enumerate(zip(names, sizes))], "row long, source string, size long")
+    found = {r.source: r.target for r in mixing.source_targets(rows, mixing.MixSettings()).collect()}
+    assert found == pytest.approx(dict(zip(names, targets)))
+
+
 def test_shards_get_equal_parts_and_stay(spark, texts):
     names = [f"s{i}" for i in range(7)]
     table = sharding.fill_table(names, 101)
