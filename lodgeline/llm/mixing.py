@@ -41,16 +41,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def permuted(index: Column, size: Column, *key: Column) -> Column:
+def permuted(index: Column, size: Column, *key: Column, back: bool = False) -> Column:
     """A pseudorandom permutation of 0 to size - 1 for each key: a swap-or-not shuffle.
 
     Each round pairs every index with another, and a hash of the pair says whether the two swap.
+    With back, the rounds run in reverse, which gives the index that the permutation maps to this one.
     """
     def swap(at: Column, round_: Column) -> Column:
         other = F.pmod(F.pmod(F.xxhash64(round_, *key), size) - at, size)
         return F.when(F.xxhash64(F.greatest(at, other), round_, *key) % 2 == 0, other).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swap)
+    rounds = F.sequence(F.lit(ROUNDS), F.lit(1)) if back else F.sequence(F.lit(1), F.lit(ROUNDS))
+    return F.aggregate(rounds, index.cast("long"), swap)
 
 
 def source_targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
@@ -114,19 +116,16 @@ def mix_sources(sizes: DataFrame, settings: MixSettings = MixSettings()) -> tupl
 
     # A slot for each block and pass. Only a source's last block is short; its slot tells how many
     # words the slots before another one hold.
-    source = F.coalesce(F.col("source"), F.lit("")), F.col("source").isNull()
-    per_source = targets.filter("source_size > 0").select(
-        F.col("source").alias("of"), "source_size", F.floor("target").alias("words_wanted"),
-        F.ceil(F.col("source_size") / length).alias("blocks"))
-    indexes = pieces.filter("offset = 0").select("source", "block")
+    key = F.lit(settings.seed), F.col("pass"), F.coalesce(F.col("source"), F.lit("")), F.col("source").isNull()
     passes = F.sequence(F.lit(0).cast("long"), F.floor((F.col("words_wanted") - 1) / F.col("source_size")))
-    slots = indexes.join(bounded_broadcast(per_source), indexes["source"].eqNullSafe(per_source["of"])).filter(
-        "words_wanted > 0").withColumn("pass", F.explode(passes))
-    key = F.lit(settings.seed), F.col("pass"), *source
-    slots = slots.withColumnRenamed("block", "slot").withColumn("block", permuted(F.col("slot"), F.col("blocks"), *key))
-    last = slots.filter("block = blocks - 1").select(F.col("source").alias("last_of"), F.col("pass").alias("last_pass"),
-                                                     F.col("slot").alias("last_slot"))
-    slots = slots.join(last, slots["source"].eqNullSafe(last["last_of"]) & (slots["pass"] == last["last_pass"]))
+    per_pass = targets.filter("source_size > 0").select(
+        "source", "source_size", F.floor("target").alias("words_wanted"),
+        F.ceil(F.col("source_size") / length).alias("blocks")).filter("words_wanted > 0").withColumn(
+        "pass", F.explode(passes)).withColumn("last_slot", permuted(F.col("blocks") - 1, F.col("blocks"), *key, back=True))
+    per_pass = per_pass.withColumnRenamed("source", "of")
+    indexes = pieces.filter("offset = 0").select("source", F.col("block").alias("slot"))
+    slots = indexes.join(bounded_broadcast(per_pass), indexes["source"].eqNullSafe(per_pass["of"])).drop("of").withColumn(
+        "block", permuted(F.col("slot"), F.col("blocks"), *key))
     missing = F.when(F.col("last_slot") < F.col("slot"), F.col("blocks") * length - F.col("source_size")).otherwise(0)
     wanted = F.col("words_wanted") - F.col("pass") * F.col("source_size") - F.col("slot") * length + missing
     chosen = slots.filter(wanted > 0).select(

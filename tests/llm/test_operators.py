@@ -121,6 +121,14 @@ def test_mix_reaches_its_targets(spark, texts):
     assert rows.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_permutations_are_whole_and_run_backwards(spark):
+    for size in (1, 2, 97):
+        there = mixing.permuted(F.col("id"), F.lit(size), F.lit("key"))
+        rows = spark.range(size).withColumn("to", there).withColumn(
+            "back", mixing.permuted(F.col("to"), F.lit(size), F.lit("key"), back=True)).collect()
+        assert sorted(r.to for r in rows) == list(range(size)) and all(r.back == r.id for r in rows)
+
+
 @pytest.mark.parametrize("sizes", [[10, 1000, 1000, 1000, 5], [0, 7, 900, 3], [50, 50], [1000, 10, 10, 10, 10, 10], [9]])
 def test_targets_are_shared_by_weight_up_to_a_limit(spark, sizes):
     names = [chr(97 + i) for i in range(len(sizes) - 1)] + [None]
