@@ -80,7 +80,8 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints which differ in MOST_BITS bits at most; each is such a pair."""
     entries = distinct.select("fingerprint", F.explode(F.expr(_VARIANTS)).alias("variant"))
     shared = entries.groupBy("variant").agg(F.count("*").alias("members")).filter("members > 1")
-    entries = stored(entries.join(shared, "variant"), "shared-variants")
+    # Spark takes the variants for as few as the fingerprints, a 64th of them, and would gather them on the driver.
+    entries = stored(entries.join(shared.hint("merge"), "variant"), "shared-variants")
 
     buckets = entries.filter(F.col("members") <= BUCKET).groupBy("variant").agg(F.sort_array(F.collect_list("fingerprint")).alias("all"))
     pairs = buckets.select("all", F.explode("all").alias("a")).select("a", F.explode(F.filter(

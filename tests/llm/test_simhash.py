@@ -66,3 +66,11 @@ def test_rows_without_a_doc_id(spark):
     found = simhash.simhash_groups(docs).select("doc_id", "component_id").orderBy(F.col("component_id").asc_nulls_first()).collect()
     assert [tuple(r) for r in found[:2]] == [(None, None), (3, 3)]
     assert sorted((r.component_id for r in found[2:])) == [5, 5]
+
+
+def test_variants_are_not_gathered_on_the_driver(spark, monkeypatch):
+    """There are 64 times as many variants as fingerprints, which Spark's estimate of their size leaves out."""
+    plans = []
+    monkeypatch.setattr(simhash, "stored", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    simhash.fingerprint_links(spark.range(2000).select(F.col("id").alias("fingerprint")))
+    assert plans and all("SortMergeJoin" in p and "BroadcastExchange" not in p for p in plans)
