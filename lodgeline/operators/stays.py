@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def confirmed_stays(enriched: DataFrame, *columns: str) -> DataFrame:
-    """Distinct confirmed stays of one night and more: columns, booking_id, check_in and check_out."""
+def confirmed_rows(enriched: DataFrame, *columns: str) -> DataFrame:
+    """Confirmed stays of one night and more, repeats included: columns, booking_id, check_in and check_out."""
     return enriched.filter((F.col("status_label") == "CONFIRMED") & (F.col("check_out") > F.col("check_in"))).select(
-        *columns, "booking_id", "check_in", "check_out").distinct()
+        *columns, "booking_id", "check_in", "check_out")
 
 
 def nights_by_booking(stays: DataFrame, key: str) -> DataFrame:

@@ -7,13 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lodgeline.operators.joins import bounded_broadcast
-from lodgeline.operators.stays import confirmed_stays, coverage, nights_by_booking
+from lodgeline.operators.stays import confirmed_rows, coverage, nights_by_booking
+from lodgeline.session import new_run_dir
+from lodgeline.sources.files import write_parquet
 from lodgeline.tables import BOOKINGS
 
 
+STAYS_PER_TASK = 250_000
+
+
+def _stays(enriched: DataFrame, *columns: str) -> DataFrame:
+    """The confirmed stays, dealt out by booking.
+
+    The analytics join leaves all bookings of a customer in one task, and Spark would keep them there for every
+    later step of the report. Written once, they are also joined only once, and their number tells how many tasks they need.
+    """
+    path = new_run_dir(enriched.sparkSession, "stays")
+    write_parquet(confirmed_rows(enriched, *columns), path)
+    rows = enriched.sparkSession.read.parquet(path)
+    return rows.repartition(rows.count() // STAYS_PER_TASK + 1, "booking_id").distinct()
+
+
 def hotel_occupancy(enriched: DataFrame) -> DataFrame:
     """Bookings in the house and arrivals per hotel and night; nights without guests have no row."""
-    stays = confirmed_stays(enriched, "hotel_id")
+    stays = _stays(enriched, "hotel_id")
     nights = coverage(nights_by_booking(stays, "hotel_id"), "hotel_id").filter("covering > 0").select(
         "hotel_id", F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("night"), F.col("covering").alias("bookings_in_house"))
     arrivals = stays.select("hotel_id", F.col("check_in").alias("night"), "booking_id").distinct().groupBy("hotel_id", "night").agg(
@@ -27,7 +44,7 @@ def customer_trips(enriched: DataFrame) -> DataFrame:
 
     A trip ends on a day after which no booking covers the night. double_nights are nights of several bookings.
     """
-    stays = confirmed_stays(enriched, "customer_id", "hotel_id")
+    stays = _stays(enriched, "customer_id", "hotel_id")
     plain = stays.drop("hotel_id").distinct()
     before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = coverage(nights_by_booking(plain, "customer_id"), "customer_id", plain).withColumn(
