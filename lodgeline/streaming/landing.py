@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeline.functions.numbers import now_utc
-from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, fits_broadcast
+from lodgeline.operators.joins import DEFAULT_BROADCAST_MAX_BYTES, bounded_broadcast, fits_broadcast
+from lodgeline.operators.revise import keys_of
 from lodgeline.operators.rules import route_flags
 from lodgeline.plans.cleaning import clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
@@ -139,6 +140,14 @@ def first_arrivals(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     return batch.join(small(new), "file_name").filter(F.col("landed_at") == F.col("_first")).drop("_first")
 
 
+def booked_customers(customers: DataFrame, rows: DataFrame) -> DataFrame:
+    """The customers that the rows of a batch refer to.
+
+    Customers grow with every load and a batch does not, so the others are left out before anything is shuffled.
+    """
+    return customers.join(bounded_broadcast(keys_of(rows, "customer_id")), "customer_id", "left_semi")
+
+
 def split_counts_per_file(rows: DataFrame) -> DataFrame:
     """Per landing file: rows in, clean, rejected by reason and unrouted."""
     is_clean, reasons = route_flags(BOOKINGS.rules, BOOKINGS.mode)
@@ -175,7 +184,7 @@ def process_landing_batch(batch: DataFrame, batch_id: int, targets: LandingTarge
         if targets.enriched:
             customers = spark.read.schema(CUSTOMERS.clean_schema).parquet(targets.customers_clean)
             hotels = spark.read.schema(HOTELS.clean_schema).parquet(targets.hotels_clean)
-            outputs.append((enrich_bookings(clean_frame(rows, _with_file(BOOKINGS)), customers, hotels,
+            outputs.append((enrich_bookings(clean_frame(rows, _with_file(BOOKINGS)), booked_customers(customers, rows), hotels,
                                             extra_columns=("file_name",), broadcast_hotels=broadcast_hotels),
                             targets.enriched))
         # The targets are independent and read the same cached rows: write them side by side.
