@@ -1,8 +1,9 @@
 """The analytics star join and the reports that explain what it drops or multiplies.
 
-Join order is fixed: the fact (clean bookings) first, then the hotels dimension, then
-customers. Hotels are a bounded dimension and are broadcast after a proof of their size, so
-the fact is never shuffled for that join and the busiest hotel causes no skew. Customers
+Join order is fixed: the fact (clean bookings) first, then customers, then the hotels
+dimension. Hotels are a bounded dimension and are broadcast after a proof of their size, so
+the fact is never shuffled for that join and the busiest hotel causes no skew. They come last,
+so that the shuffle for the customers doesn't carry their columns with every booking. Customers
 grow with bookings and are joined by a sort-merge join; adaptive execution splits the
 partitions of very busy customers (``spark.sql.adaptive.skewJoin.enabled``).
 """
@@ -50,8 +51,8 @@ def enrich_bookings(bookings_clean: DataFrame, customers_clean: DataFrame, hotel
     elif broadcast_hotels:
         hotels = F.broadcast(hotels)
     joined = (bookings_clean
-              .join(hotels, "hotel_id", "inner")
-              .join(customer_dimension(customers_clean), "customer_id", "inner"))
+              .join(customer_dimension(customers_clean), "customer_id", "inner")
+              .join(hotels, "hotel_id", "inner"))
     return joined.select(*extra_columns, *ENRICHED_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from lodgeline.operators.stays import nights_by_booking
 from lodgeline.plans import reports
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.streaming import landing
-from lodgeline.tables import CUSTOMERS, HOTELS
+from lodgeline.tables import BOOKINGS, CUSTOMERS, HOTELS
 
 
 def test_stays_of_a_busy_customer_are_dealt_out(spark, monkeypatch):
@@ -49,3 +49,10 @@ def test_a_landing_batch_joins_only_customers_that_it_books_for(spark, scratch,
     landing.process_landing_batch(batch, 0, targets)
     assert joined == [7, 9]
     assert sorted(r.booking_id for r in spark.read.parquet(landing.batch_folder(targets.enriched, 0)).collect()) == [1, 2, 3]
+
+
+def test_hotel_columns_join_after_the_shuffle_for_customers(spark):
+    frames = [spark.createDataFrame([], spec.clean_schema) for spec in (BOOKINGS, CUSTOMERS, HOTELS)]
+    plan = enrich_bookings(*frames)._jdf.queryExecution().sparkPlan().toString()
+    last, first = [line for line in plan.splitlines() if "Join" in line]
+    assert "hotel_id" in last and "customer_id" in first
