@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeline.functions.numbers import now_utc
 from lodgeline.operators.joins import bounded_broadcast
@@ -17,7 +18,8 @@ from lodgeline.plans import audits, migration, reconcile
 from lodgeline.plans.cleaning import check_required_columns, clean_frame, error_frame
 from lodgeline.plans.enrich import enrich_bookings
 from lodgeline.sources.files import write_parquet
-from lodgeline.sources.versions import Table, Target, Version
+from lodgeline.sources.layers import Layout, run_concurrently
+from lodgeline.sources.versions import Table, Target, Version, table_schemas, written_folders
 from lodgeline.streaming import landing
 from lodgeline.tables import BOOKINGS, SPECS
 
@@ -45,7 +47,10 @@ def table_counts(spark: SparkSession, version: Version) -> DataFrame:
 
 def report_now(spark: SparkSession, version: Version) -> DataFrame:
     """The reconciliation report over the tables as they stand; reads nothing else and changes nothing."""
-    counts = table_counts(spark, version)
+    return _report(table_counts(spark, version))
+
+
+def _report(counts: DataFrame) -> DataFrame:
     return reconcile.reconciliation_report(migration.split_counts_from_layers(counts),
                                            counts.filter(F.col("layer") == "analytics").select("rows"))
 
@@ -53,12 +58,22 @@ def report_now(spark: SparkSession, version: Version) -> DataFrame:
 def version_changes(spark: SparkSession, before: Version, after: Version) -> DataFrame:
     """Per layer and table the rows of both versions and how many were removed and added.
 
-    Rejection times aren't compared. A quarantine table goes by the name of its source.
+    Rejection times aren't compared. A quarantine table goes by the name of its source. Folders that both
+    versions share are only counted.
     """
     out = None
     for layer, name in before.folders:
-        first, second = (version.read(spark, layer, name).drop("error_timestamp") for version in (before, after))
-        row = multiset_changes(first, second).select(F.lit(layer).alias("layer"), F.lit(name.removesuffix("_errors")).alias("table_name"), "*")
+        def rows(folders: list[str]) -> DataFrame:
+            schema = table_schemas()[layer, name]
+            found = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+            return found.drop("error_timestamp")
+
+        old, new = before.folders[layer, name], after.folders[layer, name]
+        shared = rows([path for path in old if path in new]).agg(F.count("*").alias("_shared"))
+        changes = multiset_changes(rows([path for path in old if path not in new]), rows([path for path in new if path not in old]))
+        row = changes.crossJoin(shared).select(
+            F.lit(layer).alias("layer"), F.lit(name.removesuffix("_errors")).alias("table_name"),
+            *[(F.col(c) + F.col("_shared")).alias(c) for c in ("rows_first", "rows_second")], "rows_removed", "rows_added")
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -125,18 +140,20 @@ def refresh(spark: SparkSession, target: Target, changes: Mapping[str, DataFrame
         return before
     bookings = None
     if landed:
-        rows = spark.read.schema(BOOKINGS.raw_schema).parquet(*landed)
-        write_parquet(clean_frame(rows, BOOKINGS), layout.staging("bookings"))
-        write_parquet(error_frame(rows, BOOKINGS, run_ts), layout.quarantine("bookings"))
+        # Every row keeps the name of its file, so that the file can be taken out again.
+        rows = spark.read.schema(landing.RAW_WITH_FILE_SCHEMA).parquet(*landed)
+        write_parquet(clean_frame(rows, landing.with_file(BOOKINGS)), layout.staging("bookings"))
+        write_parquet(error_frame(rows, landing.with_file(BOOKINGS, errors=True), run_ts), layout.quarantine("bookings"))
         for at, more in zip(BOOKINGS_TABLES, (landed, (layout.staging("bookings"),), (layout.quarantine("bookings"),))):
             folders[at] += more
-        bookings = spark.read.schema(BOOKINGS.clean_schema).parquet(layout.staging("bookings"))
+        bookings = spark.read.schema(_with_file_name(BOOKINGS.clean_schema)).parquet(layout.staging("bookings"))
 
     after = Version(before.number + 1, layout, folders)
     if keys:
         again = _touched(before.read(spark, "staging", "bookings"), keys).filter("_touched").select(BOOKINGS.clean_schema.names)
-        bookings = again if bookings is None else again.unionByName(bookings)
-    joined = enrich_bookings(bookings, after.read(spark, "staging", "customers"), after.read(spark, "staging", "hotels"))
+        bookings = again if bookings is None else again.unionByName(bookings.drop("file_name"))
+    joined = enrich_bookings(bookings, after.read(spark, "staging", "customers"), after.read(spark, "staging", "hotels"),
+                             extra_columns=() if keys else ("file_name",))
     if keys:
         enriched = before.read(spark, *ANALYTICS)
         joined = joined.unionByName(_touched(enriched, keys).filter("not _touched").select(enriched.columns))
@@ -150,10 +167,26 @@ def refresh(spark: SparkSession, target: Target, changes: Mapping[str, DataFrame
 def _finish(spark: SparkSession, target: Target, version: Version, database_prefix: str | None) -> Version:
     """Write the verdicts over the updated tables and publish them."""
     write_parquet(table_counts(spark, version), version.layout.meta("layer_counts"))
-    write_parquet(report_now(spark, version), version.layout.meta("reconciliation_report"))
+    counts = spark.read.parquet(version.layout.meta("layer_counts"))
+    write_parquet(_report(counts), version.layout.meta("reconciliation_report"))
     return target.publish(spark, version.layout, version.folders, database_prefix)
 
 
+def _with_file_name(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("file_name", T.StringType()), *schema.fields])
+
+
+def _landed_folders(spark: SparkSession, version: Version, table: Table) -> list[str] | None:
+    """The folders with a table's rows of landed files, None if they don't all tell the file of a row.
+
+    The first migration's own folder has no such rows. A table that was joined again for changed keys
+    was written as one, without the names.
+    """
+    first = Layout(version.folders["raw", "bookings"][0].removesuffix("/raw/bookings"))
+    folders = [path for path in version.folders[table] if path not in written_folders(first)[table]]
+    return folders if all("file_name" in spark.read.parquet(path).columns for path in folders) else None
+
+
 def landed_rows(spark: SparkSession, target: Target, version: Version) -> DataFrame:
     """The rows of all landed files in a version, with file_name, landed_at and batch."""
     folders = [path for path in version.folders["raw", "bookings"] if posixpath.basename(path).startswith("batch-")]
@@ -167,8 +200,8 @@ def unload(spark: SparkSession, target: Target, files: DataFrame | None = None,
     """Take landed files back out of a target, down to the analytics table.
 
     ``files`` has their names as file_name; by default they are all second uploads of an earlier file. Equal rows
-    from elsewhere stay. Only bookings of these files are cleaned and joined again. The files count as taken, so
-    later runs don't bring them back.
+    from elsewhere stay. Rows leave a table by the name of their file; where it isn't known, the bookings of these
+    files are cleaned and joined again. The files count as taken, so later runs don't bring them back.
     """
     before = target.current(spark)
     if before is None:
@@ -176,6 +209,8 @@ def unload(spark: SparkSession, target: Target, files: DataFrame | None = None,
     rows = landed_rows(spark, target, before)
     layout, run_ts = target.new_layout(), now_utc()
     names = (audits.repeated_landing_files(rows.drop("batch_id")) if files is None else files).select("file_name").distinct()
+    write_parquet(names, layout.meta("unloaded_files"))  # found once, used for every table and batch
+    names = spark.read.parquet(layout.meta("unloaded_files"))
     write_parquet(rows.join(bounded_broadcast(names), "file_name", "left_semi"), layout.meta("unloaded"))
     gone = spark.read.parquet(layout.meta("unloaded"))
     batches = [row.batch_id for row in gone.select("batch_id").distinct().collect()]
@@ -184,21 +219,35 @@ def unload(spark: SparkSession, target: Target, files: DataFrame | None = None,
 
     folders: dict[Table, tuple[str, ...]] = dict(before.folders)
     raw = {posixpath.basename(path): path for path in folders["raw", "bookings"]}
-    for batch in batches:
+
+    def rewrite(batch: int) -> None:
         path = landing.batch_folder(layout.raw("bookings"), batch)
         left = spark.read.schema(landing.RAW_WITH_FILE_SCHEMA).parquet(raw[posixpath.basename(path)])
         write_parquet(without_keys(left, names, "file_name"), path)
         raw[posixpath.basename(path)] = path
+
+    run_concurrently([lambda batch=batch: rewrite(batch) for batch in batches])
     folders["raw", "bookings"] = tuple(raw.values())
     after = Version(before.number + 1, layout, folders)
 
-    keys = keys_of(gone, "booking_id")
-    again = after.read(spark, "raw", "bookings").join(bounded_broadcast(keys), "booking_id", "left_semi")
-    clean = clean_frame(again, BOOKINGS)
-    joined = enrich_bookings(clean, after.read(spark, "staging", "customers"), after.read(spark, "staging", "hotels"))
-    for at, path, new in ((("staging", "bookings"), layout.staging("bookings"), clean),
-                          (("quarantine", "bookings_errors"), layout.quarantine("bookings"), error_frame(again, BOOKINGS, run_ts)),
-                          (ANALYTICS, layout.analytics(), joined)):
-        write_parquet(without_keys(before.read(spark, *at), keys, "booking_id").unionByName(new), path)
-        folders[at] = (path,)
+    unnamed = {}
+    for at, path in ((("staging", "bookings"), layout.staging("bookings")),
+                     (("quarantine", "bookings_errors"), layout.quarantine("bookings")), (ANALYTICS, layout.analytics())):
+        landed = _landed_folders(spark, before, at)
+        if landed is None:
+            unnamed[at] = path
+        elif landed:
+            left = spark.read.schema(_with_file_name(table_schemas()[at])).parquet(*landed)
+            write_parquet(without_keys(left, names, "file_name"), path)
+            folders[at] = (*[folder for folder in folders[at] if folder not in landed], path)
+    if unnamed:
+        keys = keys_of(gone, "booking_id")
+        again = after.read(spark, "raw", "bookings").join(bounded_broadcast(keys), "booking_id", "left_semi")
+        clean = clean_frame(again, BOOKINGS)
+        new = {("staging", "bookings"): lambda: clean,
+               ("quarantine", "bookings_errors"): lambda: error_frame(again, BOOKINGS, run_ts),
+               ANALYTICS: lambda: enrich_bookings(clean, after.read(spark, "staging", "customers"), after.read(spark, "staging", "hotels"))}
+        for at, path in unnamed.items():
+            write_parquet(without_keys(before.read(spark, *at), keys, "booking_id").unionByName(new[at]()), path)
+            folders[at] = (path,)
     return _finish(spark, target, after, database_prefix)

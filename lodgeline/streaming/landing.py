@@ -175,16 +175,16 @@ def process_landing_batch(batch: DataFrame, batch_id: int, targets: LandingTarge
         if targets.raw:
             outputs.append((rows.select(*raw_cols), targets.raw))
         if targets.clean:
-            outputs.append((clean_frame(rows, _with_file(BOOKINGS)), targets.clean))
+            outputs.append((clean_frame(rows, with_file(BOOKINGS)), targets.clean))
         if targets.errors:
-            outputs.append((error_frame(rows.select(*raw_cols), _with_file(BOOKINGS, errors=True), run_ts),
+            outputs.append((error_frame(rows.select(*raw_cols), with_file(BOOKINGS, errors=True), run_ts),
                             targets.errors))
         if targets.metrics:
             outputs.append((split_counts_per_file(rows), targets.metrics))
         if targets.enriched:
             customers = spark.read.schema(CUSTOMERS.clean_schema).parquet(targets.customers_clean)
             hotels = spark.read.schema(HOTELS.clean_schema).parquet(targets.hotels_clean)
-            outputs.append((enrich_bookings(clean_frame(rows, _with_file(BOOKINGS)), booked_customers(customers, rows), hotels,
+            outputs.append((enrich_bookings(clean_frame(rows, with_file(BOOKINGS)), booked_customers(customers, rows), hotels,
                                             extra_columns=("file_name",), broadcast_hotels=broadcast_hotels),
                             targets.enriched))
         # The targets are independent and read the same cached rows: write them side by side.
@@ -200,7 +200,7 @@ def process_landing_batch(batch: DataFrame, batch_id: int, targets: LandingTarge
         rows.unpersist()
 
 
-def _with_file(spec, errors: bool = False):
+def with_file(spec, errors: bool = False):
     """The bookings spec with ``file_name`` carried in front of the outputs."""
     from dataclasses import replace
 

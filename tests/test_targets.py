@@ -144,6 +144,26 @@ def test_unloaded_files_leave_every_layer(spark, sf0001, scratch):
     assert _contents(spark, last) == _contents(spark, first.current(spark))
 
 
+def test_unloading_rewrites_only_what_landed(spark, sf0001, scratch):
+    target, other = Target(f"{scratch}/a"), Target(f"{scratch}/b")
+    upkeep.migrate_into(spark, _sources(sf0001), target, min_rows=FEW)
+    rows = read_source(spark, sf0001, "booking_landings").select(SPECS["bookings"].raw_schema.names)
+    for name in ("one", "second-one"):
+        _land(spark, f"{scratch}/in", name, rows)
+    # The changed hotels have the analytics table written as one, so there the files' bookings are joined again.
+    doubled = upkeep.refresh(spark, target, {"hotels": read_source(spark, sf0001, "hotel_changes")}, f"{scratch}/in")
+    single = upkeep.unload(spark, target)
+    for table in upkeep.BOOKINGS_TABLES:
+        assert single.folders[table][0] == doubled.folders[table][0] and single.folders[table][1] != doubled.folders[table][1]
+    upkeep.migrate_into(spark, _corrected(spark, sf0001, scratch, ("hotels",), rows), other, min_rows=FEW)
+    contents = [_contents(spark, version) for version in (doubled, single, other.current(spark))]
+    assert contents[1] == contents[2]
+    for row in upkeep.version_changes(spark, doubled, single).collect():
+        table = row.layer, row.table_name + "_errors" * (row.layer == "quarantine")
+        assert (row.rows_first, row.rows_second) == (len(contents[0][table]), len(contents[1][table]))
+        assert (row.rows_removed, row.rows_added) == (row.rows_first - row.rows_second, 0)
+
+
 def test_revisions_of_odd_rows(spark):
     schema = "k long, v string, x double"
     base = spark.createDataFrame([(1, None, 1.0), (1, None, 1.0), (2, "a", float("nan")), (3, "", None), (4, "b", 0.0)], schema)
