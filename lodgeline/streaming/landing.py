@@ -3,8 +3,8 @@
 The landing folder receives Parquet files over time; every row carries the name of the
 file it arrived in (``file_name``) and the arrival instant (``landed_at``). One streaming
 query reads the folder with the file source, which remembers in its checkpoint which
-paths it has taken and offers new ones in modification-time order, at most
-``max_files_per_trigger`` per micro-batch.
+paths it has taken and offers new ones in modification-time order. A micro-batch is bounded
+by its bytes: a batch has a fixed cost, so many small files mustn't make many batches.
 
 Each micro-batch is handled by :func:`process_landing_batch` inside ``foreachBatch``:
 
@@ -52,8 +52,8 @@ LEDGER_SCHEMA = "file_name string, landed_at timestamp, rows_loaded bigint, stat
 METRICS_SCHEMA = ("file_name string, landed_at timestamp, input_rows bigint, clean_rows bigint, "
                   "invalid_status_rows bigint, null_price_rows bigint, unrouted_rows bigint")
 
-# Files per micro-batch: bounds a batch's size and its memory when cached.
-DEFAULT_MAX_FILES_PER_TRIGGER = 64
+# Bytes of files per micro-batch: bounds a batch's size and its memory when cached.
+MAX_BYTES_PER_TRIGGER = 128 * 1024 * 1024
 
 SPAN = 16  # spans of batches whose loaded names are summed up in the next larger one
 
@@ -84,13 +84,16 @@ def read_folder(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
 
 
-def landing_stream(spark: SparkSession, landing_dir: str,
-                   max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The paths of the files in the landing folder as a stream; their contents are not read."""
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of the files in the landing folder as a stream; their contents are not read.
+
+    A micro-batch takes ``max_files_per_trigger`` files if given, else ``MAX_BYTES_PER_TRIGGER``.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
             .option("recursiveFileLookup", "true")
             .option("maxFileAge", ANY_AGE)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .option(*limit)
             .load(landing_dir).select("path"))
 
 
@@ -210,7 +213,7 @@ def with_file(spec, errors: bool = False):
 
 
 def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, targets: LandingTargets,
-                       max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> int:
+                       max_files_per_trigger: int | None = None) -> int:
     """Process every file available now, in micro-batches, then stop; returns batches run.
 
     Restarting with the same checkpoint and targets resumes after the last committed
@@ -223,7 +226,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, t
     batches = []
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in df.collect()]  # at most max_files_per_trigger
+        paths = [r["path"] for r in df.collect()]  # those of one batch
         try:
             process_landing_batch(read_landed(spark, paths), batch_id, targets, broadcast_hotels)
         except Exception:
@@ -244,7 +247,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, checkpoint: str, t
 
 
 def load_incremental(spark: SparkSession, base: DataFrame | None, landing_dir: str, raw_root: str, checkpoint: str,
-                     ledger: str, max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+                     ledger: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append newly landed files to a raw bookings table that starts as ``base``.
 
     ``base`` rows (file_name NULL) are written once, when the table does not exist yet.

@@ -72,6 +72,15 @@ def test_stream_outputs_do_not_depend_on_batching(spark, scratch, sf0001):
     assert all(m[2:] == (4, 1, 1, 1, 1) for m in metrics)
 
 
+def test_many_small_files_are_one_batch(spark, scratch):
+    files = spark.range(0, 70, 1, 70).select(F.concat(F.lit("f"), F.col("id")).alias("file_name"), F.lit(T0).alias("landed_at"),
+                                             F.col("id").alias("booking_id"))
+    files.write.parquet(f"{scratch}/landing")
+    t = landing.LandingTargets(ledger=f"{scratch}/ledger", raw=f"{scratch}/raw")
+    assert landing.run_landing_stream(spark, f"{scratch}/landing", f"{scratch}/ckpt", t) == 1
+    assert counts_by_file(landing.read_folder(spark, t.raw, landing.RAW_WITH_FILE_SCHEMA)) == {f"f{i}": 1 for i in range(70)}
+
+
 def test_crash_after_writes_before_commit_loads_each_file_once(spark, scratch, monkeypatch):
     land, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
     for i in range(3):
